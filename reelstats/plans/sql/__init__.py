@@ -1,33 +1,34 @@
 """DuckDB SQL stating what some reports return, used to test them.
 
 Each ``<report>.sql`` file is a complete query over the source tables (as views
-named after them).  ``{detailed_report}`` and ``{summary_report}`` placeholders
-stand for the text of those two reports, so every file states its report in
-terms of the detail and summary definitions.
+named after them).  A ``{name}`` placeholder stands for the text of another
+report or of a shared part in ``parts/``, so every file states its report in
+terms of the detail and summary definitions instead of repeating them.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_PARTS = _HERE / "parts"
+_PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
 
-def _raw(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+def _path(name: str) -> Path:
+    own = _HERE / f"{name}.sql"
+    return own if own.exists() else _PARTS / f"{name}.sql"
 
 
 def load(name: str) -> str:
-    """The SQL of report ``name`` with the detail and summary texts inlined."""
-    text = _raw(name)
-    if "{summary_report}" in text:
-        text = text.replace("{summary_report}", load("summary_report"))
-    if "{detailed_report}" in text:
-        text = text.replace("{detailed_report}", load("detailed_report"))
-    return text
+    """The SQL of ``name`` with every placeholder expanded."""
+    text = _path(name).read_text()
+    return _PLACEHOLDER.sub(lambda m: load(m.group(1)), text)
 
 
 def available() -> list[str]:
+    """Reports that have SQL (shared parts excluded)."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
