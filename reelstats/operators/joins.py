@@ -98,10 +98,15 @@ def skew_aware_join(
             extra = [c for c in small.columns if c != key]
             nulls = nulls.select(*large.columns, *[F.lit(None).cast(small.schema[c].dataType).alias(c)
                                                   for c in extra])
-        matched = skew_aware_join(large.where(F.col(key).isNotNull()), small, key, spread_by,
-                                  hot_fraction, hot_min_rows, salt_buckets, broadcast_rows=0,
-                                  how=how)
+        matched = _salted_join(large.where(F.col(key).isNotNull()), small, key, spread_by,
+                               hot_fraction, hot_min_rows, salt_buckets, how)
         return matched.unionByName(nulls)
+    return _salted_join(large, small, key, spread_by, hot_fraction, hot_min_rows, salt_buckets, how)
+
+
+def _salted_join(large: DataFrame, small: DataFrame, key: str, spread_by: Sequence[str],
+                 hot_fraction: float, hot_min_rows: int, salt_buckets: int, how: str) -> DataFrame:
+    """Shuffle join on (key, salt) with hot keys spread over ``salt_buckets``."""
     hot = hot_keys(large, key, hot_fraction, hot_min_rows)
     if not hot:
         return large.join(small, key, how)
