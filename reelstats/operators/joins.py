@@ -57,31 +57,52 @@ def hot_keys(df: DataFrame, key: str, hot_fraction: float = DEFAULT_HOT_FRACTION
     return [r[key] for r in rows]
 
 
+# Session settings that override the defaults above at run time.
+CONF_PREFIX = "reelstats.join."
+
+
+def _setting(df: DataFrame, name: str, given, default, cast):
+    if given is not None:
+        return given
+    raw = df.sparkSession.conf.get(CONF_PREFIX + name, None)
+    return cast(raw) if raw is not None else default
+
+
 def skew_aware_join(
     large: DataFrame,
     small: DataFrame,
     key: str,
     spread_by: Sequence[str],
-    hot_fraction: float = DEFAULT_HOT_FRACTION,
-    hot_min_rows: int = DEFAULT_HOT_MIN_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_fraction: float | None = None,
+    hot_min_rows: int | None = None,
+    salt_buckets: int | None = None,
+    broadcast_rows: int | None = None,
     small_rows_bound: int | None = None,
     how: str = "inner",
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join of ``large`` and ``small`` on ``key``, robust to hot keys.
 
     ``how`` is "inner", "left", "left_semi" or "left_anti": each row of ``large``
     meets all rows of ``small`` with its key inside its own salt bucket, so the
     salted join keeps the semantics of each of these join types.  Rows of
-    ``large`` with a NULL key never match; they skip the join.
+    ``large`` with a NULL key never match; they skip the join.  ``key_source``
+    is a cheaper DataFrame with the same key distribution as ``large`` (e.g. the
+    scan it was joined from) used to find the hot keys.
 
     ``spread_by`` names columns of ``large`` whose hash spreads a hot key's rows
     over the salt buckets (any columns that vary within a key, e.g. a row id).
     The result has ``key`` once, then the other columns of both sides.
     ``small_rows_bound`` is an upper bound on the rows of ``small`` proven by the
     caller (e.g. from table row counts); when given it replaces the count.
+    Thresholds not given come from the session settings
+    ``reelstats.join.hotFraction``, ``hotMinRows``, ``saltBuckets`` and
+    ``broadcastRows``, else the defaults.
     """
+    hot_fraction = _setting(large, "hotFraction", hot_fraction, DEFAULT_HOT_FRACTION, float)
+    hot_min_rows = _setting(large, "hotMinRows", hot_min_rows, DEFAULT_HOT_MIN_ROWS, int)
+    salt_buckets = _setting(large, "saltBuckets", salt_buckets, DEFAULT_SALT_BUCKETS, int)
+    broadcast_rows = _setting(large, "broadcastRows", broadcast_rows, DEFAULT_BROADCAST_ROWS, int)
     if broadcast_rows <= 0:
         small_is_small = False
     elif small_rows_bound is not None:
@@ -99,15 +120,18 @@ def skew_aware_join(
             nulls = nulls.select(*large.columns, *[F.lit(None).cast(small.schema[c].dataType).alias(c)
                                                   for c in extra])
         matched = _salted_join(large.where(F.col(key).isNotNull()), small, key, spread_by,
-                               hot_fraction, hot_min_rows, salt_buckets, how)
+                               hot_fraction, hot_min_rows, salt_buckets, how, key_source)
         return matched.unionByName(nulls)
-    return _salted_join(large, small, key, spread_by, hot_fraction, hot_min_rows, salt_buckets, how)
+    return _salted_join(large, small, key, spread_by, hot_fraction, hot_min_rows, salt_buckets, how,
+                        key_source)
 
 
 def _salted_join(large: DataFrame, small: DataFrame, key: str, spread_by: Sequence[str],
-                 hot_fraction: float, hot_min_rows: int, salt_buckets: int, how: str) -> DataFrame:
+                 hot_fraction: float, hot_min_rows: int, salt_buckets: int, how: str,
+                 key_source: DataFrame | None = None) -> DataFrame:
     """Shuffle join on (key, salt) with hot keys spread over ``salt_buckets``."""
-    hot = hot_keys(large, key, hot_fraction, hot_min_rows)
+    source = large if key_source is None else key_source
+    hot = hot_keys(source.select(key), key, hot_fraction, hot_min_rows)
     if not hot:
         return large.join(small, key, how)
     is_hot = F.col(key).isin(hot)

@@ -67,18 +67,23 @@ def _copies_bound(src: Sources) -> int:
 
 def uncategorised_rented_films(src: Sources, start: dt.date = schemas.DEFAULT_START,
                                end: dt.date = schemas.DEFAULT_END) -> DataFrame:
-    """Films rented and paid for in the window that have no existing genre."""
+    """Films rented and paid for in the window that have no existing genre.
+
+    The copies of such films are found on the catalogue side first, so the
+    rentals only meet that (usually tiny) set of copies and are never shuffled
+    by film, where one film can hold a large share of all rentals.
+    """
     paid = src.payment.where(F.col("rental_id").isNotNull()).select("rental_id")
     rentals = windowed_rentals(src, start, end).join(paid, "rental_id", "left_semi")
-    copies = src.inventory.select("inventory_id", "film_id")
-    rented = skew_aware_join(rentals.select("rental_id", "inventory_id"), copies, "inventory_id",
-                             spread_by=("rental_id",), small_rows_bound=_copies_bound(src))
     genred = (src.film_category.join(src.category.select("category_id"), "category_id", "left_semi")
               .select("film_id"))
-    films = src.film.select("film_id", "title")
-    per_film = (rented.join(genred, "film_id", "left_anti")
-                      .groupBy("film_id").agg(F.count_distinct("rental_id").alias("rentals")))
-    return per_film.join(films, "film_id").select("film_id", "title", "rentals")
+    films = src.film.select("film_id", "title").join(genred, "film_id", "left_anti")
+    copies = src.inventory.select("inventory_id", "film_id").join(films, "film_id")
+    rented = skew_aware_join(rentals.select("rental_id", "inventory_id"), copies, "inventory_id",
+                             spread_by=("rental_id",), small_rows_bound=_copies_bound(src))
+    return (rented.groupBy("film_id", "title")
+                  .agg(F.count_distinct("rental_id").alias("rentals"))
+                  .select("film_id", "title", "rentals"))
 
 
 def outstanding_rentals(src: Sources, as_of: dt.datetime = dt.datetime(2005, 8, 23)) -> DataFrame:

@@ -101,7 +101,7 @@ def joined_detail(src: Sources, start: dt.date | None = schemas.DEFAULT_START,
     payments = src.payment.select("rental_id", F.col("amount").alias("amount_paid"))
     paid = rentals.join(payments, "rental_id")
     rows = skew_aware_join(paid, catalogue(src), "inventory_id", spread_by=("rental_id",),
-                           small_rows_bound=catalogue_rows_bound(src))
+                           small_rows_bound=catalogue_rows_bound(src), key_source=rentals)
     days = days_between(F.col("rental_date"), F.col("return_date")).alias("days_rented")
     return rows.select(
         F.col("rental_id").cast("bigint"),

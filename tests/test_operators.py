@@ -107,3 +107,22 @@ def test_detail_plan_pushes_the_window_and_stays_in_the_jvm(spark, sf001):
     assert "GreaterThanOrEqual(return_date" in plan and "LessThanOrEqual(return_date" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_detail_is_the_same_through_the_salted_join(spark, sf001):
+    src = read_sources(spark, sf001)
+    broadcast = rows_of(detailed_report(src))
+    settings = {"reelstats.join.broadcastRows": "0", "reelstats.join.hotMinRows": "100",
+                "reelstats.join.hotFraction": "0.01", "reelstats.join.saltBuckets": "16"}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        salted_df = detailed_report(src)
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            salted_df.explain("formatted")
+        assert "_salt" in out.getvalue()
+        assert rows_of(salted_df) == broadcast
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
