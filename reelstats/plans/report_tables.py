@@ -106,10 +106,10 @@ class ReportTables:
         """Replace the detail with the window's rows, then rebuild the summary.
 
         The joined rows are computed once and kept on the executors while the
-        detail and the quarantine are written from them.  Running the reload
-        again with the same inputs writes identical tables.
+        detail and the quarantine are written from them.  Each write creates its
+        table when missing.  Running the reload again with the same inputs
+        writes identical tables.
         """
-        self.create_report_tables()
         joined = detail_with_violations(src, start, end).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stored = self._write_detail(conforming(joined))
