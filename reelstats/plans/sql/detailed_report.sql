@@ -1,4 +1,4 @@
--- Detail report of 2005-05-24 .. 2005-08-23: the five inner joins, the return
+-- Detail report of a return window (default 2005-05-24 .. 2005-08-23): the five inner joins, the return
 -- window on the rental, days held rounded at twelve hours, and rows breaking the
 -- declared text limits or the rating list left out.
 WITH joined AS (
@@ -11,7 +11,7 @@ WITH joined AS (
                 + extract(hour FROM (return_date - rental_date)) * 60
                 + extract(minute FROM (return_date - rental_date)))::BIGINT AS m
         FROM rental
-        WHERE return_date BETWEEN TIMESTAMP '2005-05-24 00:00:00' AND TIMESTAMP '2005-08-23 00:00:00') r
+        WHERE return_date BETWEEN TIMESTAMP '{window_start} 00:00:00' AND TIMESTAMP '{window_end} 00:00:00') r
   JOIN payment p ON p.rental_id = r.rental_id
   JOIN inventory i ON i.inventory_id = r.inventory_id
   JOIN film f ON f.film_id = i.film_id
