@@ -2,19 +2,19 @@
 
 Rentals are heavily skewed: a single copy can account for a tenth of all
 rentals or more.  A plain shuffle join sends every row of such a key to one
-task.  :func:`skew_aware_join` handles it in three ways, cheapest first:
-
-1. If the small side has at most ``broadcast_rows`` rows (counted, not
-   estimated), it is broadcast and nothing is shuffled for the join.
-2. Otherwise the hot keys of the large side are found with one aggregation
-   over the key column (partial aggregation, so the count itself is balanced).
-   A key is hot when it holds more than ``hot_fraction`` of the rows (and more
-   than ``hot_min_rows``), so at most ``1 / hot_fraction`` keys qualify and the
-   list is small by construction.
-3. Rows of hot keys get a salt spread over ``salt_buckets`` values; the small
-   side's rows for those keys are copied once per salt value.  Rows of other
-   keys get salt 0.  The join then runs on (key, salt) and a hot key is split
-   over many tasks.  AQE's skew-join splitting stays on as a second line.
+task.  :func:`skew_aware_join` handles it in two ways, cheapest first:
+
+1. If the small side has at most ``broadcast_rows`` rows (proven by the caller
+   from table row counts, or counted), it is broadcast and nothing is shuffled
+   for the join.
+2. Otherwise hot keys are found in the same plan by one partial aggregation
+   over the key column: a key is hot when it has more than ``hot_min_rows``
+   rows, so there are at most ``rows / hot_min_rows`` of them and the hot-key
+   table is broadcast under that bound.  Rows of hot keys get a salt spread
+   over ``salt_buckets`` values and the small side's rows of those keys are
+   copied once per salt value; other keys get salt 0.  The join runs on
+   (key, salt), so a hot key is split over many tasks and nothing is collected
+   to the driver.  AQE's skew-join splitting stays on as a second line.
 """
 
 from __future__ import annotations
@@ -24,11 +24,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_FRACTION = 0.002
+# A key with more rows than this (about 100 MB of rental rows) is split.
 DEFAULT_HOT_MIN_ROWS = 1_000_000
 DEFAULT_SALT_BUCKETS = 64
-# Largest small side, in rows, that is broadcast after counting it.
+# Largest small side, in rows, that is broadcast after proving its size.
 DEFAULT_BROADCAST_ROWS = 200_000
+# Session settings that override the defaults above at run time.
+CONF_PREFIX = "reelstats.join."
+
+
+def _setting(df: DataFrame, name: str, given, default, cast):
+    if given is not None:
+        return given
+    raw = df.sparkSession.conf.get(CONF_PREFIX + name, None)
+    return cast(raw) if raw is not None else default
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
@@ -36,36 +45,24 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
 
     The optimizer's static estimate of a join is the product of its inputs and
     proves nothing, so the small side is counted: one job over tables that are a
-    small fraction of the large side.  The limit is never exceeded by looking at
-    more than ``max_rows + 1`` rows.
+    small fraction of the large side, stopping after ``max_rows + 1`` rows.
     """
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def hot_keys(df: DataFrame, key: str, hot_fraction: float = DEFAULT_HOT_FRACTION,
-             min_rows: int = DEFAULT_HOT_MIN_ROWS) -> list:
-    """Keys holding more than ``hot_fraction`` of the rows and over ``min_rows`` rows.
+def hot_key_table(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_MIN_ROWS) -> DataFrame:
+    """Keys of ``df`` with more than ``min_rows`` rows, flagged ``_hot``.
 
-    At most ``1 / hot_fraction`` keys can qualify, so collecting them is bounded.
+    At most ``rows(df) / min_rows`` keys qualify, which bounds the broadcast.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total")).collect()[0]["total"] or 0
-    threshold = max(total * hot_fraction, min_rows)
-    limit = int(1 / hot_fraction) + 1
-    rows = (counts.where(F.col("n") > F.lit(threshold))
-                  .orderBy(F.desc("n")).limit(limit).collect())
-    return [r[key] for r in rows]
+    counts = (df.select(key).where(F.col(key).isNotNull())
+                .groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+    return counts.where(F.col("_n") > F.lit(min_rows)).select(key, F.lit(True).alias("_hot"))
 
 
-# Session settings that override the defaults above at run time.
-CONF_PREFIX = "reelstats.join."
-
-
-def _setting(df: DataFrame, name: str, given, default, cast):
-    if given is not None:
-        return given
-    raw = df.sparkSession.conf.get(CONF_PREFIX + name, None)
-    return cast(raw) if raw is not None else default
+def hot_keys(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_MIN_ROWS) -> list:
+    """The hot keys as a list, for inspection (bounded as above)."""
+    return [r[key] for r in hot_key_table(df, key, min_rows).collect()]
 
 
 def skew_aware_join(
@@ -73,7 +70,6 @@ def skew_aware_join(
     small: DataFrame,
     key: str,
     spread_by: Sequence[str],
-    hot_fraction: float | None = None,
     hot_min_rows: int | None = None,
     salt_buckets: int | None = None,
     broadcast_rows: int | None = None,
@@ -86,20 +82,18 @@ def skew_aware_join(
     ``how`` is "inner", "left", "left_semi" or "left_anti": each row of ``large``
     meets all rows of ``small`` with its key inside its own salt bucket, so the
     salted join keeps the semantics of each of these join types.  Rows of
-    ``large`` with a NULL key never match; they skip the join.  ``key_source``
-    is a cheaper DataFrame with the same key distribution as ``large`` (e.g. the
-    scan it was joined from) used to find the hot keys.
+    ``large`` with a NULL key never match; they skip the join.
 
     ``spread_by`` names columns of ``large`` whose hash spreads a hot key's rows
     over the salt buckets (any columns that vary within a key, e.g. a row id).
-    The result has ``key`` once, then the other columns of both sides.
     ``small_rows_bound`` is an upper bound on the rows of ``small`` proven by the
     caller (e.g. from table row counts); when given it replaces the count.
+    ``key_source`` is a cheaper DataFrame with the same key distribution as
+    ``large`` (e.g. the scan it was joined from) used to find the hot keys.
     Thresholds not given come from the session settings
-    ``reelstats.join.hotFraction``, ``hotMinRows``, ``saltBuckets`` and
-    ``broadcastRows``, else the defaults.
+    ``reelstats.join.hotMinRows``, ``saltBuckets`` and ``broadcastRows``, else
+    the defaults.  The result has ``key`` once, then the other columns.
     """
-    hot_fraction = _setting(large, "hotFraction", hot_fraction, DEFAULT_HOT_FRACTION, float)
     hot_min_rows = _setting(large, "hotMinRows", hot_min_rows, DEFAULT_HOT_MIN_ROWS, int)
     salt_buckets = _setting(large, "saltBuckets", salt_buckets, DEFAULT_SALT_BUCKETS, int)
     broadcast_rows = _setting(large, "broadcastRows", broadcast_rows, DEFAULT_BROADCAST_ROWS, int)
@@ -108,9 +102,10 @@ def skew_aware_join(
     elif small_rows_bound is not None:
         small_is_small = small_rows_bound <= broadcast_rows
     else:
-        small_is_small = broadcast_rows > 0 and fits_broadcast(small, broadcast_rows)
+        small_is_small = fits_broadcast(small, broadcast_rows)
     if small_is_small:
         return large.join(F.broadcast(small), key, how)
+    hot = hot_key_table(large if key_source is None else key_source, key, hot_min_rows)
     if how in ("left", "left_anti"):
         # NULL keys cannot match; keep them out of the shuffle (they would all
         # hash to one task) and add them back unchanged.
@@ -120,28 +115,23 @@ def skew_aware_join(
             nulls = nulls.select(*large.columns, *[F.lit(None).cast(small.schema[c].dataType).alias(c)
                                                   for c in extra])
         matched = _salted_join(large.where(F.col(key).isNotNull()), small, key, spread_by,
-                               hot_fraction, hot_min_rows, salt_buckets, how, key_source)
+                               hot, salt_buckets, how)
         return matched.unionByName(nulls)
-    return _salted_join(large, small, key, spread_by, hot_fraction, hot_min_rows, salt_buckets, how,
-                        key_source)
+    return _salted_join(large, small, key, spread_by, hot, salt_buckets, how)
 
 
 def _salted_join(large: DataFrame, small: DataFrame, key: str, spread_by: Sequence[str],
-                 hot_fraction: float, hot_min_rows: int, salt_buckets: int, how: str,
-                 key_source: DataFrame | None = None) -> DataFrame:
-    """Shuffle join on (key, salt) with hot keys spread over ``salt_buckets``."""
-    source = large if key_source is None else key_source
-    hot = hot_keys(source.select(key), key, hot_fraction, hot_min_rows)
-    if not hot:
-        return large.join(small, key, how)
-    is_hot = F.col(key).isin(hot)
+                 hot: DataFrame, salt_buckets: int, how: str) -> DataFrame:
+    """Shuffle join on (key, salt) with the keys of ``hot`` spread over ``salt_buckets``."""
+    flags = F.broadcast(hot)
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     salt: Column = F.when(
         is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salt_buckets))
     ).otherwise(F.lit(0))
-    salted_large = large.withColumn("_salt", salt.cast("int"))
-    salted_small = small.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                   .otherwise(F.array(F.lit(0)))),
-    )
+    salted_large = large.join(flags, key, "left").withColumn("_salt", salt.cast("int")).drop("_hot")
+    salted_small = (small.join(flags, key, "left")
+                    .withColumn("_salt", F.explode(
+                        F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+                         .otherwise(F.array(F.lit(0)))))
+                    .drop("_hot"))
     return salted_large.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -27,15 +27,17 @@ def test_salted_join_equals_plain_join(spark, how):
         "row_id long, k long")
     small = spark.createDataFrame([(k, f"v{k}", j) for k in range(1, 40) for j in range(2)],
                                   "k long, name string, j int")
-    assert 1 in hot_keys(large, "k", hot_fraction=0.05, min_rows=10)
-    salted = skew_aware_join(large, small, "k", spread_by=("row_id",), hot_fraction=0.05,
-                             hot_min_rows=10, salt_buckets=8, broadcast_rows=0, how=how)
+    assert hot_keys(large, "k", min_rows=200) == [1]
+    salted = skew_aware_join(large, small, "k", spread_by=("row_id",),
+                             hot_min_rows=200, salt_buckets=8, broadcast_rows=0, how=how)
     plain = large.join(small, "k", how)
     cols = sorted(plain.columns)
     assert rows_of(salted.select(*cols)) == rows_of(plain.select(*cols))
     if how == "inner":
-        plan = salted._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in plan
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            salted.explain("formatted")
+        assert "_salt" in out.getvalue()
 
 
 def test_global_ordinal_numbers_every_row_in_order(spark):
@@ -113,7 +115,7 @@ def test_detail_is_the_same_through_the_salted_join(spark, sf001):
     src = read_sources(spark, sf001)
     broadcast = rows_of(detailed_report(src))
     settings = {"reelstats.join.broadcastRows": "0", "reelstats.join.hotMinRows": "100",
-                "reelstats.join.hotFraction": "0.01", "reelstats.join.saltBuckets": "16"}
+                "reelstats.join.saltBuckets": "16"}
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
