@@ -244,10 +244,9 @@ def clean_change_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_detail_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The changed detail, written as the stored detail table."""
+    """The changed detail, stored as the detail table's change log."""
     tables = _loaded_tables(spark, root, "apply_detail_changes")
-    changed = ch.apply_changes(tables.detail(), _clean_feed(spark, root))
-    return tables.store.write("quarterly_detailed_report", changed)
+    return tables.change_detail(_clean_feed(spark, root))
 
 
 def _maintained(spark: SparkSession, root: str, job: str, ops=ch.OPS) -> DataFrame:
@@ -274,16 +273,14 @@ def summary_after_delete(spark: SparkSession, root: str) -> DataFrame:
 def refresh_summary_films(spark: SparkSession, root: str) -> DataFrame:
     """Change the stored detail without refreshing, then refresh the chosen films."""
     tables = _loaded_tables(spark, root, "refresh_summary_films")
-    tables.store.write("quarterly_detailed_report",
-                       ch.apply_changes(tables.detail(), _clean_feed(spark, root)))
+    tables.change_detail(_clean_feed(spark, root))
     return tables.refresh_films(_film_ids(spark, REFRESH_FILM_IDS))
 
 
 def repair_summary(spark: SparkSession, root: str) -> DataFrame:
     """Leave the summary stale after changing the detail, then rebuild it whole."""
     tables = _loaded_tables(spark, root, "repair_summary")
-    tables.store.write("quarterly_detailed_report",
-                       ch.apply_changes(tables.detail(), _clean_feed(spark, root)))
+    tables.change_detail(_clean_feed(spark, root))
     return tables.repair_summary()
 
 

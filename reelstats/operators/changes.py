@@ -106,3 +106,44 @@ def apply_changes(detail: DataFrame, clean: DataFrame,
                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """(detail + after images) - before images, as multisets."""
     return apply_images(detail, after_images(clean), before_images(clean), broadcast_rows)
+
+
+def counted(rows: DataFrame, name: str) -> DataFrame:
+    """Distinct detail rows with their multiplicity in column ``name``."""
+    return rows.groupBy(*schemas.DETAIL_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias(name))
+
+
+def replicate(signed: DataFrame, weight: str = "weight") -> DataFrame:
+    """Detail rows repeated ``weight`` times (non-positive weights give none)."""
+    return (signed.where(F.col(weight) > 0)
+                  .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(weight).cast("int"))))
+                  .select(*schemas.DETAIL_COLUMNS))
+
+
+def _join_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    cond = [left[c].eqNullSafe(right[c]) for c in schemas.DETAIL_COLUMNS]
+    return left.join(right, cond, how)
+
+
+def effective_images(current: DataFrame, added_rows: DataFrame, removed_rows: DataFrame) -> DataFrame:
+    """The signed change that turns ``current`` into (current + added) - removed.
+
+    Returns distinct detail rows with ``weight``: +n for added rows and -n for
+    the removals that actually find a row, so that adding the weights to the
+    current multiplicities never goes below zero.  Only current rows equal to a
+    removed row are counted, so the work grows with the change, not the table.
+    """
+    cols = list(schemas.DETAIL_COLUMNS)
+    adds = counted(added_rows, "ca")
+    removes = counted(removed_rows, "cb")
+    touched = _join_rows(current.select(*cols), removes.select(*cols), "left_semi")
+    cur = counted(touched, "cc")
+    with_cur = _join_rows(removes, cur, "left").select(
+        *[removes[c] for c in cols], removes["cb"], F.coalesce(cur["cc"], F.lit(0)).alias("cc"))
+    with_add = _join_rows(with_cur, adds, "left").select(
+        *[with_cur[c] for c in cols], with_cur["cb"], with_cur["cc"],
+        F.coalesce(adds["ca"], F.lit(0)).alias("ca"))
+    removed_eff = with_add.select(
+        *cols, (-F.least(F.col("cb"), F.col("cc") + F.col("ca"))).cast("bigint").alias("weight"))
+    return (adds.select(*cols, F.col("ca").alias("weight"))
+            .unionByName(removed_eff.where(F.col("weight") < 0)))

@@ -6,13 +6,18 @@
 * ``quarterly_summary_report``: the per-film summary of the stored detail;
 * ``detail_quarantine``: joined rows kept out of the detail, with a reason.
 
-The full reload writes the detail first and then the summary computed from the
-stored detail read back, so the summary always describes what was stored.
-Changes to the detail (inserts, updates, deletes, change feeds) rewrite the
-detail and then replace only the summary rows of the films they touch.  There
-is no transaction across the two tables: one writer is assumed, readers may
-briefly see the previous summary, and :meth:`repair_summary` restores
-agreement after an interrupted job.
+The stored detail is a base snapshot plus a change log (merge on read).  The
+full reload writes a new base, which starts an empty log, and then the summary
+computed from the stored detail read back, so the summary always describes
+what was stored.  Changes to the detail (inserts, updates, deletes, change
+feeds) append one log step of signed rows: +n for added rows and -n for the
+removals that find a row at that moment, so each step applies in order and the
+write grows with the change, not with the table.  Reading the detail adds the
+net log weights to the base multiplicities; :meth:`compact_detail` folds the
+log into a new base.  After a change only the summary rows of the films it
+touches are replaced.  There is no transaction across the tables: one writer
+is assumed, readers may briefly see the previous summary, and
+:meth:`repair_summary` restores agreement after an interrupted job.
 """
 
 from __future__ import annotations
@@ -40,6 +45,9 @@ CHANGE_QUARANTINE_TABLE = "change_quarantine"
 
 QUARANTINE_SCHEMA = T.StructType(
     list(schemas.DETAIL.fields) + [T.StructField("reason", T.StringType())])
+LOG_SCHEMA = T.StructType(
+    list(schemas.DETAIL.fields) + [T.StructField("weight", T.LongType()),
+                                   T.StructField("step", T.IntegerType())])
 
 _FILM_KEY = ["film_id"]
 
@@ -85,8 +93,23 @@ class ReportTables:
         for name in (DETAIL_TABLE, SUMMARY_TABLE, QUARANTINE_TABLE):
             self.store.drop(name)
 
+    def _log_name(self) -> str:
+        return f"{DETAIL_TABLE}_changes/base={self.store.current_version(DETAIL_TABLE)}"
+
+    def detail_log(self) -> DataFrame:
+        """Signed log rows of the current base: detail columns, weight, step."""
+        return self.store.read_partitioned(self._log_name(), LOG_SCHEMA)
+
     def detail(self) -> DataFrame:
-        return self.store.read(DETAIL_TABLE)
+        """The stored detail: the base snapshot with the net log weights applied."""
+        base = self.store.read(DETAIL_TABLE)
+        if not self.store.partition_values(self._log_name(), "step"):
+            return base
+        net = (self.detail_log().groupBy(*schemas.DETAIL_COLUMNS)
+               .agg(F.sum("weight").cast("bigint").alias("weight")))
+        added = ch.replicate(net)
+        removed = ch.replicate(net.withColumn("weight", -F.col("weight")))
+        return ch.apply_images(base, added, removed)
 
     def summary(self) -> DataFrame:
         return self.store.read(SUMMARY_TABLE)
@@ -95,11 +118,26 @@ class ReportTables:
         return self.store.read(QUARANTINE_TABLE)
 
     def _write_detail(self, df: DataFrame) -> DataFrame:
+        """Write a new base snapshot; its change log starts empty."""
         return self.store.write(DETAIL_TABLE, df.select(*schemas.DETAIL_COLUMNS))
 
+    def _append_change(self, signed: DataFrame) -> DataFrame:
+        """Append one step of signed rows to the log; returns the stored detail."""
+        name = self._log_name()
+        steps = self.store.partition_values(name, "step")
+        step = (max(steps) + 1) if steps else 1
+        rows = signed.where(F.col("weight") != 0).select(
+            *schemas.DETAIL_COLUMNS, F.col("weight").cast("bigint"), F.lit(step).alias("step"))
+        self.store.write_partitions(name, rows, "step")
+        return self.detail()
+
     def _write_summary(self, df: DataFrame) -> DataFrame:
         return self.store.write(SUMMARY_TABLE, df.select(*schemas.SUMMARY_COLUMNS))
 
+    def compact_detail(self) -> DataFrame:
+        """Fold the change log into a new base snapshot."""
+        return self._write_detail(self.detail())
+
     # -- full reloads ----------------------------------------------------
     def quarterly_extraction(self, src: Sources, start: dt.date = schemas.DEFAULT_START,
                              end: dt.date = schemas.DEFAULT_END) -> DataFrame:
@@ -130,7 +168,7 @@ class ReportTables:
 
     def truncate_detail(self) -> DataFrame:
         """Empty the detail; the summary is emptied with it.  Schemas are kept."""
-        self.store.truncate(DETAIL_TABLE)
+        self._write_detail(self.spark.createDataFrame([], schemas.DETAIL))
         return self.store.truncate(SUMMARY_TABLE)
 
     # -- key-scoped maintenance -----------------------------------------
@@ -139,11 +177,17 @@ class ReportTables:
         fresh = refresh_for_keys(self.summary(), self.detail(), films, _FILM_KEY, summarize)
         return self._write_summary(fresh)
 
+    def change_detail(self, clean: DataFrame) -> DataFrame:
+        """Apply clean changes to the stored detail as multisets; returns it."""
+        current = self.detail()
+        signed = ch.effective_images(current, ch.after_images(clean), ch.before_images(clean))
+        return self._append_change(signed)
+
     def apply_changes(self, clean: DataFrame) -> DataFrame:
         """Apply clean changes to the detail, then refresh the films they touch."""
         films = ch.affected_films(clean).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._write_detail(ch.apply_changes(self.detail(), clean))
+            self.change_detail(clean)
             return self.refresh_films(films)
         finally:
             films.unpersist()
@@ -157,29 +201,31 @@ class ReportTables:
     def insert_rows(self, rows: DataFrame) -> DataFrame:
         """Append detail rows as given, then refresh their films."""
         rows = rows.select(*schemas.DETAIL_COLUMNS)
-        self._write_detail(self.detail().unionByName(rows))
+        self._append_change(ch.counted(rows, "weight"))
         return self.refresh_films(rows.select("film_id"))
 
     def delete_films(self, films: DataFrame) -> DataFrame:
         """Delete every detail row of ``films``; NULL film ids are never deleted."""
         films = films.where(F.col("film_id").isNotNull()).select("film_id")
-        self._write_detail(rows_without_keys(self.detail(), films, _FILM_KEY))
+        gone = ch.counted(rows_for_keys(self.detail(), films, _FILM_KEY), "weight")
+        self._append_change(gone.withColumn("weight", -F.col("weight")))
         return self._write_summary(rows_without_keys(self.summary(), films, _FILM_KEY))
 
     def update_payments(self, rental_id: int, amount) -> DataFrame:
         """Set amount_paid on every detail row of one rental, then refresh its films."""
-        detail = self.detail()
-        hit = F.col("rental_id") == F.lit(rental_id)
-        films = detail.where(hit).select("film_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        old = self.detail().where(F.col("rental_id") == F.lit(rental_id))
+        old = old.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            new = old.withColumn("amount_paid", F.lit(amount).cast("decimal(5,2)"))
+            signed = ch.counted(new, "weight").unionByName(
+                ch.counted(old, "weight").withColumn("weight", -F.col("weight")))
+            net = signed.groupBy(*schemas.DETAIL_COLUMNS).agg(F.sum("weight").alias("weight"))
+            films = old.select("film_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
             films.count()
-            changed = detail.withColumn(
-                "amount_paid",
-                F.when(hit, F.lit(amount).cast("decimal(5,2)")).otherwise(F.col("amount_paid")))
-            self._write_detail(changed)
+            self._append_change(net)
             return self.refresh_films(films)
         finally:
-            films.unpersist()
+            old.unpersist()
 
     def summary_of_films(self, films: DataFrame) -> DataFrame:
         return summarize(rows_for_keys(self.detail(), films, _FILM_KEY))

@@ -117,6 +117,19 @@ class ReportStore:
            .partitionBy(partition_col)
            .parquet(self.table_dir(name)))
 
+    def partition_values(self, name: str, column: str) -> list[int]:
+        """Integer values of the ``column=<n>`` partitions present in a table."""
+        fs, path = _fs_path(self.spark, self.table_dir(name))
+        if not fs.exists(path):
+            return []
+        prefix = f"{column}="
+        values = []
+        for status in fs.listStatus(path):
+            entry = status.getPath().getName()
+            if status.isDirectory() and entry.startswith(prefix) and entry[len(prefix):].isdigit():
+                values.append(int(entry[len(prefix):]))
+        return sorted(values)
+
     def read_partitioned(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a partitioned table; with ``schema``, a table not written yet reads empty."""
         if schema is None:

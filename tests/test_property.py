@@ -64,23 +64,36 @@ def expected_summary(rows: Counter) -> list[tuple]:
     return sorted((tuple(v.normalize() if isinstance(v, Decimal) else v for v in r) for r in out), key=repr)
 
 
+def _apply_in_python(multiset: Counter, feed) -> Counter:
+    """(multiset + after images) - before images, each before image removing at most one row."""
+    out = Counter(multiset)
+    for _, _, a in feed:
+        if a is not None:
+            out[a] += 1
+    for _, b, _ in feed:
+        if b is not None and out[b] > 0:
+            out[b] -= 1
+    return +out
+
+
+def _feed_df(spark, feed, first_id):
+    data = [(first_id + i, dt.datetime(2005, 8, 24), op, b, a) for i, (op, b, a) in enumerate(feed)]
+    return spark.createDataFrame(data, schemas.CHANGES)
+
+
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(base=st.lists(detail_rows, max_size=10), feed=changes)
-def test_maintained_summary_equals_full_rebuild(spark, tmp_path_factory, base, feed):
+@given(base=st.lists(detail_rows, max_size=10), feed=changes, later=changes)
+def test_maintained_summary_equals_full_rebuild(spark, tmp_path_factory, base, feed, later):
+    """Two feeds applied one after the other, each as one multiset step."""
     tables = ReportTables(spark, str(tmp_path_factory.mktemp("prop")))
     tables.store.write("quarterly_detailed_report", spark.createDataFrame(base, schemas.DETAIL))
     tables.repair_summary()
-    data = [(i + 1, dt.datetime(2005, 8, 24), op, b, a) for i, (op, b, a) in enumerate(feed)]
-    maintained = tables.apply_feed(spark.createDataFrame(data, schemas.CHANGES))
-    multiset = Counter(base)
-    for _, _, a in feed:
-        if a is not None:
-            multiset[a] += 1
-    for _, b, _ in feed:
-        if b is not None and multiset[b] > 0:
-            multiset[b] -= 1
+    tables.apply_feed(_feed_df(spark, feed, 1))
+    maintained = tables.apply_feed(_feed_df(spark, later, 1000))
+    multiset = _apply_in_python(_apply_in_python(Counter(base), feed), later)
     assert rows_of(maintained) == expected_summary(multiset)
-    assert Counter(tuple(r) for r in tables.detail().collect()) == +multiset
+    assert Counter(tuple(r) for r in tables.detail().collect()) == multiset
+    assert rows_of(tables.compact_detail()) == rows_of(tables.detail())
 
 
 @pytest.mark.parametrize("num,den,expected", [(5, 2, 3), (-5, 2, -3), (9, 2, 5), (-1, 3, 0)])
