@@ -81,6 +81,7 @@ class ReportTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = ReportStore(spark, root)
+        self._detail_plan: tuple[tuple, DataFrame] | None = None
 
     # -- table management ------------------------------------------------
     def create_report_tables(self) -> None:
@@ -101,15 +102,25 @@ class ReportTables:
         return self.store.read_partitioned(self._log_name(), LOG_SCHEMA)
 
     def detail(self) -> DataFrame:
-        """The stored detail: the base snapshot with the net log weights applied."""
+        """The stored detail: the base snapshot with the net log weights applied.
+
+        The plan is built once per stored state (base version and log steps).
+        """
+        state = (self.store.current_version(DETAIL_TABLE),
+                 tuple(self.store.partition_values(self._log_name(), "step")))
+        if self._detail_plan is not None and self._detail_plan[0] == state:
+            return self._detail_plan[1]
         base = self.store.read(DETAIL_TABLE)
-        if not self.store.partition_values(self._log_name(), "step"):
-            return base
-        net = (self.detail_log().groupBy(*schemas.DETAIL_COLUMNS)
-               .agg(F.sum("weight").cast("bigint").alias("weight")))
-        added = ch.replicate(net)
-        removed = ch.replicate(net.withColumn("weight", -F.col("weight")))
-        return ch.apply_images(base, added, removed)
+        if not state[1]:
+            plan = base
+        else:
+            net = (self.detail_log().groupBy(*schemas.DETAIL_COLUMNS)
+                   .agg(F.sum("weight").cast("bigint").alias("weight")))
+            added = ch.replicate(net)
+            removed = ch.replicate(net.withColumn("weight", -F.col("weight")))
+            plan = ch.apply_images(base, added, removed)
+        self._detail_plan = (state, plan)
+        return plan
 
     def summary(self) -> DataFrame:
         return self.store.read(SUMMARY_TABLE)
@@ -121,15 +132,14 @@ class ReportTables:
         """Write a new base snapshot; its change log starts empty."""
         return self.store.write(DETAIL_TABLE, df.select(*schemas.DETAIL_COLUMNS))
 
-    def _append_change(self, signed: DataFrame) -> DataFrame:
-        """Append one step of signed rows to the log; returns the stored detail."""
+    def _append_change(self, signed: DataFrame) -> None:
+        """Append one step of signed rows to the log."""
         name = self._log_name()
         steps = self.store.partition_values(name, "step")
         step = (max(steps) + 1) if steps else 1
         rows = signed.where(F.col("weight") != 0).select(
             *schemas.DETAIL_COLUMNS, F.col("weight").cast("bigint"), F.lit(step).alias("step"))
         self.store.write_partitions(name, rows, "step")
-        return self.detail()
 
     def _write_summary(self, df: DataFrame) -> DataFrame:
         return self.store.write(SUMMARY_TABLE, df.select(*schemas.SUMMARY_COLUMNS))
@@ -173,15 +183,26 @@ class ReportTables:
 
     # -- key-scoped maintenance -----------------------------------------
     def refresh_films(self, films: DataFrame) -> DataFrame:
-        """Replace the stored summary rows of ``films`` from the stored detail."""
-        fresh = refresh_for_keys(self.summary(), self.detail(), films, _FILM_KEY, summarize)
-        return self._write_summary(fresh)
+        """Replace the stored summary rows of ``films`` from the stored detail.
+
+        The film set is materialised and counted once, which proves the bound
+        for broadcasting it in both the anti and the semi join.
+        """
+        films = films.select("film_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            count = films.count()
+            fresh = refresh_for_keys(self.summary(), self.detail(), films, _FILM_KEY, summarize,
+                                     keys_rows=count)
+            return self._write_summary(fresh)
+        finally:
+            films.unpersist()
 
     def change_detail(self, clean: DataFrame) -> DataFrame:
         """Apply clean changes to the stored detail as multisets; returns it."""
         current = self.detail()
         signed = ch.effective_images(current, ch.after_images(clean), ch.before_images(clean))
-        return self._append_change(signed)
+        self._append_change(signed)
+        return self.detail()
 
     def apply_changes(self, clean: DataFrame) -> DataFrame:
         """Apply clean changes to the detail, then refresh the films they touch."""

@@ -129,16 +129,16 @@ class ChangeFeedMaintainer:
         return self.store.write("stream_detail", self.current_detail())
 
     # -- per batch -------------------------------------------------------
-    def _detail_for(self, key: str, keys_df: DataFrame) -> DataFrame:
+    def _detail_for(self, key: str, keys_df: DataFrame, keys_rows: int | None = None) -> DataFrame:
         """Current detail rows whose ``key`` is in ``keys_df`` (null-safe).
 
         Multiset arithmetic is per whole row and ``key`` is a column of the row,
         so restricting base and log images to the keys first is exact.
         """
         log = self.change_log()
-        base = rows_for_keys(self.store.read(BASE_TABLE), keys_df, [key])
-        added = rows_for_keys(ch.after_images(log), keys_df, [key])
-        removed = rows_for_keys(ch.before_images(log), keys_df, [key])
+        base = rows_for_keys(self.store.read(BASE_TABLE), keys_df, [key], keys_rows)
+        added = rows_for_keys(ch.after_images(log), keys_df, [key], keys_rows)
+        removed = rows_for_keys(ch.before_images(log), keys_df, [key], keys_rows)
         return ch.apply_images(base, added, removed)
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
@@ -160,17 +160,25 @@ class ChangeFeedMaintainer:
 
     def _refresh_outputs(self, images: DataFrame) -> None:
         if "summary" in self.outputs or "top" in self.outputs:
-            films = images.select("film_id").distinct()
-            fresh = summarize(self._detail_for("film_id", films))
-            kept = rows_without_keys(self.summary(), films, ["film_id"])
-            summary = self.store.write(SUMMARY_TABLE, kept.unionByName(fresh))
+            films = images.select("film_id").distinct().persist()
+            try:
+                n = films.count()
+                fresh = summarize(self._detail_for("film_id", films, n))
+                kept = rows_without_keys(self.summary(), films, ["film_id"], n)
+                summary = self.store.write(SUMMARY_TABLE, kept.unionByName(fresh))
+            finally:
+                films.unpersist()
             if "top" in self.outputs:
                 self.store.write(TOP_TABLE, top_k(summary, self.k))
         if "genres" in self.outputs:
-            genres = images.select("genre_name").distinct()
-            fresh = reports.genre_summary(self._detail_for("genre_name", genres))
-            kept = rows_without_keys(self.genres(), genres, ["genre_name"])
-            self.store.write(GENRE_TABLE, kept.unionByName(fresh))
+            genres = images.select("genre_name").distinct().persist()
+            try:
+                n = genres.count()
+                fresh = reports.genre_summary(self._detail_for("genre_name", genres, n))
+                kept = rows_without_keys(self.genres(), genres, ["genre_name"], n)
+                self.store.write(GENRE_TABLE, kept.unionByName(fresh))
+            finally:
+                genres.unpersist()
         if "revenue" in self.outputs:
             # Revenue keeps one genre per (rental, film), which can cross stores,
             # so the per-store figures are recomputed from the whole detail.
