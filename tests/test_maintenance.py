@@ -154,3 +154,23 @@ def test_feed_maintenance_equals_full_rebuild(spark, sf001, tmp_path):
     feed = spark.read.parquet(f"{sf001}/detail_changes.parquet")
     maintained = tables.apply_feed(feed)
     assert rows_of(maintained) == rows_of(summarize(tables.detail()))
+
+
+def test_create_and_drop_report_tables(spark, tmp_path):
+    t = ReportTables(spark, str(tmp_path / "fresh"))
+    t.create_report_tables()
+    assert t.detail().count() == 0 and t.summary().columns == list(schemas.SUMMARY_COLUMNS)
+    t.create_report_tables()
+    t.drop_report_tables()
+    with pytest.raises(FileNotFoundError):
+        t.summary()
+    t.create_report_tables()
+    assert t.summary().count() == 0 and t.detail().columns == list(schemas.DETAIL_COLUMNS)
+
+
+def test_compaction_keeps_the_detail(spark, tables):
+    new = fixtures.detail_row(99, 1, 1, 1, "Alpha", "Comedy", "2.99", "2.99", 3, 1)
+    tables.apply_changes(_changes(spark, [("INSERT", None, new), ("DELETE", GAMMA_8[0], None)]))
+    before = rows_of(tables.detail())
+    assert rows_of(tables.compact_detail()) == before
+    assert tables.detail_log().count() == 0
