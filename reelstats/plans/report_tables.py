@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..operators import buckets as bk
 from ..operators import changes as ch
 from ..operators.refresh import refresh_for_keys, rows_for_keys, rows_without_keys
 from ..operators.summarize import summarize
@@ -81,12 +82,13 @@ class ReportTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = ReportStore(spark, root)
-        self._detail_plan: tuple[tuple, DataFrame] | None = None
+        self._detail_plans: dict[tuple, DataFrame] = {}
 
     # -- table management ------------------------------------------------
     def create_report_tables(self) -> None:
         """Create the detail, summary and quarantine tables unless present."""
-        self.store.create(DETAIL_TABLE, schemas.DETAIL)
+        if not self.store.exists(DETAIL_TABLE):
+            self._write_detail(self.spark.createDataFrame([], schemas.DETAIL))
         self.store.create(SUMMARY_TABLE, schemas.SUMMARY)
         self.store.create(QUARANTINE_TABLE, QUARANTINE_SCHEMA)
 
@@ -101,27 +103,42 @@ class ReportTables:
         """Signed log rows of the current base: detail columns, weight, step."""
         return self.store.read_partitioned(self._log_name(), LOG_SCHEMA)
 
-    def detail(self) -> DataFrame:
+    def _base(self, buckets: list[int] | None = None) -> DataFrame:
+        base = self.store.read(DETAIL_TABLE, bk.BUCKETED_DETAIL)
+        if buckets is not None:
+            base = bk.in_buckets(base, buckets)
+        return base.select(*schemas.DETAIL_COLUMNS)
+
+    def detail(self, buckets: list[int] | None = None) -> DataFrame:
         """The stored detail: the base snapshot with the net log weights applied.
 
-        The plan is built once per stored state (base version and log steps).
+        With ``buckets``, only the rows of films in those buckets (the base
+        partitions of other buckets are never read).  The plan is built once
+        per stored state (base version and log steps).
         """
         state = (self.store.current_version(DETAIL_TABLE),
-                 tuple(self.store.partition_values(self._log_name(), "step")))
-        if self._detail_plan is not None and self._detail_plan[0] == state:
-            return self._detail_plan[1]
-        base = self.store.read(DETAIL_TABLE)
+                 tuple(self.store.partition_values(self._log_name(), "step")),
+                 None if buckets is None else tuple(buckets))
+        if state in self._detail_plans:
+            return self._detail_plans[state]
+        base = self._base(buckets)
         if not state[1]:
             plan = base
         else:
             net = (self.detail_log().groupBy(*schemas.DETAIL_COLUMNS)
                    .agg(F.sum("weight").cast("bigint").alias("weight")))
+            if buckets is not None:
+                net = bk.of_films(net, buckets)
             added = ch.replicate(net)
             removed = ch.replicate(net.withColumn("weight", -F.col("weight")))
             plan = ch.apply_images(base, added, removed)
-        self._detail_plan = (state, plan)
+        self._detail_plans[state] = plan
         return plan
 
+    def detail_for_films(self, films: DataFrame) -> DataFrame:
+        """Stored detail rows of the films' buckets (a superset of their rows)."""
+        return self.detail(bk.bucket_ids(films))
+
     def summary(self) -> DataFrame:
         return self.store.read(SUMMARY_TABLE)
 
@@ -129,8 +146,14 @@ class ReportTables:
         return self.store.read(QUARANTINE_TABLE)
 
     def _write_detail(self, df: DataFrame) -> DataFrame:
-        """Write a new base snapshot; its change log starts empty."""
-        return self.store.write(DETAIL_TABLE, df.select(*schemas.DETAIL_COLUMNS))
+        """Write a new base snapshot, partitioned by film bucket; its log starts empty."""
+        stored = self.store.write(DETAIL_TABLE, bk.with_bucket(df), partition_by=bk.BUCKET_COLUMN,
+                                  schema=bk.BUCKETED_DETAIL)
+        return stored.select(*schemas.DETAIL_COLUMNS)
+
+    def load_detail(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` as the whole detail (a new base with an empty log)."""
+        return self._write_detail(df)
 
     def _append_change(self, signed: DataFrame) -> None:
         """Append one step of signed rows to the log."""
@@ -191,16 +214,17 @@ class ReportTables:
         films = films.select("film_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             count = films.count()
-            fresh = refresh_for_keys(self.summary(), self.detail(), films, _FILM_KEY, summarize,
-                                     keys_rows=count)
+            fresh = refresh_for_keys(self.summary(), self.detail_for_films(films), films,
+                                     _FILM_KEY, summarize, keys_rows=count)
             return self._write_summary(fresh)
         finally:
             films.unpersist()
 
     def change_detail(self, clean: DataFrame) -> DataFrame:
         """Apply clean changes to the stored detail as multisets; returns it."""
-        current = self.detail()
-        signed = ch.effective_images(current, ch.after_images(clean), ch.before_images(clean))
+        removed = ch.before_images(clean)
+        current = self.detail_for_films(removed.select("film_id"))
+        signed = ch.effective_images(current, ch.after_images(clean), removed)
         self._append_change(signed)
         return self.detail()
 
@@ -228,7 +252,7 @@ class ReportTables:
     def delete_films(self, films: DataFrame) -> DataFrame:
         """Delete every detail row of ``films``; NULL film ids are never deleted."""
         films = films.where(F.col("film_id").isNotNull()).select("film_id")
-        gone = ch.counted(rows_for_keys(self.detail(), films, _FILM_KEY), "weight")
+        gone = ch.counted(rows_for_keys(self.detail_for_films(films), films, _FILM_KEY), "weight")
         self._append_change(gone.withColumn("weight", -F.col("weight")))
         return self._write_summary(rows_without_keys(self.summary(), films, _FILM_KEY))
 
@@ -249,4 +273,4 @@ class ReportTables:
             old.unpersist()
 
     def summary_of_films(self, films: DataFrame) -> DataFrame:
-        return summarize(rows_for_keys(self.detail(), films, _FILM_KEY))
+        return summarize(rows_for_keys(self.detail_for_films(films), films, _FILM_KEY))

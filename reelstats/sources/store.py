@@ -78,19 +78,28 @@ class ReportStore:
         if not self.exists(name):
             self.write(name, self.spark.createDataFrame([], schema))
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the table's contents with ``df``; return the stored rows."""
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None,
+              schema: T.StructType | None = None) -> DataFrame:
+        """Replace the table's contents with ``df``; return the stored rows.
+
+        With ``partition_by`` the snapshot is partitioned by that column (read it
+        back with ``schema`` so that an empty snapshot still has its columns).
+        """
         snapshots, dropped = self._listing(name)
         nxt = max([v for v, _ in snapshots] + [dropped]) + 1
         path = f"{self.table_dir(name)}/v={nxt}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.read(name)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        return self.read(name, schema)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"report table {name!r} does not exist under {self.root}")
-        return self.spark.read.parquet(f"{self.table_dir(name)}/v={version}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.table_dir(name)}/v={version}")
 
     def truncate(self, name: str) -> DataFrame:
         """Empty the table, keeping its schema and column order."""

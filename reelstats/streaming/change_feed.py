@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
+from ..operators import buckets as bk
 from ..operators import changes as ch
 from ..operators.ranking import top_k
 from ..operators.refresh import rows_for_keys, rows_without_keys
@@ -78,7 +79,8 @@ class ChangeFeedMaintainer:
     # -- setup -----------------------------------------------------------
     def load_base(self, detail: DataFrame) -> None:
         """Store the loaded detail and the reports computed from it."""
-        base = self.store.write(BASE_TABLE, detail.select(*schemas.DETAIL_COLUMNS))
+        base = self.store.write(BASE_TABLE, bk.with_bucket(detail), partition_by=bk.BUCKET_COLUMN,
+                                schema=bk.BUCKETED_DETAIL).select(*schemas.DETAIL_COLUMNS)
         if "summary" in self.outputs or "top" in self.outputs:
             summary = self.store.write(SUMMARY_TABLE, summarize(base))
             if "top" in self.outputs:
@@ -102,9 +104,15 @@ class ChangeFeedMaintainer:
     def change_log(self) -> DataFrame:
         return self.store.read_partitioned(LOG_TABLE, self._log_schema())
 
+    def _base(self, buckets: list[int] | None = None) -> DataFrame:
+        base = self.store.read(BASE_TABLE, bk.BUCKETED_DETAIL)
+        if buckets is not None:
+            base = bk.in_buckets(base, buckets)
+        return base.select(*schemas.DETAIL_COLUMNS)
+
     def current_detail(self) -> DataFrame:
         """The stored detail: base detail with every logged change applied."""
-        return ch.apply_changes(self.store.read(BASE_TABLE), self.change_log())
+        return ch.apply_changes(self._base(), self.change_log())
 
     def summary(self) -> DataFrame:
         return self.store.read(SUMMARY_TABLE)
@@ -136,7 +144,8 @@ class ChangeFeedMaintainer:
         so restricting base and log images to the keys first is exact.
         """
         log = self.change_log()
-        base = rows_for_keys(self.store.read(BASE_TABLE), keys_df, [key], keys_rows)
+        buckets = bk.bucket_ids(keys_df) if key == "film_id" else None
+        base = rows_for_keys(self._base(buckets), keys_df, [key], keys_rows)
         added = rows_for_keys(ch.after_images(log), keys_df, [key], keys_rows)
         removed = rows_for_keys(ch.before_images(log), keys_df, [key], keys_rows)
         return ch.apply_images(base, added, removed)

@@ -174,3 +174,19 @@ def test_compaction_keeps_the_detail(spark, tables):
     before = rows_of(tables.detail())
     assert rows_of(tables.compact_detail()) == before
     assert tables.detail_log().count() == 0
+
+
+def test_film_scoped_reads_prune_bucket_partitions(spark, tables):
+    import contextlib
+    import io
+
+    from reelstats.operators import buckets as bk
+
+    films = spark.createDataFrame([(3,)], "film_id bigint")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        tables.detail_for_films(films).explain("formatted")
+    plan = out.getvalue()
+    assert "PartitionFilters: [" in plan and bk.BUCKET_COLUMN in plan.split("PartitionFilters: [", 1)[1]
+    rows = [r for r in tables.detail_for_films(films).collect() if r.film_id == 3]
+    assert len(rows) == 2

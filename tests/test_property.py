@@ -86,7 +86,7 @@ def _feed_df(spark, feed, first_id):
 def test_maintained_summary_equals_full_rebuild(spark, tmp_path_factory, base, feed, later):
     """Two feeds applied one after the other, each as one multiset step."""
     tables = ReportTables(spark, str(tmp_path_factory.mktemp("prop")))
-    tables.store.write("quarterly_detailed_report", spark.createDataFrame(base, schemas.DETAIL))
+    tables.load_detail(spark.createDataFrame(base, schemas.DETAIL))
     tables.repair_summary()
     tables.apply_feed(_feed_df(spark, feed, 1))
     maintained = tables.apply_feed(_feed_df(spark, later, 1000))
