@@ -131,6 +131,10 @@ def late_returns(spark: SparkSession, root: str) -> DataFrame:
     return reports.late_returns(_detail(spark, root))
 
 
+def overdue_fee_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    return reports.overdue_fee_shortfall(_detail(spark, root))
+
+
 def days_rented_histogram(spark: SparkSession, root: str) -> DataFrame:
     return reports.days_rented_histogram(_detail(spark, root))
 

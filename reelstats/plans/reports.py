@@ -174,6 +174,29 @@ def store_revenue(detail: DataFrame) -> DataFrame:
     )
 
 
+def overdue_fee_shortfall(detail: DataFrame, fee_per_day=None) -> DataFrame:
+    """Per film, payments overdue by days but paid no more than the base rate.
+
+    The report counts lateness by money, so these returns never show as late.
+    Each payment counts once (one genre per payment, as in store revenue).
+    ``overdue_days`` sums days held beyond the allowed duration and
+    ``fee_shortfall`` prices them at ``fee_per_day`` (default 1.00 per day).
+    """
+    from decimal import Decimal
+
+    per_day = Decimal("1.00") if fee_per_day is None else Decimal(str(fee_per_day))
+    kept = one_genre_per_payment(detail)
+    over = (F.col("days_rented").cast("int") - F.col("rental_duration").cast("int"))
+    rows = kept.where((over > 0) & (F.col("amount_paid") <= F.col("rental_rate")))
+    per_film = rows.groupBy("film_id", "title").agg(
+        F.count_distinct("rental_id").alias("rentals"),
+        F.count(F.lit(1)).alias("payments"),
+        F.sum(over).cast("bigint").alias("overdue_days"))
+    shortfall = (F.col("overdue_days").cast("decimal(18,0)") * F.lit(per_day).cast("decimal(6,2)"))
+    return per_film.select("film_id", "title", "rentals", "payments", "overdue_days",
+                           shortfall.cast("decimal(18,2)").alias("fee_shortfall"))
+
+
 def summary_drift(before: DataFrame, after: DataFrame) -> DataFrame:
     """Groups added, removed or changed between two summaries (NULL equals NULL)."""
     keys = list(schemas.SUMMARY_KEYS)
@@ -197,7 +220,7 @@ def summary_drift(before: DataFrame, after: DataFrame) -> DataFrame:
 
 __all__ = [
     "SUMMARY_FIGURES", "TIE_BREAK", "days_rented_histogram", "early_but_late_films",
-    "film_popularity_ranking", "genre_summary", "late_flag_disagreement", "late_returns",
+    "film_popularity_ranking", "genre_summary", "overdue_fee_shortfall", "late_flag_disagreement", "late_returns",
     "lookup_film", "rentals_by_rating_and_rate", "store_film_summary", "store_revenue",
     "summary_drift", "summary_for_film", "summary_report", "top_films", "top_films_by_store",
     "top_films_per_genre",
