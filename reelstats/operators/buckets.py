@@ -38,6 +38,13 @@ def bucket_ids(films: DataFrame) -> list[int]:
     return sorted(r[0] for r in films.select(film_bucket().alias("b")).distinct().collect())
 
 
+def count_and_buckets(films: DataFrame) -> tuple[int, list[int]]:
+    """Rows of a film set and its distinct buckets, in one aggregation."""
+    row = films.agg(F.count(F.lit(1)).alias("n"),
+                    F.collect_set(film_bucket()).alias("b")).collect()[0]
+    return int(row["n"]), sorted(row["b"])
+
+
 def in_buckets(df: DataFrame, buckets: list[int]) -> DataFrame:
     """Rows of a bucketed table in ``buckets``; rows stored without a bucket always stay."""
     return df.where(F.col(BUCKET_COLUMN).isin(buckets) | F.col(BUCKET_COLUMN).isNull())

@@ -213,8 +213,8 @@ class ReportTables:
         """
         films = films.select("film_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            count = films.count()
-            fresh = refresh_for_keys(self.summary(), self.detail_for_films(films), films,
+            count, buckets = bk.count_and_buckets(films)
+            fresh = refresh_for_keys(self.summary(), self.detail(buckets), films,
                                      _FILM_KEY, summarize, keys_rows=count)
             return self._write_summary(fresh)
         finally:

@@ -137,14 +137,16 @@ class ChangeFeedMaintainer:
         return self.store.write("stream_detail", self.current_detail())
 
     # -- per batch -------------------------------------------------------
-    def _detail_for(self, key: str, keys_df: DataFrame, keys_rows: int | None = None) -> DataFrame:
+    def _detail_for(self, key: str, keys_df: DataFrame, keys_rows: int | None = None,
+                    buckets: list[int] | None = None) -> DataFrame:
         """Current detail rows whose ``key`` is in ``keys_df`` (null-safe).
 
         Multiset arithmetic is per whole row and ``key`` is a column of the row,
         so restricting base and log images to the keys first is exact.
         """
         log = self.change_log()
-        buckets = bk.bucket_ids(keys_df) if key == "film_id" else None
+        if key == "film_id" and buckets is None:
+            buckets = bk.bucket_ids(keys_df)
         base = rows_for_keys(self._base(buckets), keys_df, [key], keys_rows)
         added = rows_for_keys(ch.after_images(log), keys_df, [key], keys_rows)
         removed = rows_for_keys(ch.before_images(log), keys_df, [key], keys_rows)
@@ -171,8 +173,8 @@ class ChangeFeedMaintainer:
         if "summary" in self.outputs or "top" in self.outputs:
             films = images.select("film_id").distinct().persist()
             try:
-                n = films.count()
-                fresh = summarize(self._detail_for("film_id", films, n))
+                n, buckets = bk.count_and_buckets(films)
+                fresh = summarize(self._detail_for("film_id", films, n, buckets))
                 kept = rows_without_keys(self.summary(), films, ["film_id"], n)
                 summary = self.store.write(SUMMARY_TABLE, kept.unionByName(fresh))
             finally:
