@@ -111,6 +111,25 @@ def genre_summary(detail: DataFrame) -> DataFrame:
     return finalize_genres(figures)
 
 
+def genre_summary_from_partials(partials: DataFrame) -> DataFrame:
+    """The genre summary from per-group summary partials, exactly.
+
+    Every genre figure is a sum of the groups' sums and counts, except
+    ``films``, a distinct count of film ids over the genre's live groups; late
+    rows of the NULL film group are left out as in :func:`genre_summary`.
+    """
+    live = partials.where(F.col("detail_rows") > 0)
+    figures = live.groupBy("genre_name").agg(
+        F.count_distinct("film_id").alias("films"),
+        F.sum("rented").cast("bigint").alias("rented"),
+        F.sum(F.when(F.col("film_id").isNotNull(), F.col("late")).otherwise(0)).cast("bigint").alias("late"),
+        F.sum("days_sum").cast("bigint").alias("days_sum"),
+        F.sum("days_n").cast("bigint").alias("days_n"),
+        F.sum("detail_rows").cast("bigint").alias("detail_rows"),
+    )
+    return finalize_genres(figures)
+
+
 def finalize_genres(figures: DataFrame) -> DataFrame:
     return (figures.where(F.col("detail_rows") > 0).select(
         "genre_name",

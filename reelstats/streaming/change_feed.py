@@ -15,9 +15,10 @@ order and in micro-batches of any size.  The pipeline per micro-batch:
    removing at most one equal row).  Because the log keeps every change, a
    before image cancels its row even when that row arrives in a later batch,
    and the result does not depend on batch sizes or arrival order.
-4. Only what the batch touches is recomputed: the summary rows of the films
-   named by its images, the genre rows of its genres, and the top list and
-   store revenue from those.  Each output is written as a new snapshot, so a
+4. Only what the batch touches is recomputed: the summary partials of the films
+   named by its images (from their film buckets only); the summary, the genre
+   table and the top list are derived from the partials, and store revenue is
+   recomputed from the detail.  Each output is written as a new snapshot, so a
    reader never sees a half-applied batch.
 
 The stream needs no watermark: old detail rows can change at any time, and
@@ -39,7 +40,7 @@ from ..operators import buckets as bk
 from ..operators import changes as ch
 from ..operators.ranking import top_k
 from ..operators.refresh import rows_for_keys, rows_without_keys
-from ..operators.summarize import summarize
+from ..operators.summarize import finalize_summary, summary_partials
 from ..plans import reports
 from ..plans.report_tables import ReportTables
 from ..sources.store import ReportStore
@@ -47,6 +48,7 @@ from ..sources.store import ReportStore
 BASE_TABLE = "stream_base_detail"
 LOG_TABLE = "detail_change_log"
 QUARANTINE_TABLE = "stream_change_quarantine"
+PARTIALS_TABLE = "stream_summary_partials"
 SUMMARY_TABLE = "stream_summary"
 GENRE_TABLE = "stream_genre_summary"
 TOP_TABLE = "stream_top_films"
@@ -81,14 +83,22 @@ class ChangeFeedMaintainer:
         """Store the loaded detail and the reports computed from it."""
         base = self.store.write(BASE_TABLE, bk.with_bucket(detail), partition_by=bk.BUCKET_COLUMN,
                                 schema=bk.BUCKETED_DETAIL).select(*schemas.DETAIL_COLUMNS)
+        if self._uses_partials():
+            self._publish(self.store.write(PARTIALS_TABLE, summary_partials(base)))
+        if "revenue" in self.outputs:
+            self.store.write(REVENUE_TABLE, reports.store_revenue(base))
+
+    def _uses_partials(self) -> bool:
+        return any(o in self.outputs for o in ("summary", "top", "genres"))
+
+    def _publish(self, partials: DataFrame) -> None:
+        """Write the summary, top list and genre table derived from the partials."""
         if "summary" in self.outputs or "top" in self.outputs:
-            summary = self.store.write(SUMMARY_TABLE, summarize(base))
+            summary = self.store.write(SUMMARY_TABLE, finalize_summary(partials))
             if "top" in self.outputs:
                 self.store.write(TOP_TABLE, top_k(summary, self.k))
         if "genres" in self.outputs:
-            self.store.write(GENRE_TABLE, reports.genre_summary(base))
-        if "revenue" in self.outputs:
-            self.store.write(REVENUE_TABLE, reports.store_revenue(base))
+            self.store.write(GENRE_TABLE, reports.genre_summary_from_partials(partials))
 
     @classmethod
     def from_report_tables(cls, tables: ReportTables, root: str, **kw) -> "ChangeFeedMaintainer":
@@ -170,26 +180,20 @@ class ChangeFeedMaintainer:
             batch.unpersist()
 
     def _refresh_outputs(self, images: DataFrame) -> None:
-        if "summary" in self.outputs or "top" in self.outputs:
+        if self._uses_partials():
+            # Summary partials are additive per group and a group belongs to one
+            # film, so only the touched films' groups are recomputed, from the
+            # touched buckets of the detail; summary, top list and genres all
+            # derive from the partials.
             films = images.select("film_id").distinct().persist()
             try:
                 n, buckets = bk.count_and_buckets(films)
-                fresh = summarize(self._detail_for("film_id", films, n, buckets))
-                kept = rows_without_keys(self.summary(), films, ["film_id"], n)
-                summary = self.store.write(SUMMARY_TABLE, kept.unionByName(fresh))
+                fresh = summary_partials(self._detail_for("film_id", films, n, buckets))
+                kept = rows_without_keys(self.store.read(PARTIALS_TABLE), films, ["film_id"], n)
+                partials = self.store.write(PARTIALS_TABLE, kept.unionByName(fresh))
             finally:
                 films.unpersist()
-            if "top" in self.outputs:
-                self.store.write(TOP_TABLE, top_k(summary, self.k))
-        if "genres" in self.outputs:
-            genres = images.select("genre_name").distinct().persist()
-            try:
-                n = genres.count()
-                fresh = reports.genre_summary(self._detail_for("genre_name", genres, n))
-                kept = rows_without_keys(self.genres(), genres, ["genre_name"], n)
-                self.store.write(GENRE_TABLE, kept.unionByName(fresh))
-            finally:
-                genres.unpersist()
+            self._publish(partials)
         if "revenue" in self.outputs:
             # Revenue keeps one genre per (rental, film), which can cross stores,
             # so the per-store figures are recomputed from the whole detail.

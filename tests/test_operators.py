@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,3 +129,17 @@ def test_detail_is_the_same_through_the_salted_join(spark, sf001):
     finally:
         for k in settings:
             spark.conf.unset(k)
+
+
+def test_genre_summary_from_partials_equals_direct(spark, sf001):
+    from reelstats.operators.summarize import summary_partials
+    from reelstats.plans import reports
+
+    detail = detailed_report(read_sources(spark, sf001))
+    # A made-up row with no film and no days, late by money.
+    odd = spark.createDataFrame(
+        [(1, 1, 5, None, "Ghost", "Thriller", 2006, 90, "PG", Decimal("0.99"), Decimal("2.99"), 3, None)],
+        detail.schema)
+    rows = detail.unionByName(odd)
+    assert rows_of(reports.genre_summary_from_partials(summary_partials(rows))) == \
+        rows_of(reports.genre_summary(rows))
