@@ -135,8 +135,10 @@ class ReportStore:
         values = []
         for status in fs.listStatus(path):
             entry = status.getPath().getName()
-            if status.isDirectory() and entry.startswith(prefix) and entry[len(prefix):].isdigit():
-                values.append(int(entry[len(prefix):]))
+            if status.isDirectory() and entry.startswith(prefix):
+                raw = entry[len(prefix):]
+                if raw.lstrip("-").isdigit():
+                    values.append(int(raw))
         return sorted(values)
 
     def read_partitioned(self, name: str, schema: T.StructType | None = None) -> DataFrame:

@@ -17,8 +17,8 @@ order and in micro-batches of any size.  The pipeline per micro-batch:
    and the result does not depend on batch sizes or arrival order.
 4. Only what the batch touches is recomputed: the summary partials of the films
    named by its images (from their film buckets only); the summary, the genre
-   table and the top list are derived from the partials, and store revenue is
-   recomputed from the detail.  Each output is written as a new snapshot, so a
+   table and the top list are derived from the partials, and store revenue
+   adds the change of the touched rentals to the previous batch's totals.  Each output is written as a new snapshot, so a
    reader never sees a half-applied batch.
 
 The stream needs no watermark: old detail rows can change at any time, and
@@ -53,6 +53,8 @@ SUMMARY_TABLE = "stream_summary"
 GENRE_TABLE = "stream_genre_summary"
 TOP_TABLE = "stream_top_films"
 REVENUE_TABLE = "stream_store_revenue"
+# Epoch under which the totals of the loaded base detail are stored.
+BASE_EPOCH = -1
 
 OUTPUTS = ("summary", "genres", "top", "revenue")
 
@@ -68,6 +70,46 @@ def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
+REVENUE_SCHEMA = T.StructType([
+    T.StructField("store_id", T.ShortType()),
+    T.StructField("rentals", T.LongType()),
+    T.StructField("payments", T.LongType()),
+    T.StructField("revenue_sum", T.DecimalType(25, 2)),
+    T.StructField("revenue_n", T.LongType()),
+    T.StructField("epoch", T.LongType()),
+])
+
+
+def store_totals(detail: DataFrame) -> DataFrame:
+    """Additive per-store totals of the store revenue report."""
+    kept = reports.one_genre_per_payment(detail)
+    return kept.groupBy("store_id").agg(
+        F.count_distinct("rental_id").cast("bigint").alias("rentals"),
+        F.count(F.lit(1)).cast("bigint").alias("payments"),
+        F.sum("amount_paid").cast("decimal(25,2)").alias("revenue_sum"),
+        F.count("amount_paid").cast("bigint").alias("revenue_n"),
+    )
+
+
+def add_store_totals(left: DataFrame, right: DataFrame, sign: int = 1) -> DataFrame:
+    """left + sign * right, store by store (a NULL store is a store)."""
+    cols = ("rentals", "payments", "revenue_sum", "revenue_n")
+    both = (left.select("store_id", *cols)
+            .unionByName(right.select("store_id", *[(F.col(c) * sign).alias(c) for c in cols])))
+    return both.groupBy("store_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(REVENUE_SCHEMA[c].dataType).alias(c) for c in cols])
+
+
+def finalize_store_totals(totals: DataFrame) -> DataFrame:
+    """The store revenue report from totals; stores left with no payment disappear."""
+    return totals.where(F.col("payments") > 0).select(
+        F.col("store_id").cast("smallint"),
+        F.col("rentals").cast("bigint"),
+        F.col("payments").cast("bigint"),
+        F.when(F.col("revenue_n") > 0, F.col("revenue_sum")).cast("decimal(15,2)").alias("revenue"),
+    )
+
+
 class ChangeFeedMaintainer:
     """Applies a streamed change feed to the stored detail and keeps reports current."""
 
@@ -86,7 +128,8 @@ class ChangeFeedMaintainer:
         if self._uses_partials():
             self._publish(self.store.write(PARTIALS_TABLE, summary_partials(base)))
         if "revenue" in self.outputs:
-            self.store.write(REVENUE_TABLE, reports.store_revenue(base))
+            totals = store_totals(base).withColumn("epoch", F.lit(BASE_EPOCH).cast("bigint"))
+            self.store.write_partitions(REVENUE_TABLE, totals, "epoch")
 
     def _uses_partials(self) -> bool:
         return any(o in self.outputs for o in ("summary", "top", "genres"))
@@ -134,7 +177,13 @@ class ChangeFeedMaintainer:
         return self.store.read(TOP_TABLE)
 
     def revenue(self) -> DataFrame:
-        return self.store.read(REVENUE_TABLE)
+        """Revenue per store as of the last applied batch."""
+        epochs = self._revenue_epochs()
+        totals = self.store.read_partitioned(REVENUE_TABLE, REVENUE_SCHEMA)
+        return finalize_store_totals(totals.where(F.col("epoch") == F.lit(max(epochs))))
+
+    def _revenue_epochs(self) -> list[int]:
+        return self.store.partition_values(REVENUE_TABLE, "epoch")
 
     def quarantine(self) -> DataFrame:
         schema = T.StructType(list(self._log_schema().fields[:-1])
@@ -163,6 +212,7 @@ class ChangeFeedMaintainer:
         return ch.apply_images(base, added, removed)
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
+        self._current_epoch = epoch
         batch = batch.persist()
         try:
             epoch_col = F.lit(epoch).cast("bigint").alias("epoch")
@@ -195,9 +245,40 @@ class ChangeFeedMaintainer:
                 films.unpersist()
             self._publish(partials)
         if "revenue" in self.outputs:
-            # Revenue keeps one genre per (rental, film), which can cross stores,
-            # so the per-store figures are recomputed from the whole detail.
-            self.store.write(REVENUE_TABLE, reports.store_revenue(self.current_detail()))
+            self._refresh_revenue(images)
+
+    def _state_for_rentals(self, rentals: DataFrame, n: int, through_epoch: int) -> DataFrame:
+        """Detail rows of ``rentals`` after the log epochs up to ``through_epoch``."""
+        log = self.change_log().where(F.col("epoch") <= F.lit(through_epoch))
+        base = rows_for_keys(self._base(), rentals, ["rental_id"], n)
+        added = rows_for_keys(ch.after_images(log), rentals, ["rental_id"], n)
+        removed = rows_for_keys(ch.before_images(log), rentals, ["rental_id"], n)
+        return ch.apply_images(base, added, removed)
+
+    def _refresh_revenue(self, images: DataFrame) -> None:
+        """Previous store totals plus this batch's change on the rentals it touches.
+
+        Keeping one genre per (rental, film) never crosses rentals, and each
+        rental adds 0 or 1 to a store's distinct rentals, so store totals are
+        sums over rentals and only the touched rentals need recomputing, before
+        and after this batch's log epoch.  The result is written as the
+        partition of this epoch, computed from the previous epoch's partition,
+        so a replayed batch writes the same rows again.
+        """
+        epoch = self._current_epoch
+        rentals = images.select("rental_id").distinct().persist()
+        try:
+            n = rentals.count()
+            before = store_totals(self._state_for_rentals(rentals, n, epoch - 1))
+            after = store_totals(self._state_for_rentals(rentals, n, epoch))
+            earlier = [e for e in self._revenue_epochs() if e < epoch]
+            previous = (self.store.read_partitioned(REVENUE_TABLE, REVENUE_SCHEMA)
+                        .where(F.col("epoch") == F.lit(max(earlier))).drop("epoch"))
+            totals = add_store_totals(add_store_totals(previous, after), before, sign=-1)
+            self.store.write_partitions(
+                REVENUE_TABLE, totals.withColumn("epoch", F.lit(epoch).cast("bigint")), "epoch")
+        finally:
+            rentals.unpersist()
 
     # -- the stream ------------------------------------------------------
     def start(self, feed_path: str, checkpoint: str, max_files_per_trigger: int | None = None,

@@ -88,3 +88,18 @@ def test_rental_stream_equals_batch_summary(spark, sf001, tmp_path, expected):
     again = RentalStreamSummary(spark, str(tmp_path / "tables"), src)
     got = again.run_to_end(feed_dir, checkpoint, max_files_per_trigger=1)
     assert rows_of(got) == rows_of(summarize(detailed_report(src)))
+
+
+def test_replayed_batch_is_applied_once(spark, sf001, tmp_path, expected):
+    feed = spark.read.parquet(f"{sf001}/detail_changes.parquet").dropDuplicates(["change_id"])
+    first = feed.where("change_id % 2 = 0")
+    second = feed.where("change_id % 2 = 1")
+    maintainer = ChangeFeedMaintainer(spark, str(tmp_path / "tables"))
+    maintainer.load_base(detailed_report(read_sources(spark, sf001)))
+    maintainer.process_batch(first, 0)
+    maintainer.process_batch(second, 1)
+    maintainer.process_batch(second, 1)
+    assert rows_of(maintainer.current_detail()) == expected["detail"]
+    assert rows_of(maintainer.summary()) == expected["summary"]
+    assert rows_of(maintainer.revenue()) == expected["revenue"]
+    assert rows_of(maintainer.genres()) == expected["genres"]
