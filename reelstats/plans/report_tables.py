@@ -62,9 +62,9 @@ def lookback_window(as_of: dt.date | None, days: int = schemas.LOOKBACK_DAYS) ->
 def detail_rows_df(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Literal detail rows, checked against the declared detail types.
 
-    Values are loaded with wide types and then cast under ANSI rules, so a value
-    that does not fit (e.g. 32768 as SMALLINT, 100.00 as DECIMAL(4,2)) raises
-    before anything is written.
+    Values are loaded with wide types and then converted; a value that does not
+    fit (e.g. 32768 as SMALLINT, 100.00 as DECIMAL(4,2)) raises an error before
+    anything is written, whatever the session's ANSI setting.
     """
     wide = T.StructType([
         T.StructField(f.name, T.LongType() if isinstance(f.dataType, (T.ShortType, T.IntegerType, T.LongType))
@@ -73,7 +73,15 @@ def detail_rows_df(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
         for f in schemas.DETAIL.fields
     ])
     df = spark.createDataFrame([tuple(r) for r in rows], wide)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.DETAIL.fields])
+
+    def fitted(field: T.StructField):
+        value = F.col(field.name)
+        converted = value.try_cast(field.dataType)
+        refused = F.raise_error(F.lit(f"value does not fit {field.name} {field.dataType.simpleString()}"))
+        return (F.when(value.isNotNull() & converted.isNull(), refused.cast(field.dataType))
+                 .otherwise(converted).alias(field.name))
+
+    return df.select(*[fitted(f) for f in schemas.DETAIL.fields])
 
 
 class ReportTables:
