@@ -161,9 +161,10 @@ def benchmark_leaks(docs: DataFrame, tests: DataFrame, least: float = 0.5, doc_i
             continue
         shared = spark.sparkContext.broadcast(items.vocabulary)
         counts = (read.select("text").mapInArrow(lambda b, s=shared: _count(b, s), "word long, n long")
-                  .groupBy("word").agg(F.sum("n").alias("n")).orderBy("word").toPandas()["n"])
-        items.keep_rarest(np.resize(counts.to_numpy(np.int64), len(items.vocabulary)) if len(counts) else
-                          np.zeros(len(items.vocabulary)))
+                  .groupBy("word").agg(F.sum("n").alias("n")).toArrow())
+        often = np.zeros(len(items.vocabulary))
+        often[counts["word"].to_numpy()] = counts["n"].to_numpy()
+        items.keep_rarest(often)
         seeds = spark.sparkContext.broadcast(items)
         names = spark.createDataFrame([(i, row["item_id"]) for i, row in enumerate(part)], T.StructType(
             [T.StructField("item", T.LongType()), T.StructField("item_id", kinds[1])]))

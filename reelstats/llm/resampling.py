@@ -92,11 +92,12 @@ def fit(docs: DataFrame, labels: DataFrame, target: str, lost: float = 0.005, sa
     read = (docs.select(F.col(f"`{doc_id}`").alias("_id"), F.col(f"`{text}`").alias("text"))
             .join(F.broadcast(named), "_id", "left"))  # at most ``sample`` short rows
     counts = (read.select("text", "_fitted").mapInArrow(_count, "bucket long, raw long, target long")
-              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
+              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow())
+    bucket, raw, wanted = (counts[c].to_numpy() for c in ("bucket", "raw", "target"))  # a row per bucket at most
     ratios = np.zeros(1 << BUCKET_BITS, np.float32)
-    if counts["target"].sum():
-        expected = counts["raw"] * (counts["target"].sum() / counts["raw"].sum())
-        ratios[counts["bucket"]] = np.log((counts["target"] + PRIOR) / (expected + PRIOR))
+    if wanted.sum():
+        expected = raw * (wanted.sum() / raw.sum())
+        ratios[bucket] = np.log((wanted + PRIOR) / (expected + PRIOR))
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
     held_out = weigh(read.where("not _fitted").select("text"), shared)
     cut = held_out.agg(F.percentile_approx("log_weight", lost, 10_000)).first()[0]
