@@ -9,6 +9,7 @@ that sequences hold related text and only the last one of a task needs padding.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from reelstats.llm.words import ALNUM, LOWER, STICKY, Slice, slices
 AXES, BITS = 5, 8
 #: A task remembers the token ids of words it has met: so many places for words, and
 #: so many ids before it starts afresh.
-PLACES, MEMORY = 1 << 21, 1 << 23
+PLACES, MEMORY = 1 << 20, 1 << 22
 
 #: Where a text may be cut without changing its tokens: between ASCII letters, digits
 #: and punctuation.  An apostrophe or a non-ASCII byte stays with its neighbours.
@@ -83,6 +84,7 @@ class Encoder:
     """
 
     def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core; threads would only hold memory
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -96,8 +98,8 @@ class Encoder:
 
     def learn(self, keys: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Tokenise new words; returns where their ids start and how many there are."""
-        found = [e.ids for lo in range(0, len(texts), 4096)
-                 for e in self.tokenizer.encode_batch_fast(texts[lo:lo + 4096], add_special_tokens=False)]
+        found = [e.ids for lo in range(0, len(texts), 512)
+                 for e in self.tokenizer.encode_batch_fast(texts[lo:lo + 512], add_special_tokens=False)]
         size = np.array([len(ids) for ids in found], np.int32)
         start = (self.used + np.cumsum(size) - size).astype(np.int32)
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(size.sum()))

@@ -116,7 +116,9 @@ def window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 
 def slices(column: pa.Array, classes: np.ndarray, size: int = SLICE_BYTES) -> Iterator[Slice]:
     """Cut a text column into slices of whole rows; null texts count as empty."""
-    array = pc.fill_null(column.cast(pa.large_binary()), b"")
+    array = column.cast(pa.large_binary())
+    if array.null_count:
+        array = pc.fill_null(array, b"")
     if not len(array):
         return
     offsets = np.frombuffer(array.buffers()[1], np.int64)[array.offset:array.offset + len(array) + 1]
