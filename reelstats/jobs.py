@@ -68,6 +68,9 @@ def _film_ids(spark: SparkSession, ids) -> DataFrame:
 
 # -- detail and summary --------------------------------------------------------
 def detailed_report(spark: SparkSession, root: str) -> DataFrame:
+    """The detail report; rows that break its limits go to a quarantine table of the run."""
+    store = ReportStore(spark, job_folder(spark, "detailed_report"))
+    store.write("detail_quarantine", conform_violations(read_sources(spark, root)))
     return _detail(spark, root)
 
 
@@ -106,8 +109,8 @@ def rented_days_elapsed(spark: SparkSession, root: str) -> DataFrame:
 def rented_days_sql_function(spark: SparkSession, root: str) -> DataFrame:
     name = register_sql_function(spark)
     register_sql_function(spark)
-    read_sources(spark, root).rental.createOrReplaceTempView("rental")
-    return spark.sql(f"SELECT rental_id, {name}(return_date - rental_date) AS days_rented FROM rental")
+    read_sources(spark, root).rental.createOrReplaceTempView("_rented_days_rentals")
+    return spark.sql(f"SELECT rental_id, {name}(return_date - rental_date) AS days_rented FROM _rented_days_rentals")
 
 
 # -- reports over the detail ---------------------------------------------------
@@ -262,6 +265,38 @@ def summary_after_changes(spark: SparkSession, root: str) -> DataFrame:
     return _maintained(spark, root, "summary_after_changes")
 
 
+def _changed_tables(spark: SparkSession, root: str, job: str) -> ReportTables:
+    tables = _loaded_tables(spark, root, job)
+    tables.apply_feed(read_changes(spark, root))
+    return tables
+
+
+def stored_top_films(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most rented films of the stored summary, after all changes of the feed."""
+    return reports.top_films(_changed_tables(spark, root, "stored_top_films").summary())
+
+
+def stored_film_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """One film's rows of the stored detail, after all changes of the feed; only its bucket is read."""
+    tables = _changed_tables(spark, root, "stored_film_lookup")
+    return reports.lookup_film(tables.detail_for_films(_film_ids(spark, (LOOKUP_FILM_ID,))), LOOKUP_FILM_ID)
+
+
+def recreate_report_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Drop both report tables and create them anew, empty."""
+    return _loaded_tables(spark, root, "recreate_report_tables").recreate()
+
+
+def store_revenue_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals, payments and revenue of each store in every quarter with returns."""
+    return history.store_revenue_by_quarter(read_sources(spark, root))
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """How many payments reach the detail report, and why the others do not."""
+    return audits.payment_reconciliation(read_sources(spark, root))
+
+
 def summary_after_insert(spark: SparkSession, root: str) -> DataFrame:
     return _maintained(spark, root, "summary_after_insert", ("INSERT",))
 

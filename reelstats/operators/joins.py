@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 # A key with more rows than this (about 100 MB of rental rows) is split.
 DEFAULT_HOT_MIN_ROWS = 1_000_000
-DEFAULT_SALT_BUCKETS = 64
+DEFAULT_SALT_BUCKETS = 2
+MOST_HOT_KEYS = 10_000
 # Largest small side, in rows, that is broadcast after proving its size.
 DEFAULT_BROADCAST_ROWS = 200_000
 # Session settings that override the defaults above at run time.
@@ -51,13 +52,16 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
 
 
 def hot_key_table(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_MIN_ROWS) -> DataFrame:
-    """Keys of ``df`` with more than ``min_rows`` rows, flagged ``_hot``.
+    """Keys of ``df`` with more than ``min_rows`` rows, and over how many salts to spread each.
 
-    At most ``rows(df) / min_rows`` keys qualify, which bounds the broadcast.
+    A key gets a salt for each ``min_rows`` rows, so that no part of it is larger.  Only
+    the ``MOST_HOT_KEYS`` largest are listed, which bounds the broadcast: a key beyond
+    them holds less than one such share of all rows, and adaptive execution splits it.
     """
     counts = (df.select(key).where(F.col(key).isNotNull())
                 .groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
-    return counts.where(F.col("_n") > F.lit(min_rows)).select(key, F.lit(True).alias("_hot"))
+    return (counts.where(F.col("_n") > F.lit(min_rows)).orderBy(F.col("_n").desc()).limit(MOST_HOT_KEYS)
+                  .select(key, F.ceil(F.col("_n") / F.lit(min_rows)).cast("int").alias("_salts")))
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_MIN_ROWS) -> list:
@@ -122,16 +126,12 @@ def skew_aware_join(
 
 def _salted_join(large: DataFrame, small: DataFrame, key: str, spread_by: Sequence[str],
                  hot: DataFrame, salt_buckets: int, how: str) -> DataFrame:
-    """Shuffle join on (key, salt) with the keys of ``hot`` spread over ``salt_buckets``."""
+    """Shuffle join on (key, salt) with the keys of ``hot`` spread over ``salt_buckets`` or more."""
     flags = F.broadcast(hot)
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    salt: Column = F.when(
-        is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salt_buckets))
-    ).otherwise(F.lit(0))
-    salted_large = large.join(flags, key, "left").withColumn("_salt", salt.cast("int")).drop("_hot")
+    salts = F.greatest(F.coalesce(F.col("_salts"), F.lit(1)), F.when(F.col("_salts").isNotNull(), F.lit(salt_buckets)))
+    salt: Column = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), salts)
+    salted_large = large.join(flags, key, "left").withColumn("_salt", salt.cast("int")).drop("_salts")
     salted_small = (small.join(flags, key, "left")
-                    .withColumn("_salt", F.explode(
-                        F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                         .otherwise(F.array(F.lit(0)))))
-                    .drop("_hot"))
+                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+                    .drop("_salts"))
     return salted_large.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -4,8 +4,8 @@ Exact statistics use Spark's one-pass central-moment aggregates; approximate
 ones use mergeable sketches, so each task summarises its rows into a small,
 fixed-size state and only those states are shuffled:
 
-* frequent films: ``approx_top_k`` (a frequent-items sketch; with 10,000
-  tracked items its count error is far below 0.1 % of the rows);
+* frequent films: counts per film, summed within each task before the shuffle; a
+  frequent-items sketch is no smaller and loses films once they outnumber its places;
 * quantiles of days held: ``percentile_approx`` with accuracy 10,000 (rank error
   at most 0.01 % of the genre's rows);
 * distinct renters: HLL sketches (``hll_sketch_agg``), which keep exact coupon
@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TOP_K_TRACKED_ITEMS = 10_000
 QUANTILE_ACCURACY = 10_000
 HLL_LG_CONFIG_K = 14
 
@@ -63,14 +62,11 @@ def popularity_lateness_fit(summary: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_films(detail: DataFrame, k: int = 10,
-                     tracked: int = TOP_K_TRACKED_ITEMS) -> DataFrame:
-    """The k most frequent films of the detail by a one-pass sketch."""
-    sketch = detail.where(F.col("film_id").isNotNull()).agg(
-        F.call_function("approx_top_k", F.col("film_id"), F.lit(k), F.lit(tracked)).alias("top"))
-    items = sketch.select(F.explode("top").alias("t")).select(
-        F.col("t.item").cast("bigint").alias("film_id"),
-        F.col("t.count").cast("bigint").alias("estimate"))
+def approx_top_films(detail: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent films of the detail, in one pass; fewer only if it has fewer films."""
+    counts = (detail.where(F.col("film_id").isNotNull())
+                    .groupBy("film_id").agg(F.count(F.lit(1)).cast("bigint").alias("estimate")))
+    items = counts.orderBy(F.col("estimate").desc(), F.col("film_id").asc()).limit(k)
     order = Window.orderBy(F.col("estimate").desc(), F.col("film_id").asc())
     return (items.withColumn("ranking", F.row_number().over(order).cast("int"))
                  .where(F.col("ranking") <= k)

@@ -19,7 +19,7 @@ from ..operators import changes as ch
 from ..operators.joins import skew_aware_join
 from ..sources.catalog import Sources
 from ..sources.store import ReportStore
-from .detail import windowed_rentals
+from .detail import moment, returned_between, windowed_rentals, within_limits
 
 # Every (table_name, rule) that validate_sources reports, in report order.
 SOURCE_RULES = (
@@ -86,9 +86,39 @@ def uncategorised_rented_films(src: Sources, start: dt.date = schemas.DEFAULT_ST
                   .select("film_id", "title", "rentals"))
 
 
+PAYMENT_OUTCOMES = ("no_rental", "no_copy", "no_film", "no_genre", "not_returned", "outside_window",
+                    "limits_broken", "reported")
+
+
+def payment_reconciliation(src: Sources, start: dt.date = schemas.DEFAULT_START,
+                           end: dt.date = schemas.DEFAULT_END) -> DataFrame:
+    """What becomes of every payment: reported, or the first reason why it is not."""
+    genres = (src.film_category.select("film_id", "category_id")
+              .join(F.broadcast(src.category.select("category_id", F.col("name").alias("genre_name"))), "category_id"))
+    films = (src.film.select("film_id", "title", "rating").join(genres, "film_id", "left")
+             .groupBy("film_id").agg(F.count("category_id").alias("genres"),
+                                     F.count(F.when(within_limits(), F.col("category_id"))).alias("rows")))
+    copies = (src.inventory.select("inventory_id", "film_id").join(films, "film_id", "left")
+              .select("inventory_id", F.lit(True).alias("copy"), "genres", "rows"))
+    rentals = src.rental.select("rental_id", "inventory_id", "return_date", F.lit(True).alias("rental"))
+    paid = src.payment.select("payment_id", "rental_id", "amount").join(rentals, "rental_id", "left")
+    known = skew_aware_join(paid, copies, "inventory_id", spread_by=("payment_id",),
+                            small_rows_bound=src.inventory.count(), how="left")
+    checks = (F.col("rental").isNull(), F.col("copy").isNull(), F.col("genres").isNull(), F.col("genres") == 0,
+              F.col("return_date").isNull(), ~returned_between("return_date", start, end), F.col("rows") == 0)
+    outcome = F.coalesce(*[F.when(c, F.lit(o)) for c, o in zip(checks, PAYMENT_OUTCOMES)], F.lit("reported"))
+    found = known.groupBy(outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"), F.sum("rows").alias("rows"))
+    every = src.payment.sparkSession.createDataFrame([(o,) for o in PAYMENT_OUTCOMES], "outcome string")
+    return every.join(found, "outcome", "left").select(
+        "outcome", F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
+        F.coalesce("amount", F.lit(0)).cast("decimal(15,2)").alias("amount"),
+        F.when(F.col("outcome") == "reported", F.coalesce("rows", F.lit(0))).otherwise(0).cast("bigint").alias("detail_rows"))
+
+
 def outstanding_rentals(src: Sources, as_of: dt.datetime = dt.datetime(2005, 8, 23)) -> DataFrame:
     """Rentals still out at ``as_of``, with whole days out and whether overdue."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = moment(as_of)
     out = (src.rental.where((F.col("rental_date") <= at)
                             & (F.col("return_date").isNull() | (F.col("return_date") > at)))
                      .select("rental_id", "inventory_id", "rental_date"))
@@ -170,7 +200,8 @@ def validate_sources(spark: SparkSession, store: ReportStore, src: Sources,
     bad = source_rule_violations(src, changes)
     folder = store.table_dir(QUARANTINE_FOLDER)
     (bad.write.mode("overwrite").partitionBy("table_name", "rule").parquet(folder))
-    counts = (spark.read.parquet(folder).groupBy("table_name", "rule")
+    counts = (spark.read.schema(bad.schema).parquet(folder)  # no file if no row breaks a rule
+                   .groupBy("table_name", "rule")
                    .agg(F.count(F.lit(1)).alias("bad_rows")))
     return (rule_catalog(spark).join(counts, ["table_name", "rule"], "left")
             .select("table_name", "rule", F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows")))

@@ -35,6 +35,11 @@ from ..operators.joins import skew_aware_join
 from ..sources.catalog import Sources
 
 
+def moment(value: dt.datetime) -> Column:
+    """A zone-free timestamp literal, made from text so that no session time zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def window_bounds(start: dt.date, end: dt.date) -> tuple[dt.datetime, dt.datetime]:
     """Both bounds at 00:00:00; returns later on the end day fall outside."""
     return (dt.datetime.combine(start, dt.time()), dt.datetime.combine(end, dt.time()))
@@ -43,7 +48,7 @@ def window_bounds(start: dt.date, end: dt.date) -> tuple[dt.datetime, dt.datetim
 def returned_between(column: str | Column, start: dt.date, end: dt.date) -> Column:
     lo, hi = window_bounds(start, end)
     col = F.col(column) if isinstance(column, str) else column
-    return col.between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"))
+    return col.between(moment(lo), moment(hi))
 
 
 def windowed_rentals(src: Sources, start: dt.date | None, end: dt.date | None,
@@ -135,6 +140,13 @@ def violation_reasons(title: str = "title", genre: str = "genre_name",
     return F.filter(F.array(*checks), lambda r: r.isNotNull())
 
 
+def within_limits() -> Column:
+    """Whether a row respects the declared limits: one condition per column, so that each reaches its scan."""
+    return (F.coalesce(F.length("title") <= schemas.TITLE_MAX_CHARS, F.lit(True))
+            & F.coalesce(F.length("genre_name") <= schemas.GENRE_MAX_CHARS, F.lit(True))
+            & F.coalesce(F.col("rating").isin(*schemas.RATINGS), F.lit(True)))
+
+
 def detail_with_violations(src: Sources, start: dt.date | None = schemas.DEFAULT_START,
                            end: dt.date | None = schemas.DEFAULT_END,
                            rental_extra: tuple[str, ...] = ()) -> DataFrame:
@@ -143,12 +155,12 @@ def detail_with_violations(src: Sources, start: dt.date | None = schemas.DEFAULT
 
 
 def conforming(rows: DataFrame) -> DataFrame:
-    return rows.where(F.size("_reasons") == 0).drop("_reasons")
+    return rows.where(within_limits()).drop("_reasons")
 
 
 def violations(rows: DataFrame) -> DataFrame:
     """One row per joined row and broken limit, with ``reason``."""
-    return (rows.where(F.size("_reasons") > 0)
+    return (rows.where(~within_limits())
                 .withColumn("reason", F.explode("_reasons"))
                 .drop("_reasons"))
 

@@ -27,8 +27,11 @@ from ..operators.ranking import top_k_per_group
 from ..operators.summarize import finalize_summary, merge_partials, summary_partials
 from ..sources.catalog import Sources
 from ..sources.store import ReportStore
+from .reports import one_genre_per_payment
 from .detail import conforming, detail_with_violations
 
+# The quarters that the backfill stores unless told otherwise.
+QUARTERS = ("2005-Q1", "2005-Q2", "2005-Q3", "2005-Q4")
 QUARTER_TABLE = "quarterly_summary_history"
 DAILY_TABLE = "rolling_summary_history"
 DAILY_TOP_TABLE = "top_films_history"
@@ -38,6 +41,11 @@ def quarter_label(day: F.Column) -> F.Column:
     return F.concat(F.year(day).cast("string"), F.lit("-Q"), F.quarter(day).cast("string"))
 
 
+def days_between_dates(first: dt.date, last: dt.date) -> list[dt.date]:
+    """Every day from ``first`` to ``last``."""
+    return [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+
+
 def quarter_bounds(label: str) -> tuple[dt.date, dt.date]:
     """First and last day of a quarter given as 'YYYY-Qn'."""
     year, q = int(label[:4]), int(label[-1])
@@ -52,8 +60,8 @@ def _detail_with_return(src: Sources, start: dt.date | None, end: dt.date | None
     return conforming(rows)
 
 
-def quarterly_summaries(src: Sources, quarters: Sequence[str] | None = None) -> DataFrame:
-    """Summary rows of every quarter with returns (or of ``quarters``), with ``quarter``.
+def detail_by_quarter(src: Sources, quarters: Sequence[str] | None = None) -> DataFrame:
+    """Detail rows of every quarter with returns (or of ``quarters``), with ``quarter``.
 
     A return belongs to the quarter of its day unless it comes after 00:00:00 on
     the quarter's last day, in which case it belongs to none.
@@ -69,15 +77,27 @@ def quarterly_summaries(src: Sources, quarters: Sequence[str] | None = None) ->
     tagged = detail.where(in_quarter).withColumn("quarter", quarter_label(day))
     if quarters:
         tagged = tagged.where(F.col("quarter").isin(*quarters))
+    return tagged
+
+
+def quarterly_summaries(src: Sources, quarters: Sequence[str] | None = None) -> DataFrame:
+    """Summary rows of every quarter with returns (or of ``quarters``), with ``quarter``."""
     keys = ("quarter", *schemas.SUMMARY_KEYS)
-    return finalize_summary(summary_partials(tagged, keys), extra_keys=("quarter",))
+    return finalize_summary(summary_partials(detail_by_quarter(src, quarters), keys), extra_keys=("quarter",))
+
+
+def store_revenue_by_quarter(src: Sources) -> DataFrame:
+    """Rentals, payments and revenue per store of every quarter with returns, each payment once."""
+    return (one_genre_per_payment(detail_by_quarter(src)).groupBy("quarter", "store_id")
+            .agg(F.count_distinct("rental_id").alias("rentals"), F.count(F.lit(1)).alias("payments"),
+                 F.sum("amount_paid").cast("decimal(15,2)").alias("revenue")))
 
 
 def quarterly_backfill(store: ReportStore, src: Sources,
-                       quarters: Sequence[str] | None = None) -> DataFrame:
+                       quarters: Sequence[str] = QUARTERS) -> DataFrame:
     """Build and store the quarterly summaries; returns the whole stored history."""
-    store.write_partitions(QUARTER_TABLE, quarterly_summaries(src, quarters), "quarter")
-    return store.read_partitioned(QUARTER_TABLE).select("quarter", *schemas.SUMMARY_COLUMNS)
+    store.replace_partitions(QUARTER_TABLE, quarterly_summaries(src, quarters), "quarter", list(quarters))
+    return store.read_replaced(QUARTER_TABLE).select("quarter", *schemas.SUMMARY_COLUMNS)
 
 
 def quarter_over_quarter(history: DataFrame, earlier: str = "2005-Q2",
@@ -124,8 +144,8 @@ def daily_summaries(src: Sources, d1: dt.date, d2: dt.date,
 
 def rolling_extraction_history(store: ReportStore, src: Sources, d1: dt.date, d2: dt.date) -> DataFrame:
     """Store the daily trailing summaries of d1..d2; returns those days' rows."""
-    store.write_partitions(DAILY_TABLE, daily_summaries(src, d1, d2), "as_of")
-    stored = store.read_partitioned(DAILY_TABLE)
+    store.replace_partitions(DAILY_TABLE, daily_summaries(src, d1, d2), "as_of", days_between_dates(d1, d2))
+    stored = store.read_replaced(DAILY_TABLE)
     return (stored.where(F.col("as_of").between(F.lit(d1), F.lit(d2)))
                   .select("as_of", *schemas.SUMMARY_COLUMNS))
 
@@ -135,7 +155,7 @@ def top_films_history(store: ReportStore, daily: DataFrame, d1: dt.date, d2: dt.
     """Top k of each stored day in d1..d2, stored one partition per day."""
     days = daily.where(F.col("as_of").between(F.lit(d1), F.lit(d2)))
     ranked = top_k_per_group(days, ["as_of"], k).select("as_of", "ranking", *schemas.SUMMARY_COLUMNS)
-    store.write_partitions(DAILY_TOP_TABLE, ranked, "as_of")
-    stored = store.read_partitioned(DAILY_TOP_TABLE)
+    store.replace_partitions(DAILY_TOP_TABLE, ranked, "as_of", days_between_dates(d1, d2))
+    stored = store.read_replaced(DAILY_TOP_TABLE)
     return (stored.where(F.col("as_of").between(F.lit(d1), F.lit(d2)))
                   .select("as_of", "ranking", *schemas.SUMMARY_COLUMNS))

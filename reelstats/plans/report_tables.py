@@ -104,6 +104,17 @@ class ReportTables:
         for name in (DETAIL_TABLE, SUMMARY_TABLE, QUARANTINE_TABLE):
             self.store.drop(name)
 
+    def recreate(self) -> DataFrame:
+        """Drop the report tables, create them empty and list their stored columns."""
+        self.drop_report_tables()
+        self.create_report_tables()
+        rows = []
+        for name, table in (("detail", self.detail()), ("summary", self.summary())):
+            held = table.count()
+            rows += [(name, i, f.name, f.dataType.simpleString().upper(), held) for i, f in enumerate(table.schema, 1)]
+        return self.spark.createDataFrame(
+            rows, "table_name string, position int, column_name string, data_type string, stored_rows bigint")
+
     def _log_name(self) -> str:
         return f"{DETAIL_TABLE}_changes/base={self.store.current_version(DETAIL_TABLE)}"
 

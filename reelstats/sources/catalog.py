@@ -10,8 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from .. import schemas
+from .store import hadoop_path
 
 SOURCE_TABLES = ("category", "film_category", "film", "inventory", "rental", "payment")
 
@@ -41,6 +43,21 @@ def read_sources(spark: SparkSession, root: str) -> Sources:
     return Sources(**{name: read_table(spark, root, name) for name in SOURCE_TABLES})
 
 
+def stream_table(spark: SparkSession, schema: T.StructType, path: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a stream: a folder of part files, or one Parquet file.
+
+    A stream reads folders only, so a single file is read as its folder, cut down to its name.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    fs, place = hadoop_path(spark, path)
+    if fs.getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
+    return reader.parquet(path)
+
+
 def read_changes(spark: SparkSession, root: str) -> DataFrame:
     """The feed of row changes made to the detail report, in arrival order."""
     return read_table(spark, root, "detail_changes")

@@ -24,19 +24,24 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SNAPSHOT = re.compile(r"^v=(\d+)$")
 _DROPPED = re.compile(r"^_dropped=(\d+)$")
 
 
-def _fs_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, hpath
 
 
+# Flag column of the placeholder rows in replaceable partitions.
+PLACEHOLDER = "_placeholder"
+
+
 class ReportStore:
     """A folder of stored report tables (detail, summary, quarantine, ...)."""
 
@@ -50,7 +55,7 @@ class ReportStore:
 
     def _listing(self, name: str) -> tuple[list[tuple[int, bool]], int]:
         """Snapshot versions with their commit state, and the last drop mark."""
-        fs, base = _fs_path(self.spark, self.table_dir(name))
+        fs, base = hadoop_path(self.spark, self.table_dir(name))
         if not fs.exists(base):
             return [], 0
         found, dropped = [], 0
@@ -115,10 +120,24 @@ class ReportStore:
         if not snapshots:
             return
         top = max([v for v, _ in snapshots] + [dropped])
-        fs, mark = _fs_path(self.spark, f"{self.table_dir(name)}/_dropped={top}")
+        fs, mark = hadoop_path(self.spark, f"{self.table_dir(name)}/_dropped={top}")
         fs.mkdirs(mark)
 
     # -- partitioned history tables -------------------------------------
+    def replace_partitions(self, name: str, df: DataFrame, partition_col: str, values: list) -> None:
+        """Replace the partitions of ``values`` with the rows of ``df``, which may have none for some.
+
+        Each gets one placeholder row, so that a partition without rows is overwritten too.
+        """
+        kind = T.StructType([df.schema[partition_col]])
+        marks = self.spark.createDataFrame([(v,) for v in values], kind).withColumn(PLACEHOLDER, F.lit(True))
+        rows = df.withColumn(PLACEHOLDER, F.lit(False)).unionByName(marks, allowMissingColumns=True)
+        self.write_partitions(name, rows.hint("rebalance", partition_col), partition_col)
+
+    def read_replaced(self, name: str) -> DataFrame:
+        """The rows of a table written by :meth:`replace_partitions`."""
+        return self.read_partitioned(name).where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
+
     def write_partitions(self, name: str, df: DataFrame, partition_col: str) -> None:
         """Overwrite only the partitions of ``name`` present in ``df``."""
         (df.write.mode("overwrite")
@@ -128,7 +147,7 @@ class ReportStore:
 
     def partition_values(self, name: str, column: str) -> list[int]:
         """Integer values of the ``column=<n>`` partitions present in a table."""
-        fs, path = _fs_path(self.spark, self.table_dir(name))
+        fs, path = hadoop_path(self.spark, self.table_dir(name))
         if not fs.exists(path):
             return []
         prefix = f"{column}="
@@ -145,7 +164,7 @@ class ReportStore:
         """Read a partitioned table; with ``schema``, a table not written yet reads empty."""
         if schema is None:
             return self.spark.read.parquet(self.table_dir(name))
-        fs, path = _fs_path(self.spark, self.table_dir(name))
+        fs, path = hadoop_path(self.spark, self.table_dir(name))
         if not fs.exists(path) or not any(not s.getPath().getName().startswith(("_", "."))
                                           for s in fs.listStatus(path)):
             return self.spark.createDataFrame([], schema)

@@ -27,7 +27,6 @@ the state is one id per change.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +42,7 @@ from ..operators.refresh import rows_for_keys, rows_without_keys
 from ..operators.summarize import finalize_summary, summary_partials
 from ..plans import reports
 from ..plans.report_tables import ReportTables
+from ..sources.catalog import stream_table
 from ..sources.store import ReportStore
 
 BASE_TABLE = "stream_base_detail"
@@ -61,13 +61,7 @@ OUTPUTS = ("summary", "genres", "top", "revenue")
 
 def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change feed as a stream from a folder, or from one Parquet file path."""
-    reader = spark.readStream.schema(schemas.CHANGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet"):
-        folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return stream_table(spark, schemas.CHANGES, path, max_files_per_trigger)
 
 
 REVENUE_SCHEMA = T.StructType([
@@ -178,9 +172,9 @@ class ChangeFeedMaintainer:
 
     def revenue(self) -> DataFrame:
         """Revenue per store as of the last applied batch."""
-        epochs = self._revenue_epochs()
+        latest = max(self._revenue_epochs(), default=BASE_EPOCH)  # no stored totals: the detail is empty
         totals = self.store.read_partitioned(REVENUE_TABLE, REVENUE_SCHEMA)
-        return finalize_store_totals(totals.where(F.col("epoch") == F.lit(max(epochs))))
+        return finalize_store_totals(totals.where(F.col("epoch") == F.lit(latest)))
 
     def _revenue_epochs(self) -> list[int]:
         return self.store.partition_values(REVENUE_TABLE, "epoch")
@@ -273,7 +267,7 @@ class ChangeFeedMaintainer:
             after = store_totals(self._state_for_rentals(rentals, n, epoch))
             earlier = [e for e in self._revenue_epochs() if e < epoch]
             previous = (self.store.read_partitioned(REVENUE_TABLE, REVENUE_SCHEMA)
-                        .where(F.col("epoch") == F.lit(max(earlier))).drop("epoch"))
+                        .where(F.col("epoch") == F.lit(max(earlier, default=BASE_EPOCH))).drop("epoch"))
             totals = add_store_totals(add_store_totals(previous, after), before, sign=-1)
             self.store.write_partitions(
                 REVENUE_TABLE, totals.withColumn("epoch", F.lit(epoch).cast("bigint")), "epoch")

@@ -14,7 +14,6 @@ the same table.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +23,8 @@ from .. import schemas
 from ..functions.days import days_between
 from ..operators.refresh import rows_without_keys
 from ..operators.summarize import finalize_summary, partial_exprs
-from ..plans.detail import catalogue, returned_between, violation_reasons
-from ..sources.catalog import Sources
+from ..plans.detail import catalogue, returned_between, within_limits
+from ..sources.catalog import Sources, stream_table
 from ..sources.store import ReportStore
 
 SUMMARY_TABLE = "streamed_rental_summary"
@@ -33,13 +32,7 @@ PARTIALS_TABLE = "streamed_rental_partials"
 
 
 def read_rental_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.RENTAL)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet"):
-        folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return stream_table(spark, schemas.RENTAL, path, max_files_per_trigger)
 
 
 def streamed_detail(rentals: DataFrame, src: Sources, start: dt.date, end: dt.date) -> DataFrame:
@@ -49,7 +42,7 @@ def streamed_detail(rentals: DataFrame, src: Sources, start: dt.date, end: dt.da
     payments = src.payment.select("rental_id", F.col("amount").alias("amount_paid"))
     rows = windowed.join(payments, "rental_id").join(catalogue(src), "inventory_id")
     return (rows.withColumn("days_rented", days_between(F.col("rental_date"), F.col("return_date")))
-                .where(F.size(violation_reasons()) == 0))
+                .where(within_limits()))
 
 
 class RentalStreamSummary:
