@@ -35,6 +35,8 @@ WHOLE = frozenset("html body main article".split())
 CONTAINERS = frozenset("html body main article section div td table tbody tr center ul ol li dl figure blockquote details".split())
 BLOCKS = CONTAINERS | DROPPED | frozenset("p h1 h2 h3 h4 h5 h6 pre dt dd th thead tfoot caption figcaption summary address hr option".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Tasks over which the pages of each host are spread.
+PARTS = 64
 MARKUP = re.compile(rf"""
     <!--.*?(?:-->|\Z)
     | <({RAW})(?=[\s/>])(?:"[^"]*"|'[^']*'|[^"'>])*+>.*?(?:</\1\s*>|\Z)
@@ -144,9 +146,11 @@ def main_text(pages: DataFrame, url: str = "url", source: str = "html", share: f
              .groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes"))
              .withColumn("all", F.sum("votes").over(host)).where(F.col("votes") >= share * F.col("all"))
              .groupBy(F.col("host").alias("_voter"))
-             .agg(F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("rank"), "path"))).alias("_won")))
+             .agg(F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("rank"), "path"))).alias("_won"))
+             .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
     kept = [c for c in pages.columns if c != source]
-    joined = (hosted.join(votes, F.col("_host") == F.col("_voter"), "left")
+    part = F.pmod(F.xxhash64(F.col(f"`{url}`"), F.length(F.col(f"`{source}`"))), F.lit(PARTS))  # splits large hosts
+    joined = (hosted.join(votes, (F.col("_host") == F.col("_voter")) & (part == F.col("_part")), "left")
               .select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{source}`").alias("_source"), F.col("_won.path").alias("_paths")))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

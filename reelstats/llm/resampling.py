@@ -76,22 +76,22 @@ def weigh(docs: DataFrame, ratios: Broadcast, text: str = "text") -> DataFrame:
     return docs.mapInArrow(score, T.StructType([*docs.schema, T.StructField("log_weight", T.DoubleType())]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, target: str, lost: float = 0.005, sample: int = 50_000,
+def fit(docs: DataFrame, labels: DataFrame, target: str, price: float = 5.0, sample: int = 50_000,
         doc_id: str = "doc_id", text: str = "text") -> ImportanceModel:
-    """Count both models over all of ``docs`` and find the cut on target documents held out.
+    """Count both models over all of ``docs`` and find the cut on labelled documents held out.
 
     ``target`` is a condition on ``labels`` that holds for the documents to imitate.  At
     most ``sample`` labelled rows are used, chosen by a hash of their id: half of them
-    for the target model, the others to set the weight that all but a share ``lost`` of
-    target documents reach.  Without target documents every ratio is one and nothing is cut.
+    for the target model, the others to set the cut, where losing a target document costs
+    as much as keeping ``price`` others.  Without labels nothing is cut.
     """
     order = F.xxhash64("_id", F.lit("sample"))
     named = (labels.select(F.col(f"`{doc_id}`").alias("_id"), F.expr(target).alias("_target"))
-             .where("_id is not null and _target").dropDuplicates(["_id"]).orderBy(order).limit(sample)
-             .select("_id", (F.pmod(F.xxhash64("_id", F.lit("fold")), F.lit(2)) == 0).alias("_fitted")))
+             .where("_id is not null and _target is not null").dropDuplicates(["_id"]).orderBy(order).limit(sample)
+             .select("_id", "_target", (F.pmod(F.xxhash64("_id", F.lit("fold")), F.lit(2)) == 0).alias("_fitted")))
     read = (docs.select(F.col(f"`{doc_id}`").alias("_id"), F.col(f"`{text}`").alias("text"))
             .join(F.broadcast(named), "_id", "left"))  # at most ``sample`` short rows
-    counts = (read.select("text", "_fitted").mapInArrow(_count, "bucket long, raw long, target long")
+    counts = (read.select("text", F.expr("_fitted and _target")).mapInArrow(_count, "bucket long, raw long, target long")
               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow())
     bucket, raw, wanted = (counts[c].to_numpy() for c in ("bucket", "raw", "target"))  # a row per bucket at most
     ratios = np.zeros(1 << BUCKET_BITS, np.float32)
@@ -99,9 +99,12 @@ def fit(docs: DataFrame, labels: DataFrame, target: str, lost: float = 0.005, sa
         expected = raw * (wanted.sum() / raw.sum())
         ratios[bucket] = np.log((wanted + PRIOR) / (expected + PRIOR))
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
-    held_out = weigh(read.where("not _fitted").select("text"), shared)
-    cut = held_out.agg(F.percentile_approx("log_weight", lost, 10_000)).first()[0]
-    return ImportanceModel(shared, float("-inf") if cut is None else cut)
+    held_out = weigh(read.where("not _fitted").select("text", "_target"), shared).select("log_weight", "_target").toArrow()
+    weight, good = held_out["log_weight"].to_numpy(), held_out["_target"].to_numpy()  # ``sample`` rows at most
+    wanted, others = np.sort(weight[good]), np.sort(weight[~good])
+    cuts = np.concatenate([[-np.inf], np.unique(weight)])
+    cost = price * np.searchsorted(wanted, cuts) - np.searchsorted(others, cuts)
+    return ImportanceModel(shared, float(cuts[np.argmin(cost)]))
 
 
 def kth_largest(rows: DataFrame, column: str, k: int, few: int = 10_000) -> float:
