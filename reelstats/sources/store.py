@@ -134,10 +134,6 @@ class ReportStore:
         rows = df.withColumn(PLACEHOLDER, F.lit(False)).unionByName(marks, allowMissingColumns=True)
         self.write_partitions(name, rows.hint("rebalance", partition_col), partition_col)
 
-    def read_replaced(self, name: str) -> DataFrame:
-        """The rows of a table written by :meth:`replace_partitions`."""
-        return self.read_partitioned(name).where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
-
     def write_partitions(self, name: str, df: DataFrame, partition_col: str) -> None:
         """Overwrite only the partitions of ``name`` present in ``df``."""
         (df.write.mode("overwrite")
@@ -161,9 +157,10 @@ class ReportStore:
         return sorted(values)
 
     def read_partitioned(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read a partitioned table; with ``schema``, a table not written yet reads empty."""
+        """Read a partitioned table, without placeholders; with ``schema``, a table not written yet reads empty."""
         if schema is None:
-            return self.spark.read.parquet(self.table_dir(name))
+            stored = self.spark.read.parquet(self.table_dir(name))
+            return stored.where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER) if PLACEHOLDER in stored.columns else stored
         fs, path = hadoop_path(self.spark, self.table_dir(name))
         if not fs.exists(path) or not any(not s.getPath().getName().startswith(("_", "."))
                                           for s in fs.listStatus(path)):
