@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.words import ALNUM, LOWER, STICKY, Slice, slices
+from reelstats.llm.words import ALNUM, STICKY, Slice, slices
 
 AXES, BITS = 5, 8
 #: A task remembers the token ids of words it has met: so many places for words, and
