@@ -40,7 +40,7 @@ OUTSTANDING_AS_OF = dt.datetime(2005, 8, 23)
 CORRECTED_AMOUNT = Decimal("0.99")
 # The row appended by hand in the manual check of the report: three days over
 # its rental duration but paid below the rate, so it does not count as late.
-MANUAL_DETAIL_ROW = (9999, 2, 5, 1000, "Quiet Junction", "Musical", 2006, 50, "NC-17",
+MANUAL_DETAIL_ROW = (9999, 2, 5, 1000, "Zorro Ark", "Comedy", 2006, 50, "NC-17",
                      Decimal("7.99"), Decimal("4.99"), 3, 6)
 
 
@@ -170,6 +170,10 @@ def popularity_lateness_fit(spark: SparkSession, root: str) -> DataFrame:
     return analysis.popularity_lateness_fit(_summary(spark, root))
 
 
+def rating_and_rate_effect(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.rating_and_rate_effect(_detail(spark, root))
+
+
 def approx_top_films(spark: SparkSession, root: str) -> DataFrame:
     return analysis.approx_top_films(_detail(spark, root))
 
@@ -212,6 +216,14 @@ def quarterly_extraction(spark: SparkSession, root: str) -> DataFrame:
     return tables.quarterly_extraction(read_sources(spark, root))
 
 
+def incremental_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """Load the reports as of the last load, work in what came later, and show what each film gained."""
+    tables = ReportTables(spark, job_folder(spark, "incremental_extraction"))
+    src = read_sources(spark, root)
+    before = tables.load_as_of(src, schemas.DEFAULT_LAST_LOAD)
+    return reports.with_earlier_rentals(tables.load_arrivals(src, schemas.DEFAULT_LAST_LOAD), before)
+
+
 def rolling_extraction(spark: SparkSession, root: str) -> DataFrame:
     tables = ReportTables(spark, job_folder(spark, "rolling_extraction"))
     return tables.rolling_extraction(read_sources(spark, root), schemas.DEFAULT_AS_OF)

@@ -62,6 +62,30 @@ def popularity_lateness_fit(summary: DataFrame) -> DataFrame:
     )
 
 
+def rating_and_rate_effect(detail: DataFrame) -> DataFrame:
+    """The share of the variation in rentals per film that rating, rental rate and both explain.
+
+    Each film is set beside the mean of its group; the share is the variance of those
+    means over the variance of the rentals.  The means are broadcast: the report allows
+    five ratings, and a rate has four digits.
+    """
+    films = (detail.where(F.col("film_id").isNotNull()).groupBy("film_id")
+             .agg(F.count_distinct("rental_id").alias("rentals"), F.min("rating").alias("rating"),
+                  F.min("rental_rate").alias("rental_rate")).checkpoint())
+
+    def effect(factor: str, *columns: str) -> DataFrame:
+        group = F.struct(*columns)
+        means = films.groupBy(group.alias("group")).agg(F.avg("rentals").alias("mean"))
+        beside = films.select("rentals", group.alias("group")).join(F.broadcast(means), "group")
+        spread = F.var_pop("rentals")
+        return beside.agg(F.count(F.lit(1)).alias("films"), F.count_distinct("group").alias("groups"),
+                          F.when(spread > 0, F.var_pop("mean") / spread).alias("explained")
+                          ).select(F.lit(factor).alias("factor"), "films", "groups", "explained")
+
+    return (effect("rating", "rating").unionByName(effect("rental_rate", "rental_rate"))
+            .unionByName(effect("both", "rating", "rental_rate")))
+
+
 def approx_top_films(detail: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent films of the detail, in one pass; fewer only if it has fewer films."""
     counts = (detail.where(F.col("film_id").isNotNull())

@@ -23,6 +23,7 @@ from .detail import moment, returned_between, windowed_rentals, within_limits
 
 # Every (table_name, rule) that validate_sources reports, in report order.
 SOURCE_RULES = (
+    ("category", "name_too_long"),
     ("film", "rating_unknown"),
     ("film", "title_too_long"),
     ("film_category", "unknown_film"),
@@ -157,6 +158,7 @@ def source_rule_violations(src: Sources, changes: DataFrame) -> DataFrame:
         "_copy", F.row_number().over(Window.partitionBy("change_id").orderBy("change_ts")))
     first_copies = numbered.where(F.col("_copy") == 1).drop("_copy")
     rules = [
+        ("category", "name_too_long", src.category.where(F.length("name") > schemas.GENRE_MAX_CHARS)),
         ("film", "rating_unknown",
          src.film.where(F.col("rating").isNotNull() & ~F.col("rating").isin(*schemas.RATINGS))),
         ("film", "title_too_long", src.film.where(F.length("title") > schemas.TITLE_MAX_CHARS)),

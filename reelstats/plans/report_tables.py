@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ from ..operators.refresh import refresh_for_keys, rows_for_keys, rows_without_ke
 from ..operators.summarize import summarize
 from ..sources.catalog import Sources
 from ..sources.store import ReportStore
-from .detail import conforming, detail_with_violations, violations
+from .detail import conforming, detail_with_violations, moment, violations
 
 DETAIL_TABLE = "quarterly_detailed_report"
 SUMMARY_TABLE = "quarterly_summary_report"
@@ -214,6 +215,42 @@ class ReportTables:
         start, end = lookback_window(as_of, days)
         return self.quarterly_extraction(src, start, end)
 
+    def load_as_of(self, src: Sources, until: dt.datetime, start: dt.date = schemas.DEFAULT_START,
+                   end: dt.date = schemas.DEFAULT_END) -> DataFrame:
+        """A full reload from the rentals written and the payments made up to ``until``."""
+        return self.quarterly_extraction(
+            replace(src, rental=src.rental.where(F.col("last_update") <= moment(until)),
+                    payment=src.payment.where(F.col("payment_date") <= moment(until))), start, end)
+
+    def load_arrivals(self, src: Sources, since: dt.datetime, start: dt.date = schemas.DEFAULT_START,
+                      end: dt.date = schemas.DEFAULT_END) -> DataFrame:
+        """Work in the rentals written and the payments made after ``since``.
+
+        The rows of every rental that either names are joined anew and compared with the
+        stored ones, and only the difference is logged.  So a repeated or interrupted
+        load adds nothing twice, and a rental whose return was corrected loses its old rows.
+        """
+        late = (src.rental.where(F.col("last_update") > moment(since)).select("rental_id")
+                .unionByName(src.payment.where(F.col("payment_date") > moment(since)).select("rental_id")))
+        touched = late.where("rental_id is not null").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+
+        def of_touched(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return rows.join(touched, "rental_id", how).select(*rows.columns)
+
+        arrived = replace(src, rental=of_touched(src.rental), payment=of_touched(src.payment))
+        joined = detail_with_violations(arrived, start, end).persist(StorageLevel.MEMORY_AND_DISK)
+        stored = ch.counted(of_touched(self.detail()), "weight").withColumn("weight", -F.col("weight"))
+        net = (ch.counted(conforming(joined), "weight").unionByName(stored)
+               .groupBy(*schemas.DETAIL_COLUMNS).agg(F.sum("weight").alias("weight"))
+               .where("weight <> 0").persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            self.store.write(QUARANTINE_TABLE, of_touched(self.quarantine(), "left_anti").unionByName(violations(joined)))
+            self._append_change(net)
+            return self.refresh_films(net.select("film_id"))
+        finally:
+            for rows in (net, joined, touched):
+                rows.unpersist()
+
     def repair_summary(self) -> DataFrame:
         """Rebuild the whole summary from the stored detail; the detail is untouched."""
         return self._write_summary(summarize(self.detail()))

@@ -244,3 +244,12 @@ __all__ = [
     "summary_drift", "summary_for_film", "summary_report", "top_films", "top_films_by_store",
     "top_films_per_genre",
 ]
+
+
+def with_earlier_rentals(summary: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``summary`` with ``times_rented_before``, the group's rentals in an earlier summary; 0 if it had none."""
+    before = earlier.select(*[F.col(k).alias(f"_{k}") for k in schemas.SUMMARY_KEYS],
+                            F.col("times_rented").alias("times_rented_before"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in schemas.SUMMARY_KEYS]
+    return summary.join(before, same, "left").select(
+        *schemas.SUMMARY_COLUMNS, F.coalesce("times_rented_before", F.lit(0)).cast("int").alias("times_rented_before"))

@@ -1,7 +1,8 @@
 -- Rows breaking each source rule, counted with repeats (distinct ids for malformed changes).
 WITH counts AS (
-  SELECT 'film' AS table_name, 'rating_unknown' AS rule,
-         count(*) FILTER (WHERE rating IS NOT NULL AND rating NOT IN ('G', 'PG', 'PG-13', 'R', 'NC-17')) AS n FROM film
+  SELECT 'category' AS table_name, 'name_too_long' AS rule, count(*) FILTER (WHERE length(name) > 25) AS n FROM category
+  UNION ALL SELECT 'film', 'rating_unknown',
+         count(*) FILTER (WHERE rating IS NOT NULL AND rating NOT IN ('G', 'PG', 'PG-13', 'R', 'NC-17')) FROM film
   UNION ALL SELECT 'film', 'title_too_long', count(*) FILTER (WHERE length(title) > 255) FROM film
   UNION ALL SELECT 'film_category', 'unknown_film', count(*) FROM film_category fc
             WHERE NOT EXISTS (SELECT 1 FROM film f WHERE f.film_id = fc.film_id)

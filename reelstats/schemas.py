@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 # Default reporting window: returns from 2005-05-24 00:00:00 to 2005-08-23 00:00:00.
 DEFAULT_START = dt.date(2005, 5, 24)
 DEFAULT_END = dt.date(2005, 8, 23)
+# When the stored reports were last loaded, for the incremental load.
+DEFAULT_LAST_LOAD = dt.datetime(2005, 8, 23)
 # Length of the trailing window of the scheduled reload, in days.
 LOOKBACK_DAYS = 90
 # Default "as of" day of the scheduled reload when none is given explicitly in tests.

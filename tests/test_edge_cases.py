@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.days import register_sql_function, rented_days_elapsed
 from reelstats.functions.exact import percentage
 from reelstats.plans import reports
+from reelstats.plans.analysis import rating_and_rate_effect
 from reelstats.plans.detail import detailed_report
 from reelstats.sources.catalog import read_sources
 
@@ -73,3 +74,16 @@ def test_narrowing_casts_fail_loudly(spark):
         spark.range(1).select(F.lit(D("100.00")).cast("decimal(4,2)")).collect()
     got = spark.range(1).select(F.lit(D("1.005")).cast("decimal(4,2)").alias("v")).collect()[0].v
     assert got == D("1.01")
+
+
+def test_rating_and_rate_effect_by_hand(spark):
+    # rentals per film 1, 3, 2, 6; mean 3; total squares 14; ratings explain (2-3)^2*2 + (4-3)^2*2 = 4
+    films = [(1, 1, "PG", "0.99"), (2, 3, "PG", "2.99"), (3, 2, None, "0.99"), (4, 6, None, "2.99")]
+    rows = [(100 * f + n, f, rating, D(rate)) for f, times, rating, rate in films for n in range(times)]
+    detail = spark.createDataFrame(rows + rows[:5] + [(1, None, "G", D("0.99"))],
+                                   "rental_id long, film_id long, rating string, rental_rate decimal(4,2)")
+    got = {r.factor: (r.films, r.groups, r.explained) for r in rating_and_rate_effect(detail).collect()}
+    assert got == {"rating": (4, 2, pytest.approx(4 / 14)), "rental_rate": (4, 2, pytest.approx(9 / 14)),
+                   "both": (4, 4, pytest.approx(1.0))}
+    assert {tuple(r) for r in rating_and_rate_effect(detail.where("film_id is null")).collect()} == {
+        (factor, 0, 0, None) for factor in got}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal as D
 
 import pytest
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from reelstats import schemas
 from reelstats.operators import changes as ch
 from reelstats.operators.summarize import summarize
+from reelstats.plans.detail import detailed_report
+from reelstats.plans.reports import with_earlier_rentals
 from reelstats.plans.report_tables import ReportTables, detail_rows_df
 from reelstats.sources.catalog import read_sources
 
@@ -82,19 +85,19 @@ def test_null_film_group(spark, tables):
 
 
 def test_manual_row_is_overdue_but_not_late(spark, tables):
-    row = (9999, 2, 5, 1000, "Quiet Junction", "Musical", 2006, 50, "NC-17", D("7.99"), D("4.99"), 3, 6)
+    row = (9999, 2, 5, 1000, "Zorro Ark", "Comedy", 2006, 50, "NC-17", D("7.99"), D("4.99"), 3, 6)
     summary = tables.insert_rows(detail_rows_df(spark, [row]))
-    assert _row(summary, 1000, "Quiet Junction") == [
-        (1000, "Musical", "Quiet Junction", 3, 1, 0, D(6), D(0), D("0.00"))]
+    assert _row(summary, 1000, "Zorro Ark") == [
+        (1000, "Comedy", "Zorro Ark", 3, 1, 0, D(6), D(0), D("0.00"))]
     swapped = row[:9] + (D("4.99"), D("7.99")) + row[11:]
     summary = tables.insert_rows(detail_rows_df(spark, [swapped]))
-    assert _row(summary, 1000, "Quiet Junction") == [
-        (1000, "Musical", "Quiet Junction", 3, 2, 1, D(6), D(3), D("50.00"))]
+    assert _row(summary, 1000, "Zorro Ark") == [
+        (1000, "Comedy", "Zorro Ark", 3, 2, 1, D(6), D(3), D("50.00"))]
 
 
 def test_values_that_do_not_fit_are_refused(spark, tables):
     before = rows_of(tables.detail())
-    bad = (1, 2, 5, 1000, "X", "Musical", 2006, 40000, "G", D("1.00"), D("1.00"), 3, 1)
+    bad = (1, 2, 5, 1000, "X", "Comedy", 2006, 40000, "G", D("1.00"), D("1.00"), 3, 1)
     with pytest.raises(Exception):
         tables.insert_rows(detail_rows_df(spark, [bad]))
     assert rows_of(tables.detail()) == before
@@ -190,3 +193,33 @@ def test_film_scoped_reads_prune_bucket_partitions(spark, tables):
     assert "PartitionFilters: [" in plan and bk.BUCKET_COLUMN in plan.split("PartitionFilters: [", 1)[1]
     rows = [r for r in tables.detail_for_films(films).collect() if r.film_id == 3]
     assert len(rows) == 2
+
+
+def test_arrivals_bring_the_reports_to_a_full_reload(spark, edge_root, tmp_path):
+    src = read_sources(spark, edge_root)
+    later, since = F.lit("2005-09-01 00:00:00").cast("timestamp_ntz"), fixtures.ts(8, 23)
+    # rental 2 is written late, and the second payment of rental 5 comes late
+    src = replace(src, rental=src.rental.withColumn("last_update", F.when(F.col("rental_id") == 2, later).otherwise(F.col("last_update"))),
+                  payment=src.payment.withColumn("payment_date", F.when(F.col("payment_id") == 5, later).otherwise(F.col("payment_date"))))
+    tables = ReportTables(spark, str(tmp_path / "reports"))
+    before = tables.load_as_of(src, since)
+    assert {(r.film_id, r.genre_name): r.times_rented for r in before.collect()} == {
+        (1, "Comedy"): 1, (2, "Drama"): 2, (3, "Comedy"): 1, (3, "Drama"): 1}
+    for _ in range(2):  # repeating the load changes nothing
+        summary = tables.load_arrivals(src, since)
+        assert sorted(tuple(r) for r in summary.collect()) == sorted(fixtures.EXPECTED_SUMMARY)
+        assert rows_of(tables.detail()) == rows_of(detailed_report(src))
+    gained = with_earlier_rentals(summary, before).collect()
+    assert sorted(r.times_rented - r.times_rented_before for r in gained) == [0, 0, 1, 1]
+
+
+def test_a_corrected_return_takes_its_old_rows_out(spark, edge_root, tmp_path):
+    src = read_sources(spark, edge_root)
+    tables = ReportTables(spark, str(tmp_path / "reports"))
+    tables.quarterly_extraction(src)
+    fixed = F.col("rental_id") == 8
+    late = F.lit("2005-12-01 00:00:00").cast("timestamp_ntz")
+    src = replace(src, rental=src.rental.withColumn("return_date", F.when(fixed, late).otherwise(F.col("return_date")))
+                  .withColumn("last_update", F.when(fixed, late).otherwise(F.col("last_update"))))
+    summary = tables.load_arrivals(src, fixtures.ts(8, 23))
+    assert {r.film_id for r in summary.collect()} == {1, 2}
