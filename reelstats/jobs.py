@@ -265,7 +265,8 @@ def clean_change_feed(spark: SparkSession, root: str) -> DataFrame:
 def apply_detail_changes(spark: SparkSession, root: str) -> DataFrame:
     """The changed detail, stored as the detail table's change log."""
     tables = _loaded_tables(spark, root, "apply_detail_changes")
-    return tables.change_detail(_clean_feed(spark, root))
+    tables.change_detail(_clean_feed(spark, root))
+    return tables.detail()
 
 
 def _maintained(spark: SparkSession, root: str, job: str, ops=ch.OPS) -> DataFrame:
@@ -382,6 +383,11 @@ def streaming_detail_apply(spark: SparkSession, root: str) -> DataFrame:
     return _stream_changes(spark, root, "streaming_detail_apply", ()).compact_detail()
 
 
+def streaming_detail_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The malformed changes that the stream set aside, with the batch that brought each, to mend and replay."""
+    return _stream_changes(spark, root, "streaming_detail_quarantine", ()).quarantine()
+
+
 def streaming_top_films(spark: SparkSession, root: str) -> DataFrame:
     return _stream_changes(spark, root, "streaming_top_films", ("top",)).top()
 

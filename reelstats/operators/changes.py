@@ -43,10 +43,9 @@ def clean_change_feed(changes: DataFrame) -> DataFrame:
     return distinct_changes(changes).where(well_formed())
 
 
-def malformed_changes(changes: DataFrame) -> DataFrame:
-    """Distinct changes whose images do not fit their op, with a reason."""
-    return (distinct_changes(changes).where(~well_formed())
-            .withColumn("reason", F.lit("malformed_change")))
+def malformed(changes: DataFrame) -> DataFrame:
+    """Changes whose images do not fit their op, with a reason."""
+    return changes.where(~well_formed()).withColumn("reason", F.lit("malformed_change"))
 
 
 def only_ops(clean: DataFrame, *ops: str) -> DataFrame:

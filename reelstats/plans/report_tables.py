@@ -276,13 +276,12 @@ class ReportTables:
         finally:
             films.unpersist()
 
-    def change_detail(self, clean: DataFrame) -> DataFrame:
-        """Apply clean changes to the stored detail as multisets; returns it."""
+    def change_detail(self, clean: DataFrame) -> None:
+        """Apply clean changes to the stored detail as multisets."""
         removed = ch.before_images(clean)
         current = self.detail_for_films(removed.select("film_id"))
         signed = ch.effective_images(current, ch.after_images(clean), removed)
         self._append_change(signed)
-        return self.detail()
 
     def apply_changes(self, clean: DataFrame) -> DataFrame:
         """Apply clean changes to the detail, then refresh the films they touch."""
@@ -295,9 +294,12 @@ class ReportTables:
 
     def apply_feed(self, feed: DataFrame, ops: Sequence[str] = ch.OPS) -> DataFrame:
         """Apply a raw change feed: malformed changes go to quarantine."""
-        self.store.write(CHANGE_QUARANTINE_TABLE, ch.malformed_changes(feed))
-        clean = ch.only_ops(ch.clean_change_feed(feed), *ops)
-        return self.apply_changes(clean)
+        changes = ch.distinct_changes(feed).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.store.write(CHANGE_QUARANTINE_TABLE, ch.malformed(changes))
+            return self.apply_changes(ch.only_ops(changes.where(ch.well_formed()), *ops))
+        finally:
+            changes.unpersist()
 
     def insert_rows(self, rows: DataFrame) -> DataFrame:
         """Append detail rows as given, then refresh their films."""
@@ -327,6 +329,3 @@ class ReportTables:
             return self.refresh_films(films)
         finally:
             old.unpersist()
-
-    def summary_of_films(self, films: DataFrame) -> DataFrame:
-        return summarize(rows_for_keys(self.detail_for_films(films), films, _FILM_KEY))

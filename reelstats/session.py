@@ -39,14 +39,6 @@ def build_session(app_name: str = "reelstats", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_scale_settings(spark: SparkSession) -> None:
-    """Apply the runtime-settable settings to an existing session."""
-    for key, value in SCALE_SETTINGS.items():
-        if key.endswith("providerClass"):
-            continue
-        spark.conf.set(key, value)
-
-
 def shared_folder(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), if set."""
     configured = spark.conf.get("spark.checkpoint.dir", None)

@@ -88,15 +88,16 @@ class ReportStore:
         """Replace the table's contents with ``df``; return the stored rows.
 
         With ``partition_by`` the snapshot is partitioned by that column (read it
-        back with ``schema`` so that an empty snapshot still has its columns).
+        back with ``schema`` so that an empty snapshot still has its columns).  Rows
+        are gathered by it first, so that not every task writes a file into every partition.
         """
         snapshots, dropped = self._listing(name)
         nxt = max([v for v, _ in snapshots] + [dropped]) + 1
         path = f"{self.table_dir(name)}/v={nxt}"
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+            df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        else:
+            df.write.parquet(path)
         return self.read(name, schema)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:

@@ -41,7 +41,6 @@ from ..operators.ranking import top_k
 from ..operators.refresh import rows_for_keys, rows_without_keys
 from ..operators.summarize import finalize_summary, summary_partials
 from ..plans import reports
-from ..plans.report_tables import ReportTables
 from ..sources.catalog import stream_table
 from ..sources.store import ReportStore
 
@@ -137,12 +136,6 @@ class ChangeFeedMaintainer:
         if "genres" in self.outputs:
             self.store.write(GENRE_TABLE, reports.genre_summary_from_partials(partials))
 
-    @classmethod
-    def from_report_tables(cls, tables: ReportTables, root: str, **kw) -> "ChangeFeedMaintainer":
-        maintainer = cls(tables.spark, root, **kw)
-        maintainer.load_base(tables.detail())
-        return maintainer
-
     @staticmethod
     def _log_schema() -> T.StructType:
         return T.StructType(list(schemas.CHANGES.fields) + [T.StructField("epoch", T.LongType())])

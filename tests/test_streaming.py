@@ -69,8 +69,8 @@ def test_change_stream_with_restart_equals_batch(spark, sf001, tmp_path, expecte
     assert rows_of(restarted.top()) == expected["top"]
     assert rows_of(restarted.genres()) == expected["genres"]
     assert rows_of(restarted.revenue()) == expected["revenue"]
-    assert restarted.quarantine().count() == ch.malformed_changes(
-        spark.read.parquet(f"{sf001}/detail_changes.parquet")).count()
+    assert restarted.quarantine().count() == ch.malformed(ch.distinct_changes(
+        spark.read.parquet(f"{sf001}/detail_changes.parquet"))).count()
 
 
 def test_rental_stream_equals_batch_summary(spark, sf001, tmp_path, expected):
