@@ -1,8 +1,9 @@
 """Keep documents that read like a labelled target, by importance resampling.
 
-Two generative models count hashed words: one over the labelled target documents, one
-over the whole corpus.  The log of their ratio says how much likelier a passage is as
-target text than as raw text.  A document weighs as much as its least likely passage,
+Two generative models count hashed words and pairs of neighbouring words: one over the
+labelled target documents, one over the whole corpus.  The log of their ratio says how much likelier a passage is as
+target text than as raw text.  A passage is judged by its words and by its pairs, and the
+worse of the two counts.  A document weighs as much as its least likely passage,
 so that one foul sentence counts in a long text as in a short one.  Gumbel noise turns
 the largest weights into a sample without replacement.
 """
@@ -19,36 +20,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.words import MARKS, Slice, slices
+from reelstats.llm.words import MARKS, WORD_BASE, Slice, mix, slices
 
 BUCKET_BITS = 20
-#: Count added to both models, which keeps rare words near a ratio of one.
-PRIOR = 5.0
+#: Counts added to both models, for words and for pairs, which keep rare ones near a ratio of one.
+WORD_PRIOR, PAIR_PRIOR = 5.0, 20.0
+#: Weight of the pairs' log ratios, as neighbouring pairs share a word.
+PAIR_WEIGHT = 0.5
 #: Words in a passage.
 PASSAGE = 8
 
 
 @dataclass
 class ImportanceModel:
-    """The log ratio of each hashed word, and the weight that target documents reach."""
+    """The log ratio of each hashed word or pair, and the weight that target documents reach."""
 
     ratios: Broadcast
     cut: float
 
 
 def _buckets(words: Slice) -> np.ndarray:
-    return (words.hashes(lower=True) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    """Two rows: the bucket of each word, and of each word with the one after it, if its text has one.
+
+    Words have the lower half of the buckets and pairs the upper.
+    """
+    one = words.hashes(lower=True)
+    after = np.where(words.room() > 1, np.roll(one, -1), np.uint64(0))
+    found = np.stack([one, mix(one * np.uint64(WORD_BASE) + after)]) >> np.uint64(65 - BUCKET_BITS)
+    return found.astype(np.int64) + [[0], [1 << BUCKET_BITS - 1]]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts of a task: over all of its rows, and over the target rows."""
+    """Counts of words and pairs in a task: over all of its rows, and over the target rows."""
     raw, target = np.zeros((2, 1 << BUCKET_BITS), np.int64)
     for batch in batches:
         wanted = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
         for words in slices(batch.column(0), MARKS):
             found = _buckets(words)
             np.add.at(raw, found, 1)
-            np.add.at(target, found[wanted[words.lo:words.hi][words.rows()]], 1)
+            np.add.at(target, found[:, wanted[words.lo:words.hi][words.rows()]], 1)
     used = np.flatnonzero(raw)
     for part in np.array_split(used, len(used) // 50_000 + 1):
         yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(raw[part]), pa.array(target[part])],
@@ -69,7 +79,7 @@ def weigh(docs: DataFrame, ratios: Broadcast, text: str = "text") -> DataFrame:
                 starts = np.flatnonzero((np.arange(len(rows)) - words.first[rows]) % PASSAGE == 0)
                 least = np.full(words.hi - words.lo, np.inf)
                 if len(starts):
-                    np.minimum.at(least, rows[starts], np.add.reduceat(ratio, starts))
+                    np.minimum.at(least, rows[starts], np.add.reduceat(ratio, starts, axis=1).min(axis=0))
                 found.append(np.where(np.isinf(least), 0.0, least))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(found))], names=names)
 
@@ -97,7 +107,9 @@ def fit(docs: DataFrame, labels: DataFrame, target: str, price: float = 5.0, sam
     ratios = np.zeros(1 << BUCKET_BITS, np.float32)
     if wanted.sum():
         expected = raw * (wanted.sum() / raw.sum())
-        ratios[bucket] = np.log((wanted + PRIOR) / (expected + PRIOR))
+        pair = bucket >= 1 << BUCKET_BITS - 1
+        prior = np.where(pair, PAIR_PRIOR, WORD_PRIOR)
+        ratios[bucket] = np.log((wanted + prior) / (expected + prior)) * np.where(pair, PAIR_WEIGHT, 1.0)
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
     held_out = weigh(read.where("not _fitted").select("text", "_target"), shared).select("log_weight", "_target").toArrow()
     weight, good = held_out["log_weight"].to_numpy(), held_out["_target"].to_numpy()  # ``sample`` rows at most
