@@ -2,8 +2,9 @@
 
 Only suffixes that start at minimisers are kept: words whose neighbourhood hashes
 lowest within a window, so that equal passages choose equal starts.  Spark sorts the
-suffixes of all documents by range, and each task compares neighbours and extends
-their match to the left and right, word by word.
+suffixes of all documents by a hash of their first words.  Each suffix carries a hash of
+every stretch of the wanted length that chose it, and those with equal first words
+compare all their stretches, so a partner that shares only a part hides no other.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql import types as T
 
 from reelstats.llm.words import SPACED, Slice, slices, window_hashes
 
-#: Each this many words have a suffix among them, and a match is extended so far to each side.
+#: A stretch chooses its suffix among this many of its first words.
 GAP = 24
-#: Words whose joint hash decides which suffixes are kept.
+#: Words whose joint hash decides which suffix is chosen.
 SEED = 4
+#: Suffixes with equal first words that a task compares itself; larger groups are compared by Spark.
+MANY = 1 << 15
 
 
 def _slide(values: np.ndarray, n: int, best: np.ufunc) -> np.ndarray:
@@ -34,87 +37,132 @@ def _slide(values: np.ndarray, n: int, best: np.ufunc) -> np.ndarray:
     return values
 
 
-def suffix_starts(words: Slice, hashes: np.ndarray) -> np.ndarray:
-    """The words at which a suffix is kept."""
-    room = words.room()
-    if len(hashes) < GAP + SEED:
-        return np.zeros(0, np.int64)
+def chosen_suffixes(words: Slice, hashes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each stretch of ``least`` words, and of the suffix it chooses."""
+    at = np.flatnonzero(words.room() >= least)
+    if not len(at):
+        return at, at
     order = window_hashes(hashes, SEED)
-    same = np.concatenate([[False], order[1:] == order[:-1]])
-    index = np.arange(len(order))
-    run = index - np.maximum.accumulate(np.where(same, 0, index))  # in a run of one word, each GAP-th place counts
-    order = np.where(run % GAP == 0, order, np.uint64(2**64 - 1))
-    least = _slide(order, GAP, np.minimum)
-    least[room[:len(least)] < GAP + SEED - 1] = 0  # a window that leaves its text chooses nothing
-    chosen = np.concatenate([np.zeros(GAP - 1, np.uint64), least, np.zeros(GAP - 1, np.uint64)])
-    return np.flatnonzero(_slide(chosen, GAP, np.maximum) == order)
+    place = np.arange(len(order), dtype=np.uint64)  # of equal hashes, the first counts
+    lowest = _slide(order >> np.uint64(32) << np.uint64(32) | place, GAP, np.minimum)
+    return at, (lowest[at] & np.uint64(2**32 - 1)).astype(np.int64)
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Head hash, document, word number and neighbouring words of each suffix."""
-    head = least - GAP + 1
-    around = np.concatenate([-1 - np.arange(GAP), head + np.arange(GAP)])
+    """Hash of the first words, document, and first word and hashes of the stretches of each suffix."""
     for batch in batches:
         for words in slices(batch.column(1), SPACED):
             hashes = words.hashes()
-            at = suffix_starts(words, hashes)
-            at = at[words.room()[at] >= head]
-            rows = np.searchsorted(words.first, at, "right") - 1
-            near = at[:, None] + around
-            inside = (near >= words.first[rows][:, None]) & (near < words.first[rows + 1][:, None])
-            sides = (hashes[np.where(inside, near, 0)] & np.uint64(0xFFFF)).astype("<u2") | np.uint16(1)
-            sides[~inside] = 0  # no word there
-            width = sides.shape[1] * 2
-            packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(at), [None, pa.py_buffer(sides.tobytes())])
+            at, suffix = chosen_suffixes(words, hashes, least)
+            if not len(at):
+                continue
+            new = np.flatnonzero(np.concatenate([[True], suffix[1:] != suffix[:-1]]))
+            rows = np.searchsorted(words.first, at[new], "right") - 1
+            ends = (np.append(new, len(at)) * 8).astype(np.int32)
+            stretches = pa.Array.from_buffers(pa.binary(), len(new), [
+                None, pa.py_buffer(ends), pa.py_buffer(window_hashes(hashes, least)[at])])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(window_hashes(hashes, head)[at].view(np.int64)), batch.column(0).take(pa.array(rows + words.lo)),
-                 pa.array(at - words.first[rows]), packed.cast(pa.binary())], names=["head", "doc_id", "word", "sides"])
+                [pa.array(window_hashes(hashes, least - GAP + 1)[suffix[new]].view(np.int64)),
+                 batch.column(0).take(pa.array(rows + words.lo)), pa.array(at[new] - words.first[rows]), stretches],
+                names=["head", "doc_id", "word", "stretches"])
+
+
+FOUND = "doc_id long, from_word long, to_word long, first boolean, stretch long"
+
+
+def _stretches(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Hash, document, first word and row of every stretch."""
+    parts = rows.column(3).to_pylist()
+    sizes = np.array([len(p) // 8 for p in parts], np.int64)
+    row = np.repeat(np.arange(len(parts)), sizes)
+    within = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+    return np.frombuffer(b"".join(parts), np.int64), rows.column(1).to_numpy()[row], rows.column(2).to_numpy()[row] + within, row
+
+
+def _left_open(rows: pa.RecordBatch, least: int) -> pa.RecordBatch:
+    """Every stretch, to be compared with those of other tasks."""
+    key, doc, word, _ = _stretches(rows)
+    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(word), pa.array(word + least), pa.nulls(len(key), pa.bool_()), pa.array(key)],
+                                      names=["doc_id", "from_word", "to_word", "first", "stretch"])
+
+
+def _settled(rows: pa.RecordBatch, least: int) -> pa.RecordBatch:
+    """Stretches that occur several times in ``rows``; those of one suffix that follow each other are joined."""
+    head = rows.column(0).to_numpy()
+    same = np.concatenate([[False], head[1:] == head[:-1], [False]])
+    key, doc, word, row = _stretches(rows.filter(pa.array((same[1:] | same[:-1])[:len(head)])))
+    order = np.argsort(key, kind="stable")  # equal stretches stay sorted by document and word
+    k, d, w = key[order], doc[order], word[order]
+    once = np.ones(len(k), bool)
+    once[1:] = (k[1:] != k[:-1]) | (d[1:] != d[:-1]) | (w[1:] != w[:-1])  # a row that repeats is no second place
+    order, k = order[once], k[once]
+    equal = k[1:] == k[:-1]
+    kind = np.zeros(len(key), np.int8)
+    kind[order[:-1][equal]] = 1
+    kind[order[1:][equal]] = 2  # stands elsewhere before
+    new = np.ones(len(key) + 1, bool)
+    new[1:-1] = (kind[1:] != kind[:-1]) | (row[1:] != row[:-1])
+    edges = np.flatnonzero(new)
+    begin, end = edges[:-1], edges[1:] - 1
+    found = kind[begin] > 0
+    begin, end = begin[found], end[found]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc[begin]), pa.array(word[begin]), pa.array(word[end] + least), pa.array(kind[begin] == 1), pa.nulls(len(begin), pa.int64())],
+        names=["doc_id", "from_word", "to_word", "first", "stretch"])
 
 
-FOUND = "doc_id long, word long, from_word long, to_word long, first boolean, head long, sides binary"
+def _compare(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Repeated stretches of sorted suffixes; groups that other tasks may share, or that are large, are left open."""
+    hold: pa.RecordBatch | None = None
+    opened = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if hold is None else pa.concat_batches([hold, batch])
+        head = rows.column(0).to_numpy()
+        opened = head[0] if opened is None else opened
+        begin = int(np.searchsorted(head, opened, "right"))
+        last = max(begin, int(np.searchsorted(head, head[-1])))
+        yield _left_open(rows[:begin], least)
+        yield _settled(rows[begin:last], least)
+        hold = rows[last:]
+        if hold.num_rows > MANY:
+            yield _left_open(hold, least)
+            hold, opened = hold[:0], head[-1]
+    if hold is not None:
+        yield _left_open(hold, least)
 
 
-def _compare(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Matches of sorted suffixes with their neighbours; then the first and last suffix, with their sides."""
-    head = least - GAP + 1
+def _neighbours(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Sorted stretches that equal a neighbour; then the first and last, to be compared with those of other tasks."""
     hold: list[np.ndarray] | None = None
-    edge: list[tuple] = []
+    edge: list[np.ndarray] = []
 
-    def out(keys: list[np.ndarray], ends: bool = False) -> pa.RecordBatch:
-        key, doc, word, sides, after, left, right = keys
-        take = np.ones(len(key), bool) if ends else left >= 0
-        null = pa.nulls(int(take.sum()), pa.int64()), pa.nulls(int(take.sum()), pa.binary())
-        last = (pa.array(key), pa.array([s.tobytes() for s in sides], pa.binary())) if ends else null
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc[take]), pa.array(word[take]), pa.array((word - left)[take]), pa.array((word + head + right)[take]),
-             pa.array(~after[take]), *last], names=["doc_id", "word", "from_word", "to_word", "first", "head", "sides"])
+    def out(doc: np.ndarray, word: np.ndarray, first: pa.Array, key: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(word), pa.array(word + least), first, key],
+                                          names=["doc_id", "from_word", "to_word", "first", "stretch"])
 
     for batch in batches:
         if not batch.num_rows:
             continue
-        key, doc, word = (c.to_numpy() for c in batch.columns[:3])
-        sides = np.frombuffer(b"".join(batch.column(3).to_pylist()), "<u2").reshape(len(key), -1)
-        none = np.full(len(key), -1)
-        now = [key, doc, word, sides, np.zeros(len(key), bool), none, none.copy()]
+        now = [*(c.to_numpy() for c in batch.columns), np.zeros(batch.num_rows, bool)]
         if hold is not None:
             now = [np.concatenate(pair) for pair in zip(hold, now)]
-        key, doc, word = now[:3]
+        key, doc, word, _ = now
         once = np.concatenate([[True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]) | (word[1:] != word[:-1])])
-        key, doc, word, sides, after, left, right = now = [x[once] for x in now]  # a row that repeats is no second place
-        same = np.flatnonzero(key[1:] == key[:-1])
-        equal = (sides[same] == sides[same + 1]) & (sides[same] != 0)
-        reach = [np.argmin(np.pad(part, ((0, 0), (0, 1))), axis=1) for part in (equal[:, :GAP], equal[:, GAP:])]
-        for side, far in zip((left, right), reach):
-            side[same] = np.maximum(side[same], far)
-            side[same + 1] = np.maximum(side[same + 1], far)
-        after[same + 1] = True
-        if not edge:
-            edge.append([x[:1].copy() for x in now])
-        yield out([x[:-1] for x in now])
+        key, doc, word, after = now = [x[once] for x in now]  # a row that repeats is no second place
+        equal = np.append(key[1:] == key[:-1], False)
+        after[1:] |= equal[:-1]
+        edge = edge or [x[:1].copy() for x in now]
+        begins = equal & ~after
+        later = after.copy()
+        later[0] = False  # told with the batch before
+        take = begins | later
+        yield out(doc[take], word[take], pa.array(begins[take]), pa.nulls(int(take.sum()), pa.int64()))
         hold = [x[-1:] for x in now]
     if hold is not None:
-        yield out(hold)
-        yield out([np.concatenate(pair) for pair in zip(edge[0], hold)], ends=True)
+        key, doc, word, _ = (np.concatenate(pair) for pair in zip(edge, hold))
+        yield out(doc, word, pa.nulls(2, pa.bool_()), pa.array(key))
 
 
 def repeated_passages(docs: DataFrame, least: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -123,31 +171,32 @@ def repeated_passages(docs: DataFrame, least: int = 50, doc_id: str = "doc_id",
     Returns ``doc_id``, ``from_word``, ``to_word`` (the word after the passage) and
     ``first``: true where the passage stands for the first time, in the smallest id that
     has it.  Words are separated by ASCII white space and compared as they are.  Each
-    word of a passage lies in a stretch of at least ``least - 23`` words that another
-    place repeats.  Null and empty texts have no passage, rows with a null id are left
-    out, rows that repeat count once, and other columns are ignored.
+    word of a passage lies in a stretch of ``least`` words that another place repeats.
+    Null and empty texts have no passage, rows with a null id are left out, rows that
+    repeat count once, and other columns are ignored.
     """
     if least < 2 * GAP:
         raise ValueError(f"least must be at least {2 * GAP}")
     read = (docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
             .where("doc_id is not null"))
     order = ["head", "doc_id", "word"]
-    suffixes = (read.mapInArrow(lambda b: _suffixes(b, least), "head long, doc_id long, word long, sides binary")
+    suffixes = (read.mapInArrow(lambda b: _suffixes(b, least), "head long, doc_id long, word long, stretches binary")
                 .repartitionByRange(*order).sortWithinPartitions(*order))
     found = suffixes.mapInArrow(lambda b: _compare(b, least), FOUND).checkpoint()
+    order = ["stretch", "doc_id", "from_word"]
+    rest = (found.where("stretch is not null").select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInArrow(lambda b: _neighbours(b, least), FOUND).checkpoint())
     # neighbours that two tasks hold: two rows for each task
-    edges = (found.where("sides is not null").select("head", "doc_id", "word", "sides").coalesce(1)
-             .sortWithinPartitions(*order).mapInArrow(lambda b: _compare(b, least), FOUND))
-    places = (found.where("sides is null").union(edges.where("sides is null")).repartition("doc_id")
-              .groupBy("doc_id", "word").agg(F.min("from_word").alias("from_word"), F.max("to_word").alias("to_word"),
-                                             F.min("first").alias("first")))
+    edges = (rest.where("stretch is not null").select(*order).coalesce(1).sortWithinPartitions(*order)
+             .mapInArrow(lambda b: _neighbours(b, least), FOUND))
+    places = (found.union(rest).union(edges).where("stretch is null").repartition("doc_id")
+              .groupBy("doc_id", "from_word", "to_word").agg(F.min("first").alias("first")))
     kind = Window.partitionBy("doc_id", "first").orderBy("from_word", "to_word")
     reached = F.max("to_word").over(kind.rowsBetween(Window.unboundedPreceding, -1))
     return (places.withColumn("_new", F.when(F.col("from_word") < reached, 0).otherwise(1))
             .withColumn("_passage", F.sum("_new").over(kind.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc_id", "first", "_passage")
             .agg(F.min("from_word").alias("from_word"), F.max("to_word").alias("to_word"))
-            .where(F.col("to_word") - F.col("from_word") >= least)
             .select("doc_id", "from_word", "to_word", "first"))
 
 

@@ -146,6 +146,23 @@ def test_repeated_passages_equal_brute_force(odd):
     assert cut[0] is None and cut[5] == LONG and cut[9] == "" and cut_repeats(odd).columns == odd.columns
 
 
+def test_places_that_hold_a_part_of_a_passage_hide_no_other(spark):
+    pick, passage = random.Random(11), made_up(150, 12).split()
+    texts = {1: passage[20:80], 2: passage[35:75], 3: passage[20:80]}  # the second shares 40 words only
+    for i in range(4, 60):
+        start = pick.randrange(100)
+        texts[i] = passage[start:start + pick.randint(27, 75)]
+    texts = {i: [*made_up(30, 1000 + i).split(), *t, *made_up(30, 2000 + i).split()] for i, t in texts.items()}
+    for some in ([1, 2, 3], list(texts)):
+        places: dict = {}
+        for doc in some:
+            for i in range(len(texts[doc]) - 49):
+                places.setdefault(tuple(texts[doc][i:i + 50]), []).append((doc, i))
+        wanted = {(doc, i + k, n == 0) for found in places.values() if len(found) > 1 for n, (doc, i) in enumerate(found) for k in range(50)}
+        found = repeated_passages(spark.createDataFrame([(i, " ".join(texts[i])) for i in some], "doc_id long, text string")).collect()
+        assert {(r.doc_id, w, r.first) for r in found for w in range(r.from_word, r.to_word)} == wanted
+
+
 def test_leaks_verbatim_and_edited(spark, odd):
     pick = random.Random(5)
     items = [(i, made_up(40, 50 + i)) for i in range(8)]
