@@ -1,7 +1,8 @@
 """Main text of web pages, found by what the pages of a host have in common.
 
-Each page scores its containers by the running text directly inside them.  The best
-one votes, with its path of tags and classes, among the pages of its host.  All pages
+Each page scores its containers by the running text directly inside them.  From the best
+one it climbs to those around it that add more text than links, so that title, introduction
+and further parts of an article stay with its longest part.  The container found votes, with its path of tags and classes, among the pages of its host.  All pages
 of the host are then read again along the winning paths, so that a page whose article
 is short still yields the article and not its longest list.
 """
@@ -54,7 +55,9 @@ class Page:
         self.blocks: list[str] = []
         self.spans: dict[str, list[tuple[int, int]]] = defaultdict(list)
         self.scores: dict[str, float] = defaultdict(float)
-        self._open: list[list] = [["", "", 0, False]]  # tag, path, first block, dropped
+        self.worth: dict[str, float] = defaultdict(float)
+        self.around: dict[str, tuple[str, str]] = {}  # tag and surrounding path of each path
+        self._open: list[list] = [["", "", 0, False, 0.0]]  # tag, path, first block, dropped, worth of all text inside
         self._text: list[str] = []
         self._link, self._linked, at = False, 0, 0
         for found in MARKUP.finditer(source):
@@ -81,12 +84,16 @@ class Page:
                 for tag, path, *_ in [x for x in reversed(self._open) if x[0] in CONTAINERS or not x[0]][:2]:
                     self.scores[path] += worth * share * (4 if tag in ("article", "main") else 1)
                     share /= 2
+                self._open[-1][4] += worth
             self._text, self._linked = [], 0
 
     def _close(self) -> None:
-        _, path, first, dropped = self._open.pop()
+        _, path, first, dropped, worth = self._open.pop()
         if not dropped and len(self.blocks) > first:
             self.spans[path].append((first, len(self.blocks)))
+            self.worth[path] += worth
+            if self._open:
+                self._open[-1][4] += worth
 
     def _tag(self, tag: str, ends: bool, attributes: str) -> None:
         if tag == "a":
@@ -110,15 +117,27 @@ class Page:
         if tag in CONTAINERS or tag in DROPPED or marked:
             named = CLASS.search(attributes)
             label = ".".join([tag, *sorted(re.sub(r"\d+", "0", named[1].strip("\"'")).split())]) if named else tag
-            self._open.append([tag, f"{self._open[-1][1]}>{label}", len(self.blocks),
-                               self._open[-1][3] or tag in DROPPED or bool(marked)])
+            path = f"{self._open[-1][1]}>{label}"
+            self.around[path] = tag, self._open[-1][1]
+            self._open.append([tag, path, len(self.blocks), self._open[-1][3] or tag in DROPPED or bool(marked), 0.0])
 
     def best_path(self) -> str:
-        return max(self.spans, key=lambda p: (self.scores[p], -len(p)), default="")
+        return self._whole(max(self.spans, key=lambda p: (self.scores[p], -len(p)), default=""))
+
+    def _whole(self, path: str) -> str:
+        """``path``, or the one around it that adds most text beyond its links, within the article if one is marked up."""
+        steps, end = [path], 0
+        while path in self.around:
+            tag, path = self.around[path]
+            if tag in ("article", "main"):
+                end = len(steps)
+            steps.append(path)
+        return max(steps[:end or None], key=lambda p: self.worth[p])  # of equals, the innermost
 
     def text(self, paths: list[str]) -> str:
-        """The blocks along the first of ``paths`` that the page has, or else along its own best."""
-        path = next((p for p in paths if p in self.spans), None) or self.best_path()
+        """The blocks of the article at the first of ``paths`` that the page has, or else at its own best."""
+        voted = next((p for p in paths if p in self.spans), None)
+        path = self._whole(voted) if voted else self.best_path()
         covered = sorted({i for first, last in self.spans.get(path, []) for i in range(first, last)})
         return "\n".join(self.blocks[i] for i in covered)
 

@@ -222,6 +222,17 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert Page('<a "' * 3000).blocks and Page("").text([]) == ""
 
 
+def test_main_text_takes_nested_and_split_articles_whole():
+    links = "<ul>" + "<li><a href=x>another page</a>" * 9 + "</ul>"
+    body, more = "long text " * 60, "more text " * 40
+    nested = f"<body><div class=post><h1>Title</h1><p>Intro</p><div class=wrap><div class=body><p>{body}</p></div></div></div>{links}</body>"
+    split = f"<body><div class=post><div class=one><p>{body}</p></div><div class=two><p>{more}</p></div></div>{links}</body>"
+    marked = f"<body><p>Welcome to this site</p><main><h1>Title</h1><article><p>{body}</p></article></main></body>"
+    assert Page(nested).text([]) == f"Title\nIntro\n{body.strip()}" == Page(nested).text([">body>div.post>div.wrap>div.body"])
+    assert Page(split).text([]) == f"{body.strip()}\n{more.strip()}"
+    assert Page(marked).text([]) == f"Title\n{body.strip()}"
+
+
 def test_warc_round_trip(spark, scratch):
     rows = [(3, "http://a/\r\nx", "same " * 40), (2, "http://b", "same " * 40), (5, None, "same " * 40), (6, "http://c", "é"), (7, "http://d", "é"),
             (8, "http://e", None), (9, "http://f", ""), (None, "http://g", "same " * 40), (10, "http://h", LONG)]
