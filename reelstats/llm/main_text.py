@@ -24,15 +24,27 @@ from reelstats.llm.url_rules import url_host
 DROPPED = frozenset("nav header footer aside form button select textarea dialog menu".split())
 #: The same, for elements whose content is not markup, or not shown.
 RAW = "script|style|noscript|template|iframe|svg|math|object|title|textarea|select|head"
-#: Words in a class or an id that mark page furniture.
+#: Words that mark page furniture, if a class, id or role holds no others than these and ``PLAIN`` ones.
 FURNITURE = frozenset("""
     ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
     comment comments disqus respond notice notices cookie cookies consent gdpr popup modal overlay
     sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer masthead
     share sharing social related recommended newsletter subscribe subscription paywall login signup
 """.split())
-#: Elements that page furniture words do not remove, except for reader comments.
-WHOLE = frozenset("html body main article".split())
+PLAIN = frozenset("""
+    site page main top bottom left right box bar block area section container content wrapper wrap inner outer list item items
+    link links button buttons icon icons post posts article articles entry story stories slot unit widget primary secondary
+    global form body text title message count reply thread js wp
+""".split())
+#: Furniture words that also name sections of an article, or what surrounds it.
+TOPICS = frozenset("""
+    notice notices header footer banner sidebar social related recommended share sharing promotion subscription navigation
+""".split())
+COMMENTS = frozenset("comment comments disqus respond".split())
+#: Elements that page furniture words never remove, and text whose id comes from its words.
+WHOLE, HEADED = frozenset("html body main".split()), frozenset("p h1 h2 h3 h4 h5 h6".split())
+#: Characters from which on an element named like furniture counts as running text.
+RUNNING = 100
 CONTAINERS = frozenset("html body main article section div td table tbody tr center ul ol li dl figure blockquote details".split())
 BLOCKS = CONTAINERS | DROPPED | frozenset("p h1 h2 h3 h4 h5 h6 pre dt dd th thead tfoot caption figcaption summary address hr option".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -44,10 +56,32 @@ MARKUP = re.compile(rf"""
     | <[!?][^>]*+>
     | <(/?)([a-z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^"'>])*+)>
 """, re.X | re.S | re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
+def furniture(tag: str, attributes: str) -> int | None:
+    """None for content, 0 for page furniture, or else the characters of running text that make the element content."""
+    least = None
+    if tag in WHOLE:
+        return None
+    for kind, value in NAMES.findall(attributes):
+        named = kind.lower() == "id"
+        if named and tag in HEADED:
+            continue
+        for name in value.strip("\"'").lower().split():
+            words = {w for w in re.split(r"[^a-z]+", name) if len(w) > 1}
+            marks = words & FURNITURE
+            only = words <= FURNITURE | PLAIN
+            if not marks or tag == "article" and not marks & COMMENTS:
+                continue
+            if only and (marks & COMMENTS or not named and marks - TOPICS) and not (tag in HEADED and words & PLAIN):
+                return 0
+            if tag in BLOCKS and tag not in HEADED:
+                least = max(least or 1, RUNNING if only else 1)
+    return least
+
+
 class Page:
     """The text blocks of a page, and which of them each container path covers."""
 
@@ -57,7 +91,9 @@ class Page:
         self.scores: dict[str, float] = defaultdict(float)
         self.worth: dict[str, float] = defaultdict(float)
         self.around: dict[str, tuple[str, str]] = {}  # tag and surrounding path of each path
-        self._open: list[list] = [["", "", 0, False, 0.0]]  # tag, path, first block, dropped, worth of all text inside
+        # tag, path, first block, dropped, worth of all text inside, running text needed to stay
+        self._open: list[list] = [["", "", 0, False, 0.0, None]]
+        self._doubtful = 0
         self._text: list[str] = []
         self._link, self._linked, at = False, 0, 0
         for found in MARKUP.finditer(source):
@@ -81,15 +117,24 @@ class Page:
             if text:
                 self.blocks.append(text)
                 worth, share = len(text) - 2.0 * self._linked, 1.0
-                for tag, path, *_ in [x for x in reversed(self._open) if x[0] in CONTAINERS or not x[0]][:2]:
+                near = [] if self._doubtful else [x for x in reversed(self._open) if x[0] in CONTAINERS or not x[0]][:2]
+                for tag, path, *_ in near:
                     self.scores[path] += worth * share * (4 if tag in ("article", "main") else 1)
                     share /= 2
                 self._open[-1][4] += worth
             self._text, self._linked = [], 0
 
     def _close(self) -> None:
-        _, path, first, dropped, worth = self._open.pop()
-        if not dropped and len(self.blocks) > first:
+        _, path, first, dropped, worth, least = self._open.pop()
+        if least is not None:
+            self._doubtful -= 1
+            if worth < least:
+                self.blocks[first:] = [""] * (len(self.blocks) - first)
+                return
+        if self._doubtful or least is not None:  # its text stays with what surrounds it, but makes nothing the article
+            if self._doubtful:
+                self._open[-1][4] += worth
+        elif not dropped and len(self.blocks) > first:
             self.spans[path].append((first, len(self.blocks)))
             self.worth[path] += worth
             if self._open:
@@ -112,14 +157,14 @@ class Page:
             return
         if tag in VOID or attributes.endswith("/") and tag not in BLOCKS:
             return
-        words = {w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())} if attributes else set()
-        marked = words & (FURNITURE if tag not in WHOLE else {"comment", "comments"})
-        if tag in CONTAINERS or tag in DROPPED or marked:
+        least = furniture(tag, attributes) if attributes else None
+        if tag in CONTAINERS or tag in DROPPED or least is not None:
             named = CLASS.search(attributes)
             label = ".".join([tag, *sorted(re.sub(r"\d+", "0", named[1].strip("\"'")).split())]) if named else tag
             path = f"{self._open[-1][1]}>{label}"
             self.around[path] = tag, self._open[-1][1]
-            self._open.append([tag, path, len(self.blocks), self._open[-1][3] or tag in DROPPED or bool(marked), 0.0])
+            self._open.append([tag, path, len(self.blocks), self._open[-1][3] or tag in DROPPED or least == 0, 0.0, least or None])
+            self._doubtful += bool(least)
 
     def best_path(self) -> str:
         return self._whole(max(self.spans, key=lambda p: (self.scores[p], -len(p)), default=""))
@@ -139,7 +184,7 @@ class Page:
         voted = next((p for p in paths if p in self.spans), None)
         path = self._whole(voted) if voted else self.best_path()
         covered = sorted({i for first, last in self.spans.get(path, []) for i in range(first, last)})
-        return "\n".join(self.blocks[i] for i in covered)
+        return "\n".join(self.blocks[i] for i in covered if self.blocks[i])
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

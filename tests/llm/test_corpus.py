@@ -233,6 +233,18 @@ def test_main_text_takes_nested_and_split_articles_whole():
     assert Page(marked).text([]) == f"Title\n{body.strip()}"
 
 
+def test_main_text_keeps_sections_named_like_furniture():
+    body = ("long text " * 60).strip()
+    kept = ['<section id="related-work"><h2>Related work</h2><p>Few.</p></section>', '<h2 id="social-history">Social history</h2>',
+            '<p class="notice-period">Three months.</p>', '<h2 class="header">Next</h2>', f'<section id="notices"><p>{body}</p></section>']
+    left = ['<div class="related-posts"><a href=x>another page</a></div>', '<div class="td-social-sharing"><a href=x>send</a></div>',
+            f'<div id="comments"><p>{body}</p></div>', '<div class="cookie-notice">We use cookies</div>', '<div id="share">Share</div>']
+    found = Page(f"<article><p>{body}</p>{''.join(k + x for k, x in zip(kept, left))}</article>").text([])
+    assert found.split("\n") == [body, "Related work", "Few.", "Social history", "Three months.", "Next", body]
+    for name in ("has-sidebar", "content-sidebar-wrap"):
+        assert Page(f'<body><div class="{name}"><p>{body}</p></div></body>').text([]) == body
+
+
 def test_warc_round_trip(spark, scratch):
     rows = [(3, "http://a/\r\nx", "same " * 40), (2, "http://b", "same " * 40), (5, None, "same " * 40), (6, "http://c", "é"), (7, "http://d", "é"),
             (8, "http://e", None), (9, "http://f", ""), (None, "http://g", "same " * 40), (10, "http://h", LONG)]
