@@ -89,14 +89,14 @@ def top_matches(vectors: DataFrame, queries: str, k: int = 10, scale: int = 1024
 
     Components are multiplied by ``scale`` and rounded down; the score is the integer
     inner product.  ``queries`` is a condition on ``vectors``; each query is compared
-    with all other rows, ties go to the smaller id.  Vectors that are null, empty or hold
-    a null or non-finite component, and rows with a null id, take no part.  Rows that
-    repeat an id count once, shorter vectors are filled up with zeros, and other columns
-    are ignored.
+    with all other rows, ties go to the smaller id.  Vectors that are null or hold a
+    null or non-finite component, and rows with a null id, take no part.  Rows that
+    repeat an id count once, shorter vectors, empty ones too, are filled up with zeros,
+    and other columns are ignored.
     """
     id_, value = F.col(f"`{vec_id}`"), F.col(f"`{embedding}`")
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = (vectors.where(id_.isNotNull() & (F.size(value) > 0) & finite)
+    usable = (vectors.where(id_.isNotNull() & (value.isNotNull()) & finite)
               .select(id_.cast("long").alias("vec_id"), value.cast("array<double>").alias("v"),
                       F.expr(queries).alias("asked")).dropDuplicates(["vec_id"]).checkpoint())
     kept = "vec_id long, vector binary"

@@ -196,17 +196,19 @@ def test_resampling_odd_rows(spark, odd):
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=12).round(1).tolist()) for i in range(900)] + [(900, None), (901, [None] * 12), (902, [float("nan")] * 12),
-                                                                              (903, []), (904, [1.0]), (None, [1.0] * 12), (5, [9.0] * 12)]
+                                                                              (903, []), (950, []), (904, [1.0]), (None, [1.0] * 12), (5, [9.0] * 12)]
     rows = [r for r in rows if r[0] != 5] + [(5, [0.5] * 12)] * 2
     found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_matches(
         spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 50 = 0").collect()}
     known = {i: np.floor(1024 * np.array([*v, *[0.0] * (12 - len(v))])).astype(int) for i, v in rows
-             if i is not None and v and None not in v and not np.isnan(v).any()}
+             if i is not None and v is not None and None not in v and not np.isnan(v).any()}
     wanted = {}
     for q in (i for i in known if i % 50 == 0):
         best = sorted((-int(known[q] @ v), i) for i, v in known.items() if i != q)[:10]
         wanted |= {(q, n): (i, -s) for n, (s, i) in enumerate(best, 1)}
     assert found == wanted
+    empty = spark.createDataFrame([(1, []), (2, [])], "vec_id long, embedding array<double>")
+    assert [tuple(r) for r in top_matches(empty, "vec_id = 1").collect()] == [(1, 1, 2, 0)]
 
 
 def test_main_text_leaves_page_furniture_out(spark):
