@@ -50,8 +50,9 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], k: int,
               .where(F.col(rank_col) <= k))
 
 
-def global_ordinal(df: DataFrame, order: Sequence[Column], ordinal_col: str = "ordinal") -> DataFrame:
-    """Number all rows of ``df`` 1..n in ``order`` (which must be total).
+def global_ordinal(df: DataFrame, order: Sequence[Column], ordinal_col: str = "ordinal",
+                   kind: str = "int") -> DataFrame:
+    """Number all rows of ``df`` 1..n in ``order`` (which must be total), as type ``kind``.
 
     The sort is range partitioned across tasks.  ``df`` is checkpointed after the
     sort so that per-partition row counts and the numbered rows come from the
@@ -67,5 +68,5 @@ def global_ordinal(df: DataFrame, order: Sequence[Column], ordinal_col: str = "o
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
     numbered = sorted_df.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-    return (numbered.withColumn(ordinal_col, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
+    return (numbered.withColumn(ordinal_col, (F.col("_offset") + F.col("_pos") + 1).cast(kind))
                     .drop("_pid", "_pos", "_offset"))
