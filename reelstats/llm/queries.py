@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.decontamination import benchmark_leaks
+from reelstats.llm.exact_copies import lower_ascii, mark_copies, text_digest
 from reelstats.llm.main_text import main_text
+from reelstats.llm.merkle import prove_rows, row_digest
 from reelstats.llm.packing import pack_documents
 from reelstats.llm.repeats import repeated_passages
 from reelstats.llm.resampling import resample
@@ -97,3 +99,26 @@ def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
     return judge_urls(_read(spark, root, "pages").select("page_id", "url"), rules).select(
         "page_id", "host", "path", F.concat("rule_host", "rule_path").alias("rule"), "verdict")
+
+
+def copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, the copy that stays of its text, and how many copies there are."""
+    digests = _read(spark, root, "documents").select("doc_id", text_digest("text").alias("digest")).checkpoint()
+    return mark_copies(digests, "doc_id", "digest").select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def verified_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document checked against the dataset's Merkle root, some of them after their text was altered.
+
+    A fifth of the documents, picked by their ids, are checked with their text in lower case.
+    """
+    docs = _read(spark, root, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaf = row_digest(*fields)
+    found = F.when(altered, row_digest(*fields[:-1], lower_ascii(F.col("text")))).otherwise(leaf)
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), found.alias("found"))
+    return prove_rows(rows, "doc_id", "source", "leaf", "found", job_folder(spark, "manifest")).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.col("siblings").cast("binary"), 256).alias("proof_sha256"),
+        "folded_root", "verified")
