@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.decontamination import benchmark_leaks
+from reelstats.llm.divergence import source_divergence
 from reelstats.llm.exact_copies import lower_ascii, mark_copies, text_digest
 from reelstats.llm.main_text import main_text
 from reelstats.llm.merkle import prove_rows, row_digest
@@ -122,3 +123,8 @@ def verified_documents(spark: SparkSession, root: str) -> DataFrame:
     return prove_rows(rows, "doc_id", "source", "leaf", "found", job_folder(spark, "manifest")).select(
         "doc_id", "leaf", "subroot", "root", F.sha2(F.col("siblings").cast("binary"), 256).alias("proof_sha256"),
         "folded_root", "verified")
+
+
+def source_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ in their words, and which terms set each apart."""
+    return source_divergence(_read(spark, root, "documents"))

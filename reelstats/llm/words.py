@@ -38,9 +38,10 @@ _PUNCTUATION = [b for b in _VISIBLE if b < 128 and b not in _LETTERS and b not i
 
 #: Byte classes; a word is a run of bytes of one class, class 0 separates words.
 #: SPACED: words end at ASCII white space.  ALNUM: letters, digits and all non-ASCII
-#: bytes.  MARKS: as ALNUM, and each run of other visible characters is a word too.
+#: bytes.  LETTERS: as ALNUM without digits.  MARKS: as ALNUM, and each run of other visible characters is a word too.
 SPACED = _table(a=(_VISIBLE, 1))
 ALNUM = _table(a=([*_LETTERS, *_DIGITS, *_HIGH], 1))
+LETTERS = _table(a=([*_LETTERS, *_HIGH], 1))
 MARKS = _table(a=([*_LETTERS, *_DIGITS, *_HIGH], 1), b=(_PUNCTUATION, 2))
 #: A-Z to a-z, every other byte as it is.
 LOWER = np.arange(256, dtype=np.uint8)
