@@ -84,8 +84,9 @@ def kept_terms(docs: DataFrame, least_documents: int) -> DataFrame:
     counts = docs.select("lang", "text").mapInArrow(_document_counts, "lang string, term string, documents long")
     kept = (counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
             .where(F.col("documents") >= least_documents).select("lang", "term").checkpoint())
+    # One row per language; `recount` lists the shards on the driver as well.
     shards = kept.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / SHARD_TERMS).alias("shards"))
-    keyed = kept.mapInArrow(_with_keys, "lang string, term string, key long").join(shards, "lang")
+    keyed = kept.mapInArrow(_with_keys, "lang string, term string, key long").join(F.broadcast(shards), "lang")
     return (keyed.withColumn("shard", (F.shiftrightunsigned("key", 1) % F.col("shards")).cast("int")).groupBy("lang", "shard")
             .applyInArrow(_shard, "lang string, shard int, words array<long>, bits binary, keys binary, terms array<string>").checkpoint())
 
