@@ -220,7 +220,7 @@ def incremental_extraction(spark: SparkSession, root: str) -> DataFrame:
     """Load the reports as of the last load, work in what came later, and show what each film gained."""
     tables = ReportTables(spark, job_folder(spark, "incremental_extraction"))
     src = read_sources(spark, root)
-    before = tables.load_as_of(src, schemas.DEFAULT_LAST_LOAD)
+    before = tables.load_as_of(src, schemas.DEFAULT_LAST_LOAD).checkpoint()
     return reports.with_earlier_rentals(tables.load_arrivals(src, schemas.DEFAULT_LAST_LOAD), before)
 
 

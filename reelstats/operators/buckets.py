@@ -1,7 +1,7 @@
 """Film buckets: partitioning stored detail rows by a hash of their film.
 
-A stored detail is written partitioned by ``film_bucket`` (a hash of film_id
-into a fixed number of buckets).  Work restricted to a set of films then
+Stored reports are partitioned by ``film_bucket`` (a hash of film_id into a
+fixed number of buckets).  Work restricted to a set of films then
 reads only the partitions of their buckets: Spark prunes the other folders
 before any file is opened.  The bucket ids of a film set are at most
 ``FILM_BUCKETS`` values, so collecting them to plan the read is bounded.
@@ -20,8 +20,9 @@ from .. import schemas
 BUCKET_COLUMN = "film_bucket"
 FILM_BUCKETS = 32
 
-BUCKETED_DETAIL = T.StructType(
-    list(schemas.DETAIL.fields) + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
+BUCKETED_DETAIL, BUCKETED_SUMMARY = (
+    T.StructType([*table.fields, T.StructField(BUCKET_COLUMN, T.IntegerType())])
+    for table in (schemas.DETAIL, schemas.SUMMARY))
 
 
 def film_bucket(film_id: Column | str = "film_id") -> Column:
@@ -29,8 +30,8 @@ def film_bucket(film_id: Column | str = "film_id") -> Column:
     return F.pmod(F.xxhash64(col), F.lit(FILM_BUCKETS)).cast("int")
 
 
-def with_bucket(detail: DataFrame) -> DataFrame:
-    return detail.select(*schemas.DETAIL_COLUMNS).withColumn(BUCKET_COLUMN, film_bucket())
+def with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(BUCKET_COLUMN, film_bucket())
 
 
 def bucket_ids(films: DataFrame) -> list[int]:
@@ -45,11 +46,6 @@ def count_and_buckets(films: DataFrame) -> tuple[int, list[int]]:
     return int(row["n"]), sorted(row["b"])
 
 
-def in_buckets(df: DataFrame, buckets: list[int]) -> DataFrame:
-    """Rows of a bucketed table in ``buckets``; rows stored without a bucket always stay."""
-    return df.where(F.col(BUCKET_COLUMN).isin(buckets) | F.col(BUCKET_COLUMN).isNull())
-
-
-def of_films(df: DataFrame, buckets: list[int]) -> DataFrame:
-    """Unbucketed detail rows restricted to the films' buckets (computed on the fly)."""
-    return df.where(film_bucket().isin(buckets))
+def in_buckets(df: DataFrame, buckets: list[int] | None) -> DataFrame:
+    """Rows of a bucketed table in ``buckets``, or all of them for None."""
+    return df if buckets is None else df.where(F.col(BUCKET_COLUMN).isin(buckets))

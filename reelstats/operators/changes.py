@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from .joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 
 OPS = ("INSERT", "UPDATE", "DELETE")
 
@@ -79,32 +78,28 @@ def affected_films(clean: DataFrame) -> DataFrame:
     return ids.distinct()
 
 
-def apply_images(detail: DataFrame, added_rows: DataFrame, removed_rows: DataFrame,
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def apply_images(detail: DataFrame, added_rows: DataFrame, removed_rows: DataFrame) -> DataFrame:
     """(detail + added_rows) - removed_rows, as multisets of detail rows.
 
-    When the removed rows are provably few (counted), only detail rows equal to
-    some removed row take part in the multiset difference: the rest pass
-    through a broadcast anti join, so the detail is never shuffled.  Otherwise
-    Spark's ``exceptAll`` runs over everything (one aggregation by all columns,
-    combined map-side).
+    The changes are counted first, so that each distinct row has one signed count.  Detail
+    rows find theirs by a 64-bit hash of the row, confirmed on all columns.  Rows that no
+    change removes pass through; of the others only as many copies return as are left.
     """
     cols = list(schemas.DETAIL_COLUMNS)
-    added = detail.select(*cols).unionByName(added_rows.select(*cols))
-    removed = removed_rows.select(*cols)
-    if not fits_broadcast(removed, broadcast_rows):
-        return added.exceptAll(removed)
-    keys = F.broadcast(removed.distinct())
-    cond = [added[c].eqNullSafe(keys[c]) for c in cols]
-    untouched = added.join(keys, cond, "left_anti")
-    touched = added.join(keys, cond, "left_semi")
-    return untouched.unionByName(touched.exceptAll(removed))
-
-
-def apply_changes(detail: DataFrame, clean: DataFrame,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    net = (added_rows.select(*cols, F.lit(1).alias("_added"), F.lit(0).alias("_removed"))
+           .unionByName(removed_rows.select(*cols, F.lit(0).alias("_added"), F.lit(1).alias("_removed")))
+           .groupBy(*cols).agg(F.sum("_added").alias("_added"), F.sum("_removed").alias("_removed")))
+    removed = net.where("_removed > 0")
+    kept = _join_rows(detail.select(*cols), removed, "left_anti")
+    held = counted(_join_rows(detail.select(*cols), removed, "left_semi"), "_held")
+    left = _join_rows(net, held, "left").select(
+        *[net[c] for c in cols], (F.coalesce("_held", F.lit(0)) + F.col("_added") - F.col("_removed")).alias("weight"))
+    return kept.unionByName(replicate(left))
+
+
+def apply_changes(detail: DataFrame, clean: DataFrame) -> DataFrame:
     """(detail + after images) - before images, as multisets."""
-    return apply_images(detail, after_images(clean), before_images(clean), broadcast_rows)
+    return apply_images(detail, after_images(clean), before_images(clean))
 
 
 def counted(rows: DataFrame, name: str) -> DataFrame:
@@ -120,29 +115,7 @@ def replicate(signed: DataFrame, weight: str = "weight") -> DataFrame:
 
 
 def _join_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    cond = [left[c].eqNullSafe(right[c]) for c in schemas.DETAIL_COLUMNS]
-    return left.join(right, cond, how)
-
-
-def effective_images(current: DataFrame, added_rows: DataFrame, removed_rows: DataFrame) -> DataFrame:
-    """The signed change that turns ``current`` into (current + added) - removed.
-
-    Returns distinct detail rows with ``weight``: +n for added rows and -n for
-    the removals that actually find a row, so that adding the weights to the
-    current multiplicities never goes below zero.  Only current rows equal to a
-    removed row are counted, so the work grows with the change, not the table.
-    """
-    cols = list(schemas.DETAIL_COLUMNS)
-    adds = counted(added_rows, "ca")
-    removes = counted(removed_rows, "cb")
-    touched = _join_rows(current.select(*cols), removes.select(*cols), "left_semi")
-    cur = counted(touched, "cc")
-    with_cur = _join_rows(removes, cur, "left").select(
-        *[removes[c] for c in cols], removes["cb"], F.coalesce(cur["cc"], F.lit(0)).alias("cc"))
-    with_add = _join_rows(with_cur, adds, "left").select(
-        *[with_cur[c] for c in cols], with_cur["cb"], with_cur["cc"],
-        F.coalesce(adds["ca"], F.lit(0)).alias("ca"))
-    removed_eff = with_add.select(
-        *cols, (-F.least(F.col("cb"), F.col("cc") + F.col("ca"))).cast("bigint").alias("weight"))
-    return (adds.select(*cols, F.col("ca").alias("weight"))
-            .unionByName(removed_eff.where(F.col("weight") < 0)))
+    """Join equal detail rows, NULL equal to NULL."""
+    same = [left[c].eqNullSafe(right[c]) for c in schemas.DETAIL_COLUMNS]
+    hashes = [F.xxhash64(*[side[c] for c in schemas.DETAIL_COLUMNS]) for side in (left, right)]
+    return left.join(right, [hashes[0] == hashes[1], *same], how)

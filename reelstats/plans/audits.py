@@ -41,7 +41,7 @@ SOURCE_RULES = (
     ("detail_changes", "malformed_change"),
 )
 
-QUARANTINE_FOLDER = "source_quarantine"
+QUARANTINE_TABLE = "source_quarantine"
 
 
 def multi_payment_rentals(payment: DataFrame) -> DataFrame:
@@ -194,16 +194,13 @@ def rule_catalog(spark: SparkSession) -> DataFrame:
 
 def validate_sources(spark: SparkSession, store: ReportStore, src: Sources,
                      changes: DataFrame) -> DataFrame:
-    """Count the rows breaking each source rule; failing rows go to a quarantine folder.
+    """Count the rows breaking each source rule; failing rows go to a quarantine table.
 
     The failing rows are written once, partitioned by table and rule, and the
     counts are taken from what was written.
     """
     bad = source_rule_violations(src, changes)
-    folder = store.table_dir(QUARANTINE_FOLDER)
-    (bad.write.mode("overwrite").partitionBy("table_name", "rule").parquet(folder))
-    counts = (spark.read.schema(bad.schema).parquet(folder)  # no file if no row breaks a rule
-                   .groupBy("table_name", "rule")
-                   .agg(F.count(F.lit(1)).alias("bad_rows")))
+    counts = (store.write(QUARANTINE_TABLE, bad, ["table_name", "rule"])
+              .groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("bad_rows")))
     return (rule_catalog(spark).join(counts, ["table_name", "rule"], "left")
             .select("table_name", "rule", F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows")))

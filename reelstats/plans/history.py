@@ -6,9 +6,9 @@ replaces only that partition.
 
 The daily history does not run one reload per day.  Summary figures are sums
 and counts, so the detail is aggregated once into partials per (group, return
-day, midnight flag); each partial is then fanned out to the ``as_of`` days
-whose windows contain it (at most ``LOOKBACK_DAYS + 1`` of them, whatever the
-length of the range) and merged.  The window of ``as_of`` covers returns from
+day, midnight flag).  Each partial adds to its group on the first day whose window
+contains it and leaves again after the last, and a running sum over these
+differences gives every day's figures.  The window of ``as_of`` covers returns from
 ``as_of - 90`` 00:00:00 to ``as_of`` 00:00:00, so a return at exactly midnight
 on day d counts for ``as_of`` in [d, d + 90] and any other return on day d for
 ``as_of`` in [d + 1, d + 90].
@@ -19,12 +19,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators.ranking import top_k_per_group
-from ..operators.summarize import finalize_summary, merge_partials, summary_partials
+from ..operators.summarize import PARTIAL_COLUMNS, finalize_summary, summary_partials
 from ..sources.catalog import Sources
 from ..sources.store import ReportStore
 from .reports import one_genre_per_payment
@@ -97,7 +97,7 @@ def quarterly_backfill(store: ReportStore, src: Sources,
                        quarters: Sequence[str] = QUARTERS) -> DataFrame:
     """Build and store the quarterly summaries; returns the whole stored history."""
     store.replace_partitions(QUARTER_TABLE, quarterly_summaries(src, quarters), "quarter", list(quarters))
-    return store.read_partitioned(QUARTER_TABLE).select("quarter", *schemas.SUMMARY_COLUMNS)
+    return store.read(QUARTER_TABLE).select("quarter", *schemas.SUMMARY_COLUMNS)
 
 
 def quarter_over_quarter(history: DataFrame, earlier: str = "2005-Q2",
@@ -134,18 +134,23 @@ def daily_summaries(src: Sources, d1: dt.date, d2: dt.date,
     partials = summary_partials(keyed, partial_keys)
     first = F.greatest(F.when(F.col("_midnight"), F.col("_day")).otherwise(F.date_add("_day", 1)),
                        F.lit(d1))
-    last = F.least(F.date_add("_day", lookback), F.lit(d2))
-    fanned = (partials.where(first <= last)
-                      .withColumn("as_of", F.explode(F.sequence(first, last)))
-                      .drop("_day", "_midnight"))
-    merged = merge_partials(fanned, ("as_of", *schemas.SUMMARY_KEYS))
-    return finalize_summary(merged, extra_keys=("as_of",))
+    days = F.array(F.struct(first.alias("as_of"), F.lit(1).alias("sign")),
+                   F.struct(F.date_add("_day", lookback + 1).alias("as_of"), F.lit(-1).alias("sign")))
+    figures = (*PARTIAL_COLUMNS, "detail_rows")
+    changes = (partials.where(first <= F.date_add("_day", lookback)).select("*", F.inline(days)).where(F.col("as_of") <= F.lit(d2))
+               .groupBy("as_of", *schemas.SUMMARY_KEYS).agg(*[F.sum(F.col(c) * F.col("sign")).alias(c) for c in figures]))
+    in_order = Window.partitionBy(*schemas.SUMMARY_KEYS).orderBy("as_of")
+    until = F.coalesce(F.date_sub(F.lead("as_of").over(in_order), 1), F.lit(d2))
+    running = changes.select(*schemas.SUMMARY_KEYS, "as_of", until.alias("_until"),
+                             *[F.sum(c).over(in_order).cast("bigint").alias(c) for c in figures])
+    daily = running.where("detail_rows > 0").withColumn("as_of", F.explode(F.sequence("as_of", "_until")))
+    return finalize_summary(daily, extra_keys=("as_of",))
 
 
 def rolling_extraction_history(store: ReportStore, src: Sources, d1: dt.date, d2: dt.date) -> DataFrame:
     """Store the daily trailing summaries of d1..d2; returns those days' rows."""
     store.replace_partitions(DAILY_TABLE, daily_summaries(src, d1, d2), "as_of", days_between_dates(d1, d2))
-    stored = store.read_partitioned(DAILY_TABLE)
+    stored = store.read(DAILY_TABLE)
     return (stored.where(F.col("as_of").between(F.lit(d1), F.lit(d2)))
                   .select("as_of", *schemas.SUMMARY_COLUMNS))
 
@@ -156,6 +161,6 @@ def top_films_history(store: ReportStore, daily: DataFrame, d1: dt.date, d2: dt.
     days = daily.where(F.col("as_of").between(F.lit(d1), F.lit(d2)))
     ranked = top_k_per_group(days, ["as_of"], k).select("as_of", "ranking", *schemas.SUMMARY_COLUMNS)
     store.replace_partitions(DAILY_TOP_TABLE, ranked, "as_of", days_between_dates(d1, d2))
-    stored = store.read_partitioned(DAILY_TOP_TABLE)
+    stored = store.read(DAILY_TOP_TABLE)
     return (stored.where(F.col("as_of").between(F.lit(d1), F.lit(d2)))
                   .select("as_of", "ranking", *schemas.SUMMARY_COLUMNS))

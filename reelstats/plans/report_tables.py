@@ -1,23 +1,16 @@
 """The stored detail and summary tables and the jobs that change them.
 
-``ReportTables`` owns three snapshot tables in a :class:`ReportStore`:
+``ReportTables`` owns three tables in a :class:`ReportStore`:
 
 * ``quarterly_detailed_report``: the 13-column detail of the loaded window;
 * ``quarterly_summary_report``: the per-film summary of the stored detail;
 * ``detail_quarantine``: joined rows kept out of the detail, with a reason.
 
-The stored detail is a base snapshot plus a change log (merge on read).  The
-full reload writes a new base, which starts an empty log, and then the summary
-computed from the stored detail read back, so the summary always describes
-what was stored.  Changes to the detail (inserts, updates, deletes, change
-feeds) append one log step of signed rows: +n for added rows and -n for the
-removals that find a row at that moment, so each step applies in order and the
-write grows with the change, not with the table.  Reading the detail adds the
-net log weights to the base multiplicities; :meth:`compact_detail` folds the
-log into a new base.  After a change only the summary rows of the films it
-touches are replaced.  There is no transaction across the tables: one writer
-is assumed, readers may briefly see the previous summary, and
-:meth:`repair_summary` restores agreement after an interrupted job.
+Detail and summary are partitioned by a hash of the film.  A change rewrites only the
+partitions of the films that it touches, in the detail first and then in the summary,
+which is computed from the stored detail, so that it always describes what was stored.
+There is no transaction across the tables: one writer is assumed, readers may briefly see
+the previous summary, and :meth:`repair_summary` restores agreement after an interrupted job.
 """
 
 from __future__ import annotations
@@ -34,7 +27,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..operators import buckets as bk
 from ..operators import changes as ch
-from ..operators.refresh import refresh_for_keys, rows_for_keys, rows_without_keys
+from ..operators.refresh import refresh_for_keys, rows_without_keys
 from ..operators.summarize import summarize
 from ..sources.catalog import Sources
 from ..sources.store import ReportStore
@@ -47,10 +40,6 @@ CHANGE_QUARANTINE_TABLE = "change_quarantine"
 
 QUARANTINE_SCHEMA = T.StructType(
     list(schemas.DETAIL.fields) + [T.StructField("reason", T.StringType())])
-LOG_SCHEMA = T.StructType(
-    list(schemas.DETAIL.fields) + [T.StructField("weight", T.LongType()),
-                                   T.StructField("step", T.IntegerType())])
-
 _FILM_KEY = ["film_id"]
 
 
@@ -91,14 +80,12 @@ class ReportTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = ReportStore(spark, root)
-        self._detail_plans: dict[tuple, DataFrame] = {}
 
     # -- table management ------------------------------------------------
     def create_report_tables(self) -> None:
         """Create the detail, summary and quarantine tables unless present."""
-        if not self.store.exists(DETAIL_TABLE):
-            self._write_detail(self.spark.createDataFrame([], schemas.DETAIL))
-        self.store.create(SUMMARY_TABLE, schemas.SUMMARY)
+        self.store.create(DETAIL_TABLE, bk.BUCKETED_DETAIL, [bk.BUCKET_COLUMN])
+        self.store.create(SUMMARY_TABLE, bk.BUCKETED_SUMMARY, [bk.BUCKET_COLUMN])
         self.store.create(QUARANTINE_TABLE, QUARANTINE_SCHEMA)
 
     def drop_report_tables(self) -> None:
@@ -116,80 +103,36 @@ class ReportTables:
         return self.spark.createDataFrame(
             rows, "table_name string, position int, column_name string, data_type string, stored_rows bigint")
 
-    def _log_name(self) -> str:
-        return f"{DETAIL_TABLE}_changes/base={self.store.current_version(DETAIL_TABLE)}"
-
-    def detail_log(self) -> DataFrame:
-        """Signed log rows of the current base: detail columns, weight, step."""
-        return self.store.read_partitioned(self._log_name(), LOG_SCHEMA)
-
-    def _base(self, buckets: list[int] | None = None) -> DataFrame:
-        base = self.store.read(DETAIL_TABLE, bk.BUCKETED_DETAIL)
-        if buckets is not None:
-            base = bk.in_buckets(base, buckets)
-        return base.select(*schemas.DETAIL_COLUMNS)
-
     def detail(self, buckets: list[int] | None = None) -> DataFrame:
-        """The stored detail: the base snapshot with the net log weights applied.
-
-        With ``buckets``, only the rows of films in those buckets (the base
-        partitions of other buckets are never read).  The plan is built once
-        per stored state (base version and log steps).
-        """
-        state = (self.store.current_version(DETAIL_TABLE),
-                 tuple(self.store.partition_values(self._log_name(), "step")),
-                 None if buckets is None else tuple(buckets))
-        if state in self._detail_plans:
-            return self._detail_plans[state]
-        base = self._base(buckets)
-        if not state[1]:
-            plan = base
-        else:
-            net = (self.detail_log().groupBy(*schemas.DETAIL_COLUMNS)
-                   .agg(F.sum("weight").cast("bigint").alias("weight")))
-            if buckets is not None:
-                net = bk.of_films(net, buckets)
-            added = ch.replicate(net)
-            removed = ch.replicate(net.withColumn("weight", -F.col("weight")))
-            plan = ch.apply_images(base, added, removed)
-        self._detail_plans[state] = plan
-        return plan
+        """The stored detail, or only the rows of films in ``buckets``: other partitions are not read."""
+        return bk.in_buckets(self.store.read(DETAIL_TABLE), buckets).select(*schemas.DETAIL_COLUMNS)
 
     def detail_for_films(self, films: DataFrame) -> DataFrame:
         """Stored detail rows of the films' buckets (a superset of their rows)."""
         return self.detail(bk.bucket_ids(films))
 
-    def summary(self) -> DataFrame:
-        return self.store.read(SUMMARY_TABLE)
+    def summary(self, buckets: list[int] | None = None) -> DataFrame:
+        return bk.in_buckets(self.store.read(SUMMARY_TABLE), buckets).select(*schemas.SUMMARY_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         return self.store.read(QUARANTINE_TABLE)
 
-    def _write_detail(self, df: DataFrame) -> DataFrame:
-        """Write a new base snapshot, partitioned by film bucket; its log starts empty."""
-        stored = self.store.write(DETAIL_TABLE, bk.with_bucket(df), partition_by=bk.BUCKET_COLUMN,
-                                  schema=bk.BUCKETED_DETAIL)
-        return stored.select(*schemas.DETAIL_COLUMNS)
-
     def load_detail(self, df: DataFrame) -> DataFrame:
-        """Store ``df`` as the whole detail (a new base with an empty log)."""
-        return self._write_detail(df)
-
-    def _append_change(self, signed: DataFrame) -> None:
-        """Append one step of signed rows to the log."""
-        name = self._log_name()
-        steps = self.store.partition_values(name, "step")
-        step = (max(steps) + 1) if steps else 1
-        rows = signed.where(F.col("weight") != 0).select(
-            *schemas.DETAIL_COLUMNS, F.col("weight").cast("bigint"), F.lit(step).alias("step"))
-        self.store.write_partitions(name, rows, "step")
+        """Store ``df`` as the whole detail."""
+        self.store.write(DETAIL_TABLE, bk.with_bucket(df.select(*schemas.DETAIL_COLUMNS)), [bk.BUCKET_COLUMN])
+        return self.detail()
 
     def _write_summary(self, df: DataFrame) -> DataFrame:
-        return self.store.write(SUMMARY_TABLE, df.select(*schemas.SUMMARY_COLUMNS))
+        self.store.write(SUMMARY_TABLE, bk.with_bucket(df.select(*schemas.SUMMARY_COLUMNS)), [bk.BUCKET_COLUMN])
+        return self.summary()
+
+    def _change_images(self, added: DataFrame, removed: DataFrame) -> None:
+        """Add and remove detail rows; only the partitions of their films are rewritten."""
+        buckets = bk.bucket_ids(added.select("film_id").unionByName(removed.select("film_id")))
+        self._replace(DETAIL_TABLE, ch.apply_images(self.detail(buckets), added, removed), buckets)
 
-    def compact_detail(self) -> DataFrame:
-        """Fold the change log into a new base snapshot."""
-        return self._write_detail(self.detail())
+    def _replace(self, table: str, rows: DataFrame, buckets: list[int]) -> None:
+        self.store.replace_partitions(table, bk.with_bucket(rows), bk.BUCKET_COLUMN, buckets)
 
     # -- full reloads ----------------------------------------------------
     def quarterly_extraction(self, src: Sources, start: dt.date = schemas.DEFAULT_START,
@@ -203,7 +146,7 @@ class ReportTables:
         """
         joined = detail_with_violations(src, start, end).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stored = self._write_detail(conforming(joined))
+            stored = self.load_detail(conforming(joined))
             self.store.write(QUARANTINE_TABLE, violations(joined))
         finally:
             joined.unpersist()
@@ -227,7 +170,7 @@ class ReportTables:
         """Work in the rentals written and the payments made after ``since``.
 
         The rows of every rental that either names are joined anew and compared with the
-        stored ones, and only the difference is logged.  So a repeated or interrupted
+        stored ones, and only the difference is applied.  So a repeated or interrupted
         load adds nothing twice, and a rental whose return was corrected loses its old rows.
         """
         late = (src.rental.where(F.col("last_update") > moment(since)).select("rental_id")
@@ -242,13 +185,14 @@ class ReportTables:
         stored = ch.counted(of_touched(self.detail()), "weight").withColumn("weight", -F.col("weight"))
         net = (ch.counted(conforming(joined), "weight").unionByName(stored)
                .groupBy(*schemas.DETAIL_COLUMNS).agg(F.sum("weight").alias("weight"))
-               .where("weight <> 0").persist(StorageLevel.MEMORY_AND_DISK))
+               .where("weight <> 0").checkpoint())
         try:
-            self.store.write(QUARANTINE_TABLE, of_touched(self.quarantine(), "left_anti").unionByName(violations(joined)))
-            self._append_change(net)
+            quarantine = of_touched(self.quarantine(), "left_anti").unionByName(violations(joined))
+            self.store.write(QUARANTINE_TABLE, quarantine.checkpoint())
+            self._change_images(ch.replicate(net), ch.replicate(net.withColumn("weight", -F.col("weight"))))
             return self.refresh_films(net.select("film_id"))
         finally:
-            for rows in (net, joined, touched):
+            for rows in (joined, touched):
                 rows.unpersist()
 
     def repair_summary(self) -> DataFrame:
@@ -257,31 +201,31 @@ class ReportTables:
 
     def truncate_detail(self) -> DataFrame:
         """Empty the detail; the summary is emptied with it.  Schemas are kept."""
-        self._write_detail(self.spark.createDataFrame([], schemas.DETAIL))
-        return self.store.truncate(SUMMARY_TABLE)
+        self.store.truncate(DETAIL_TABLE)
+        self.store.truncate(SUMMARY_TABLE)
+        return self.summary()
 
     # -- key-scoped maintenance -----------------------------------------
     def refresh_films(self, films: DataFrame) -> DataFrame:
         """Replace the stored summary rows of ``films`` from the stored detail.
 
         The film set is materialised and counted once, which proves the bound
-        for broadcasting it in both the anti and the semi join.
+        for broadcasting it in both the anti and the semi join.  Only the summary
+        partitions of their buckets are written.
         """
         films = films.select("film_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             count, buckets = bk.count_and_buckets(films)
-            fresh = refresh_for_keys(self.summary(), self.detail(buckets), films,
+            fresh = refresh_for_keys(self.summary(buckets), self.detail(buckets), films,
                                      _FILM_KEY, summarize, keys_rows=count)
-            return self._write_summary(fresh)
+            self._replace(SUMMARY_TABLE, fresh, buckets)
+            return self.summary()
         finally:
             films.unpersist()
 
     def change_detail(self, clean: DataFrame) -> None:
         """Apply clean changes to the stored detail as multisets."""
-        removed = ch.before_images(clean)
-        current = self.detail_for_films(removed.select("film_id"))
-        signed = ch.effective_images(current, ch.after_images(clean), removed)
-        self._append_change(signed)
+        self._change_images(ch.after_images(clean), ch.before_images(clean))
 
     def apply_changes(self, clean: DataFrame) -> DataFrame:
         """Apply clean changes to the detail, then refresh the films they touch."""
@@ -304,28 +248,22 @@ class ReportTables:
     def insert_rows(self, rows: DataFrame) -> DataFrame:
         """Append detail rows as given, then refresh their films."""
         rows = rows.select(*schemas.DETAIL_COLUMNS)
-        self._append_change(ch.counted(rows, "weight"))
+        self.store.append(DETAIL_TABLE, bk.with_bucket(rows))
         return self.refresh_films(rows.select("film_id"))
 
     def delete_films(self, films: DataFrame) -> DataFrame:
         """Delete every detail row of ``films``; NULL film ids are never deleted."""
         films = films.where(F.col("film_id").isNotNull()).select("film_id")
-        gone = ch.counted(rows_for_keys(self.detail_for_films(films), films, _FILM_KEY), "weight")
-        self._append_change(gone.withColumn("weight", -F.col("weight")))
-        return self._write_summary(rows_without_keys(self.summary(), films, _FILM_KEY))
+        buckets = bk.bucket_ids(films)
+        self._replace(DETAIL_TABLE, rows_without_keys(self.detail(buckets), films, _FILM_KEY), buckets)
+        self._replace(SUMMARY_TABLE, rows_without_keys(self.summary(buckets), films, _FILM_KEY), buckets)
+        return self.summary()
 
     def update_payments(self, rental_id: int, amount) -> DataFrame:
         """Set amount_paid on every detail row of one rental, then refresh its films."""
-        old = self.detail().where(F.col("rental_id") == F.lit(rental_id))
-        old = old.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            new = old.withColumn("amount_paid", F.lit(amount).cast("decimal(5,2)"))
-            signed = ch.counted(new, "weight").unionByName(
-                ch.counted(old, "weight").withColumn("weight", -F.col("weight")))
-            net = signed.groupBy(*schemas.DETAIL_COLUMNS).agg(F.sum("weight").alias("weight"))
-            films = old.select("film_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-            films.count()
-            self._append_change(net)
-            return self.refresh_films(films)
-        finally:
-            old.unpersist()
+        chosen = F.col("rental_id").eqNullSafe(F.lit(rental_id))
+        films = self.detail().where(chosen).select("film_id").distinct().checkpoint()
+        buckets = bk.bucket_ids(films)
+        paid = F.when(chosen, F.lit(amount).cast("decimal(5,2)")).otherwise(F.col("amount_paid"))
+        self._replace(DETAIL_TABLE, self.detail(buckets).withColumn("amount_paid", paid), buckets)
+        return self.refresh_films(films)

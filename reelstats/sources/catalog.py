@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from .. import schemas
-from .store import hadoop_path
 
 SOURCE_TABLES = ("category", "film_category", "film", "inventory", "rental", "payment")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, so that the same code works on HDFS, object stores and local disks."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

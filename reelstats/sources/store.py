@@ -1,169 +1,112 @@
-"""Stored report tables on Parquet.
+"""Stored report tables: managed Spark tables in a database of their own.
 
-Parquet files cannot be updated in place, and Spark refuses to overwrite a path
-that the same plan reads.  A report table is therefore a folder of immutable
-snapshots, ``<root>/<table>/v=<n>``; a write materialises the new contents as
-snapshot ``n + 1`` and the table's current contents are its newest committed
-snapshot (the one with Spark's ``_SUCCESS`` marker).  This gives:
+``ReportStore(spark, root)`` is a database whose tables lie below the folder ``root``.
+Spark's catalog does the rest: dropping a table deletes its data, and a partition is
+replaced by overwriting it, which leaves all others as they are.  A partition is written
+aside and moved into place when the write succeeds, so it may be computed from the very
+table that it belongs to.
 
-* rewrites that read the table they replace (anti join + union, then write);
-* atomic replacement for readers: a half-written snapshot is never current;
-* cut lineage: reading a snapshot back starts a fresh plan from files.
-
-Tables that keep one partition per day or quarter are plain partitioned
-Parquet folders written with dynamic partition overwrite, so rebuilding a
-partition replaces only that partition.
-
-Old snapshots are never deleted by this module; retention is left to the
-operator of the storage.  File system access goes through Hadoop's
-``FileSystem`` so the same code works on HDFS, object stores and local disks.
+Rows read from a table must be used before the table changes; ``checkpoint()`` those that
+are needed for longer.  A catalog that outlives the session (a Hive metastore) is needed
+to find the tables again in a later one.
 """
 
 from __future__ import annotations
 
-import re
+import hashlib
+from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SNAPSHOT = re.compile(r"^v=(\d+)$")
-_DROPPED = re.compile(r"^_dropped=(\d+)$")
-
-
-def hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
-# Flag column of the placeholder rows in replaceable partitions.
-PLACEHOLDER = "_placeholder"
+#: A table option: overwriting rows replaces only the partitions that they belong to.
+REPLACE_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
 
 
 class ReportStore:
-    """A folder of stored report tables (detail, summary, quarantine, ...)."""
+    """The stored tables below one folder (detail, summary, quarantine, ...)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = f"reelstats_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        location = self.root.replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
+
+    def _name(self, table: str) -> str:
+        return f"{self.database}.{table}"
 
-    # -- snapshot tables -------------------------------------------------
-    def table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _listing(self, name: str) -> tuple[list[tuple[int, bool]], int]:
-        """Snapshot versions with their commit state, and the last drop mark."""
-        fs, base = hadoop_path(self.spark, self.table_dir(name))
-        if not fs.exists(base):
-            return [], 0
-        found, dropped = [], 0
-        for status in fs.listStatus(base):
-            entry = status.getPath().getName()
-            match = _SNAPSHOT.match(entry)
-            if match and status.isDirectory():
-                committed = fs.exists(status.getPath().suffix("/_SUCCESS"))
-                found.append((int(match.group(1)), committed))
-            drop = _DROPPED.match(entry)
-            if drop:
-                dropped = max(dropped, int(drop.group(1)))
-        return sorted(found), dropped
-
-    def current_version(self, name: str) -> int | None:
-        snapshots, dropped = self._listing(name)
-        committed = [v for v, ok in snapshots if ok and v > dropped]
-        return committed[-1] if committed else None
-
-    def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
-
-    def create(self, name: str, schema: T.StructType) -> None:
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self._name(table))
+
+    def create(self, table: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table empty with ``schema`` unless it exists already."""
-        if not self.exists(name):
-            self.write(name, self.spark.createDataFrame([], schema))
+        if not self.exists(table):
+            self.write(table, self.spark.createDataFrame([], schema), partition_by)
 
-    def write(self, name: str, df: DataFrame, partition_by: str | None = None,
-              schema: T.StructType | None = None) -> DataFrame:
-        """Replace the table's contents with ``df``; return the stored rows.
+    def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the table, whatever its columns were, with ``df``; return the stored rows.
 
-        With ``partition_by`` the snapshot is partitioned by that column (read it
-        back with ``schema`` so that an empty snapshot still has its columns).  Rows
-        are gathered by it first, so that not every task writes a file into every partition.
+        ``df`` must not read the table itself.  Rows are gathered by the partition columns
+        first, so that not every task writes a file into every partition.
         """
-        snapshots, dropped = self._listing(name)
-        nxt = max([v for v, _ in snapshots] + [dropped]) + 1
-        path = f"{self.table_dir(name)}/v={nxt}"
         if partition_by:
-            df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-        else:
-            df.write.parquet(path)
-        return self.read(name, schema)
-
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        version = self.current_version(name)
-        if version is None:
-            raise FileNotFoundError(f"report table {name!r} does not exist under {self.root}")
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.table_dir(name)}/v={version}")
-
-    def truncate(self, name: str) -> DataFrame:
+            df = df.hint("rebalance", *partition_by)
+        df.write.mode("overwrite").options(**REPLACE_PARTITIONS).partitionBy(*partition_by).saveAsTable(self._name(table))
+        return self.read(table)
+
+    def read(self, table: str) -> DataFrame:
+        if not self.exists(table):
+            raise FileNotFoundError(f"report table {table!r} does not exist under {self.root}")
+        self.spark.catalog.refreshTable(self._name(table))  # a stream writes through a session of its own
+        return self.spark.table(self._name(table))
+
+    def append(self, table: str, df: DataFrame) -> None:
+        df.select(self.read(table).columns).write.insertInto(self._name(table))
+
+    def truncate(self, table: str) -> DataFrame:
         """Empty the table, keeping its schema and column order."""
-        schema = self.read(name).schema
-        return self.write(name, self.spark.createDataFrame([], schema))
+        return self.write(table, self.spark.createDataFrame([], self.read(table).schema), self.partition_columns(table))
 
-    def drop(self, name: str) -> None:
-        """Make the table absent: reads fail until it is created again.
+    def drop(self, table: str) -> None:
+        """Delete the table with its data, if it exists."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
 
-        A drop mark hides every snapshot at or below it; no file is removed.
-        """
-        snapshots, dropped = self._listing(name)
-        if not snapshots:
-            return
-        top = max([v for v, _ in snapshots] + [dropped])
-        fs, mark = hadoop_path(self.spark, f"{self.table_dir(name)}/_dropped={top}")
-        fs.mkdirs(mark)
-
-    # -- partitioned history tables -------------------------------------
-    def replace_partitions(self, name: str, df: DataFrame, partition_col: str, values: list) -> None:
-        """Replace the partitions of ``values`` with the rows of ``df``, which may have none for some.
-
-        Each gets one placeholder row, so that a partition without rows is overwritten too.
-        """
-        kind = T.StructType([df.schema[partition_col]])
-        marks = self.spark.createDataFrame([(v,) for v in values], kind).withColumn(PLACEHOLDER, F.lit(True))
-        rows = df.withColumn(PLACEHOLDER, F.lit(False)).unionByName(marks, allowMissingColumns=True)
-        self.write_partitions(name, rows.hint("rebalance", partition_col), partition_col)
-
-    def write_partitions(self, name: str, df: DataFrame, partition_col: str) -> None:
-        """Overwrite only the partitions of ``name`` present in ``df``."""
-        (df.write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(partition_col)
-           .parquet(self.table_dir(name)))
-
-    def partition_values(self, name: str, column: str) -> list[int]:
-        """Integer values of the ``column=<n>`` partitions present in a table."""
-        fs, path = hadoop_path(self.spark, self.table_dir(name))
-        if not fs.exists(path):
+    # -- partitions ------------------------------------------------------
+    def partition_columns(self, table: str) -> list[str]:
+        return [column.name for column in self.spark.catalog.listColumns(self._name(table)) if column.isPartition]
+
+    def partitions(self, table: str) -> list[dict[str, str]]:
+        """The values of the partition columns, as text, of every partition."""
+        if not self.exists(table):
+            return []
+        rows = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
+        return [dict(part.split("=", 1) for part in row["partition"].split("/")) for row in rows]
+
+    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
+        """Replace the partitions that ``df`` has rows for; it may read the table itself."""
+        df = df.select(self.read(table).columns).hint("rebalance", *self.partition_columns(table))
+        df.write.mode("overwrite").insertInto(self._name(table))
+
+    def replace_partitions(self, table: str, df: DataFrame, column: str, values: Sequence) -> list:
+        """Replace the partitions of ``values`` with the rows of ``df``; drop and return those it has no rows for."""
+        if not values:
             return []
-        prefix = f"{column}="
-        values = []
-        for status in fs.listStatus(path):
-            entry = status.getPath().getName()
-            if status.isDirectory() and entry.startswith(prefix):
-                raw = entry[len(prefix):]
-                if raw.lstrip("-").isdigit():
-                    values.append(int(raw))
-        return sorted(values)
-
-    def read_partitioned(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read a partitioned table, without placeholders; with ``schema``, a table not written yet reads empty."""
-        if schema is None:
-            stored = self.spark.read.parquet(self.table_dir(name))
-            return stored.where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER) if PLACEHOLDER in stored.columns else stored
-        fs, path = hadoop_path(self.spark, self.table_dir(name))
-        if not fs.exists(path) or not any(not s.getPath().getName().startswith(("_", "."))
-                                          for s in fs.listStatus(path)):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.table_dir(name))
+        if not self.exists(table):
+            self.create(table, df.schema, [column])
+        rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            filled = {row[0] for row in rows.select(column).distinct().collect()}
+            self.overwrite_partitions(table, rows)
+        finally:
+            rows.unpersist()
+        emptied = [value for value in values if value not in filled]
+        self.drop_partitions(table, [{column: value} for value in emptied])
+        return emptied
+
+    def drop_partitions(self, table: str, partitions: Sequence[dict]) -> None:
+        """Delete partitions with their data; ones that do not exist are ignored."""
+        if partitions:
+            named = ", ".join("PARTITION (" + ", ".join(f"{c} = '{v}'" for c, v in part.items()) + ")" for part in partitions)
+            self.spark.sql(f"ALTER TABLE {self._name(table)} DROP IF EXISTS {named}")

@@ -6,20 +6,17 @@ order and in micro-batches of any size.  The pipeline per micro-batch:
 1. ``dropDuplicates("change_id")`` in the streaming plan: a change id counts
    once even when a copy arrives in a later batch or after a restart (the seen
    ids live in the checkpointed state store).
-2. ``foreachBatch``: malformed changes are appended to a quarantine and clean
-   ones to the change log, each as the partition ``epoch=<batch id>`` written
-   with dynamic overwrite.  A batch replayed after a failure rewrites the same
-   partitions with the same rows, so it is applied exactly once.
-3. The stored detail is the loaded base detail plus the change log, applied as
-   multisets ((base + after images) - before images, each before image
-   removing at most one equal row).  Because the log keeps every change, a
-   before image cancels its row even when that row arrives in a later batch,
-   and the result does not depend on batch sizes or arrival order.
-4. Only what the batch touches is recomputed: the summary partials of the films
-   named by its images (from their film buckets only); the summary, the genre
-   table and the top list are derived from the partials, and store revenue
-   adds the change of the touched rentals to the previous batch's totals.  Each output is written as a new snapshot, so a
-   reader never sees a half-applied batch.
+2. ``foreachBatch``: malformed changes go to a quarantine.  The images of the others
+   become detail rows with a signed count, stored by film bucket and batch beside the
+   loaded detail (:class:`~reelstats.sources.epochs.EpochTable`).  A batch replayed
+   after a failure replaces its own rows, so it is applied exactly once.
+3. The current detail is the sum of all counts: a row with a positive sum stands in it
+   so many times.  A before image can therefore cancel a row that arrives in a later
+   batch, and the result does not depend on batch sizes or arrival order.
+4. Only what the batch touches is recomputed, from the partitions of its films: their
+   summary partials and the summary partitions that hold them.  The genre table and the
+   top list are derived from these, and store revenue adds the change of the touched
+   rentals to the previous batch's totals.
 
 The stream needs no watermark: old detail rows can change at any time, and
 the state is one id per change.
@@ -42,18 +39,16 @@ from ..operators.refresh import rows_for_keys, rows_without_keys
 from ..operators.summarize import finalize_summary, summary_partials
 from ..plans import reports
 from ..sources.catalog import stream_table
+from ..sources.epochs import LOADED, EpochTable
 from ..sources.store import ReportStore
 
-BASE_TABLE = "stream_base_detail"
-LOG_TABLE = "detail_change_log"
+DETAIL_TABLE = "stream_detail_counts"
 QUARANTINE_TABLE = "stream_change_quarantine"
 PARTIALS_TABLE = "stream_summary_partials"
 SUMMARY_TABLE = "stream_summary"
 GENRE_TABLE = "stream_genre_summary"
 TOP_TABLE = "stream_top_films"
 REVENUE_TABLE = "stream_store_revenue"
-# Epoch under which the totals of the loaded base detail are stored.
-BASE_EPOCH = -1
 
 OUTPUTS = ("summary", "genres", "top", "revenue")
 
@@ -112,50 +107,47 @@ class ChangeFeedMaintainer:
         self.store = ReportStore(spark, root)
         self.outputs = tuple(outputs)
         self.k = top_k_size
+        counted = T.StructType([*schemas.DETAIL.fields, T.StructField("weight", T.LongType())])
+        self.counts = EpochTable(self.store, DETAIL_TABLE, counted, ["weight"])
+        self.store.create(QUARANTINE_TABLE, T.StructType([
+            *schemas.CHANGES.fields, T.StructField("reason", T.StringType()), T.StructField("epoch", T.LongType())]), ["epoch"])
 
     # -- setup -----------------------------------------------------------
     def load_base(self, detail: DataFrame) -> None:
         """Store the loaded detail and the reports computed from it."""
-        base = self.store.write(BASE_TABLE, bk.with_bucket(detail), partition_by=bk.BUCKET_COLUMN,
-                                schema=bk.BUCKETED_DETAIL).select(*schemas.DETAIL_COLUMNS)
+        self.counts.write(ch.counted(detail, "weight"), LOADED)
         if self._uses_partials():
-            self._publish(self.store.write(PARTIALS_TABLE, summary_partials(base)))
+            partials = summary_partials(self.current_detail())
+            self.store.write(PARTIALS_TABLE, bk.with_bucket(partials), [bk.BUCKET_COLUMN])
+            self._publish(None)
         if "revenue" in self.outputs:
-            totals = store_totals(base).withColumn("epoch", F.lit(BASE_EPOCH).cast("bigint"))
-            self.store.write_partitions(REVENUE_TABLE, totals, "epoch")
+            totals = store_totals(self.current_detail()).withColumn("epoch", F.lit(LOADED).cast("bigint"))
+            self.store.write(REVENUE_TABLE, totals, ["epoch"])
 
     def _uses_partials(self) -> bool:
         return any(o in self.outputs for o in ("summary", "top", "genres"))
 
-    def _publish(self, partials: DataFrame) -> None:
-        """Write the summary, top list and genre table derived from the partials."""
+    def _publish(self, buckets: list[int] | None) -> None:
+        """Write the summary of some film buckets, or all, and the top list and genre table."""
+        partials = self.store.read(PARTIALS_TABLE)
         if "summary" in self.outputs or "top" in self.outputs:
-            summary = self.store.write(SUMMARY_TABLE, finalize_summary(partials))
+            fresh = bk.with_bucket(finalize_summary(bk.in_buckets(partials, buckets)))
+            if buckets is None:
+                self.store.write(SUMMARY_TABLE, fresh, [bk.BUCKET_COLUMN])
+            else:
+                self.store.replace_partitions(SUMMARY_TABLE, fresh, bk.BUCKET_COLUMN, buckets)
             if "top" in self.outputs:
-                self.store.write(TOP_TABLE, top_k(summary, self.k))
+                self.store.write(TOP_TABLE, top_k(self.summary(), self.k))
         if "genres" in self.outputs:
             self.store.write(GENRE_TABLE, reports.genre_summary_from_partials(partials))
 
-    @staticmethod
-    def _log_schema() -> T.StructType:
-        return T.StructType(list(schemas.CHANGES.fields) + [T.StructField("epoch", T.LongType())])
-
     # -- reads -----------------------------------------------------------
-    def change_log(self) -> DataFrame:
-        return self.store.read_partitioned(LOG_TABLE, self._log_schema())
-
-    def _base(self, buckets: list[int] | None = None) -> DataFrame:
-        base = self.store.read(BASE_TABLE, bk.BUCKETED_DETAIL)
-        if buckets is not None:
-            base = bk.in_buckets(base, buckets)
-        return base.select(*schemas.DETAIL_COLUMNS)
-
     def current_detail(self) -> DataFrame:
-        """The stored detail: base detail with every logged change applied."""
-        return ch.apply_changes(self._base(), self.change_log())
+        """The stored detail: the loaded rows with every change applied."""
+        return ch.replicate(self.counts.totals(self.counts.read()))
 
     def summary(self) -> DataFrame:
-        return self.store.read(SUMMARY_TABLE)
+        return self.store.read(SUMMARY_TABLE).select(*schemas.SUMMARY_COLUMNS)
 
     def genres(self) -> DataFrame:
         return self.store.read(GENRE_TABLE)
@@ -165,106 +157,73 @@ class ChangeFeedMaintainer:
 
     def revenue(self) -> DataFrame:
         """Revenue per store as of the last applied batch."""
-        latest = max(self._revenue_epochs(), default=BASE_EPOCH)  # no stored totals: the detail is empty
-        totals = self.store.read_partitioned(REVENUE_TABLE, REVENUE_SCHEMA)
-        return finalize_store_totals(totals.where(F.col("epoch") == F.lit(latest)))
+        return finalize_store_totals(self._revenue_before(None))
 
-    def _revenue_epochs(self) -> list[int]:
-        return self.store.partition_values(REVENUE_TABLE, "epoch")
+    def _revenue_before(self, epoch: int | None) -> DataFrame:
+        """Store totals as the last batch before ``epoch``, or the last of all, left them."""
+        stored = [int(part["epoch"]) for part in self.store.partitions(REVENUE_TABLE)]
+        latest = max((e for e in stored if epoch is None or e < epoch), default=LOADED)
+        return self.store.read(REVENUE_TABLE).where(F.col("epoch") == F.lit(latest)).drop("epoch")
 
     def quarantine(self) -> DataFrame:
-        schema = T.StructType(list(self._log_schema().fields[:-1])
-                              + [T.StructField("reason", T.StringType()),
-                                 T.StructField("epoch", T.LongType())])
-        return self.store.read_partitioned(QUARANTINE_TABLE, schema)
+        return self.store.read(QUARANTINE_TABLE)
 
     def compact_detail(self) -> DataFrame:
-        """Materialise the current detail as a stored detail snapshot."""
+        """Store the current detail as a plain table."""
         return self.store.write("stream_detail", self.current_detail())
 
     # -- per batch -------------------------------------------------------
-    def _detail_for(self, key: str, keys_df: DataFrame, keys_rows: int | None = None,
-                    buckets: list[int] | None = None) -> DataFrame:
-        """Current detail rows whose ``key`` is in ``keys_df`` (null-safe).
-
-        Multiset arithmetic is per whole row and ``key`` is a column of the row,
-        so restricting base and log images to the keys first is exact.
-        """
-        log = self.change_log()
-        if key == "film_id" and buckets is None:
-            buckets = bk.bucket_ids(keys_df)
-        base = rows_for_keys(self._base(buckets), keys_df, [key], keys_rows)
-        added = rows_for_keys(ch.after_images(log), keys_df, [key], keys_rows)
-        removed = rows_for_keys(ch.before_images(log), keys_df, [key], keys_rows)
-        return ch.apply_images(base, added, removed)
-
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
-        self._current_epoch = epoch
         batch = batch.persist()
         try:
-            epoch_col = F.lit(epoch).cast("bigint").alias("epoch")
-            bad = batch.where(~ch.well_formed()).select("*", F.lit("malformed_change").alias("reason"),
-                                                        epoch_col)
-            self.store.write_partitions(QUARANTINE_TABLE, bad, "epoch")
-            clean = batch.where(ch.well_formed())
-            self.store.write_partitions(LOG_TABLE, clean.select("*", epoch_col), "epoch")
-            images = ch.signed_images(clean).persist()
+            bad = batch.where(~ch.well_formed()).withColumn("reason", F.lit("malformed_change"))
+            self.store.overwrite_partitions(QUARANTINE_TABLE, bad.withColumn("epoch", F.lit(epoch).cast("bigint")))
+            self.counts.merge(before=epoch)
+            images = self.counts.totals(ch.signed_images(batch.where(ch.well_formed()))).persist()
             try:
-                self._refresh_outputs(images)
+                self.counts.write(images, epoch)
+                if self._uses_partials():
+                    self._refresh_partials(images)
+                if "revenue" in self.outputs:
+                    self._refresh_revenue(images, epoch)
             finally:
                 images.unpersist()
         finally:
             batch.unpersist()
 
-    def _refresh_outputs(self, images: DataFrame) -> None:
-        if self._uses_partials():
-            # Summary partials are additive per group and a group belongs to one
-            # film, so only the touched films' groups are recomputed, from the
-            # touched buckets of the detail; summary, top list and genres all
-            # derive from the partials.
-            films = images.select("film_id").distinct().persist()
-            try:
-                n, buckets = bk.count_and_buckets(films)
-                fresh = summary_partials(self._detail_for("film_id", films, n, buckets))
-                kept = rows_without_keys(self.store.read(PARTIALS_TABLE), films, ["film_id"], n)
-                partials = self.store.write(PARTIALS_TABLE, kept.unionByName(fresh))
-            finally:
-                films.unpersist()
-            self._publish(partials)
-        if "revenue" in self.outputs:
-            self._refresh_revenue(images)
-
-    def _state_for_rentals(self, rentals: DataFrame, n: int, through_epoch: int) -> DataFrame:
-        """Detail rows of ``rentals`` after the log epochs up to ``through_epoch``."""
-        log = self.change_log().where(F.col("epoch") <= F.lit(through_epoch))
-        base = rows_for_keys(self._base(), rentals, ["rental_id"], n)
-        added = rows_for_keys(ch.after_images(log), rentals, ["rental_id"], n)
-        removed = rows_for_keys(ch.before_images(log), rentals, ["rental_id"], n)
-        return ch.apply_images(base, added, removed)
+    def _refresh_partials(self, images: DataFrame) -> None:
+        """Recompute the partials of the touched films, reading and writing only their buckets."""
+        films = images.select("film_id").distinct().persist()
+        try:
+            n, buckets = bk.count_and_buckets(films)
+            current = self.counts.totals(rows_for_keys(self.counts.read(buckets), films, ["film_id"], n)).where("weight > 0")
+            kept = rows_without_keys(bk.in_buckets(self.store.read(PARTIALS_TABLE), buckets).drop(bk.BUCKET_COLUMN),
+                                     films, ["film_id"], n)
+            partials = kept.unionByName(summary_partials(current, weight=F.col("weight")))
+            self.store.replace_partitions(PARTIALS_TABLE, bk.with_bucket(partials), bk.BUCKET_COLUMN, buckets)
+            self._publish(buckets)
+        finally:
+            films.unpersist()
 
-    def _refresh_revenue(self, images: DataFrame) -> None:
+    def _refresh_revenue(self, images: DataFrame, epoch: int) -> None:
         """Previous store totals plus this batch's change on the rentals it touches.
 
         Keeping one genre per (rental, film) never crosses rentals, and each
         rental adds 0 or 1 to a store's distinct rentals, so store totals are
         sums over rentals and only the touched rentals need recomputing, before
-        and after this batch's log epoch.  The result is written as the
-        partition of this epoch, computed from the previous epoch's partition,
-        so a replayed batch writes the same rows again.
+        and after this batch.  The result is written as the partition of this epoch,
+        computed from the previous epoch's partition, so a replayed batch writes the same rows again.
         """
-        epoch = self._current_epoch
         rentals = images.select("rental_id").distinct().persist()
+        earlier = F.when(F.col("last") < F.lit(epoch), F.col("weight")).otherwise(0)
+        rows = (rows_for_keys(self.counts.read(), rentals, ["rental_id"]).groupBy(*schemas.DETAIL_COLUMNS)
+                .agg(F.sum(earlier).alias("before"), F.sum("weight").alias("after")).persist())
         try:
-            n = rentals.count()
-            before = store_totals(self._state_for_rentals(rentals, n, epoch - 1))
-            after = store_totals(self._state_for_rentals(rentals, n, epoch))
-            earlier = [e for e in self._revenue_epochs() if e < epoch]
-            previous = (self.store.read_partitioned(REVENUE_TABLE, REVENUE_SCHEMA)
-                        .where(F.col("epoch") == F.lit(max(earlier, default=BASE_EPOCH))).drop("epoch"))
-            totals = add_store_totals(add_store_totals(previous, after), before, sign=-1)
-            self.store.write_partitions(
-                REVENUE_TABLE, totals.withColumn("epoch", F.lit(epoch).cast("bigint")), "epoch")
+            before, after = (store_totals(ch.replicate(rows, when)) for when in ("before", "after"))
+            totals = add_store_totals(add_store_totals(self._revenue_before(epoch), after), before, sign=-1)
+            self.store.overwrite_partitions(REVENUE_TABLE, totals.withColumn("epoch", F.lit(epoch).cast("bigint")))
         finally:
+            rows.unpersist()
             rentals.unpersist()
 
     # -- the stream ------------------------------------------------------

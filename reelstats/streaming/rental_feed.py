@@ -1,30 +1,28 @@
 """Build a window's summary from rentals arriving as a stream.
 
-Rentals stream in from Parquet files; the catalogue and payments are read as
-tables (stream-static joins).  Each micro-batch's rentals are joined into
-detail rows exactly as the batch report does, filtered to the window and to
-the declared limits, and folded into the additive summary partials by a
-streaming aggregation whose running totals live in the checkpointed state
-store.  In ``update`` mode each batch emits the groups it changed with their
-new totals; ``foreachBatch`` replaces those groups in the stored summary.
-Totals are assigned, not added, so a batch replayed after a failure leaves
-the same table.
+Rentals stream in from Parquet files; the catalogue and payments are tables.  Each
+micro-batch is joined by the very plan of the batch report, so a copy that is rented far
+more than others is spread over many tasks.  Its additive summary partials are stored by
+film bucket and batch, and the summary partitions of the films in the batch are computed
+anew from them.  A batch that runs again after a failure replaces its own partials.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
-from ..functions.days import days_between
-from ..operators.refresh import rows_without_keys
-from ..operators.summarize import finalize_summary, partial_exprs
-from ..plans.detail import catalogue, returned_between, within_limits
+from ..operators import buckets as bk
+from ..operators.summarize import PARTIAL_COLUMNS, finalize_summary, summary_partials
+from ..plans.detail import detailed_report
 from ..sources.catalog import Sources, stream_table
+from ..sources.epochs import EpochTable
 from ..sources.store import ReportStore
 
 SUMMARY_TABLE = "streamed_rental_summary"
@@ -35,14 +33,10 @@ def read_rental_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return stream_table(spark, schemas.RENTAL, path, max_files_per_trigger)
 
 
-def streamed_detail(rentals: DataFrame, src: Sources, start: dt.date, end: dt.date) -> DataFrame:
-    """Conforming detail rows of streamed rentals returned in the window."""
-    windowed = (rentals.where(returned_between("return_date", start, end))
-                       .select("rental_id", "inventory_id", "rental_date", "return_date"))
-    payments = src.payment.select("rental_id", F.col("amount").alias("amount_paid"))
-    rows = windowed.join(payments, "rental_id").join(catalogue(src), "inventory_id")
-    return (rows.withColumn("days_rented", days_between(F.col("rental_date"), F.col("return_date")))
-                .where(within_limits()))
+def batch_detail(rentals: DataFrame, src: Sources, start: dt.date, end: dt.date) -> DataFrame:
+    """Detail rows of some rentals; payments outside their range of ids are not read."""
+    lo, hi = rentals.agg(F.min("rental_id"), F.max("rental_id")).first()
+    return detailed_report(replace(src, rental=rentals, payment=src.payment.where(F.col("rental_id").between(lo, hi))), start, end)
 
 
 class RentalStreamSummary:
@@ -54,29 +48,30 @@ class RentalStreamSummary:
         self.store = ReportStore(spark, root)
         self.src = src
         self.start_day, self.end_day = start, end
+        self.store.create(SUMMARY_TABLE, bk.BUCKETED_SUMMARY, [bk.BUCKET_COLUMN])
+        sums = (*PARTIAL_COLUMNS, "detail_rows")
+        empty = summary_partials(spark.createDataFrame([], schemas.DETAIL))
+        self.partials = EpochTable(self.store, PARTIALS_TABLE, empty.schema, sums)
 
     def summary(self) -> DataFrame:
-        return self.store.read(SUMMARY_TABLE)
+        return self.store.read(SUMMARY_TABLE).select(*schemas.SUMMARY_COLUMNS)
 
-    def _write_batch(self, totals: DataFrame, epoch: int) -> None:
-        keys = list(schemas.SUMMARY_KEYS)
-        totals = totals.persist()
+    def process_batch(self, rentals: DataFrame, epoch: int) -> None:
+        rentals = rentals.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.store.create(PARTIALS_TABLE, totals.schema)
-            kept = rows_without_keys(self.store.read(PARTIALS_TABLE), totals, keys)
-            partials = self.store.write(PARTIALS_TABLE, kept.unionByName(totals))
-            self.store.write(SUMMARY_TABLE, finalize_summary(partials))
+            self.partials.merge(before=epoch)
+            fresh = summary_partials(batch_detail(rentals, self.src, self.start_day, self.end_day)).checkpoint()
+            self.partials.write(fresh, epoch)
+            buckets = bk.bucket_ids(fresh)
+            totals = self.partials.totals(self.partials.read(buckets))
+            self.store.replace_partitions(SUMMARY_TABLE, bk.with_bucket(finalize_summary(totals)), bk.BUCKET_COLUMN, buckets)
         finally:
-            totals.unpersist()
+            rentals.unpersist()
 
     def start(self, rental_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
               available_now: bool = True) -> StreamingQuery:
-        self.store.create(SUMMARY_TABLE, schemas.SUMMARY)
         rentals = read_rental_stream(self.spark, rental_path, max_files_per_trigger)
-        detail = streamed_detail(rentals, self.src, self.start_day, self.end_day)
-        totals = detail.groupBy(*schemas.SUMMARY_KEYS).agg(*partial_exprs())
-        writer = (totals.writeStream.outputMode("update").foreachBatch(self._write_batch)
-                  .option("checkpointLocation", checkpoint))
+        writer = rentals.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 

@@ -43,7 +43,7 @@ def test_rerunning_a_day_replaces_only_that_day(spark, src, tmp_path):
     d1, d2 = dt.date(2005, 8, 20), dt.date(2005, 8, 22)
     first = rows_of(history.rolling_extraction_history(store, src, d1, d2))
     history.rolling_extraction_history(store, src, d2, d2)
-    again = store.read_partitioned(history.DAILY_TABLE).where(F.col("as_of").between(F.lit(d1), F.lit(d2)))
+    again = store.read(history.DAILY_TABLE).where(F.col("as_of").between(F.lit(d1), F.lit(d2)))
     assert rows_of(again.select("as_of", *[c for c in again.columns if c != "as_of"])) == first
 
 

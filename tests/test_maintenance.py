@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelstats import schemas
 from reelstats.operators import changes as ch
+from reelstats.operators.buckets import bucket_ids
 from reelstats.operators.summarize import summarize
 from reelstats.plans.detail import detailed_report
 from reelstats.plans.reports import with_earlier_rentals
@@ -143,9 +144,7 @@ def test_apply_changes_is_multiset_arithmetic(spark, seed):
             expected[b] -= 1
     detail = spark.createDataFrame(base, schemas.DETAIL)
     clean = ch.clean_change_feed(_changes(spark, feed))
-    for broadcast_rows in (0, 1000):
-        got = Counter(tuple(r) for r in ch.apply_changes(detail, clean, broadcast_rows).collect())
-        assert got == +expected
+    assert Counter(tuple(r) for r in ch.apply_changes(detail, clean).collect()) == +expected
     rebuilt = summarize(ch.apply_changes(detail, clean))
     assert rebuilt.where(F.col("times_rented") < 0).count() == 0
 
@@ -171,12 +170,15 @@ def test_create_and_drop_report_tables(spark, tmp_path):
     assert t.summary().count() == 0 and t.detail().columns == list(schemas.DETAIL_COLUMNS)
 
 
-def test_compaction_keeps_the_detail(spark, tables):
-    new = fixtures.detail_row(99, 1, 1, 1, "Alpha", "Comedy", "2.99", "2.99", 3, 1)
-    tables.apply_changes(_changes(spark, [("INSERT", None, new), ("DELETE", GAMMA_8[0], None)]))
-    before = rows_of(tables.detail())
-    assert rows_of(tables.compact_detail()) == before
-    assert tables.detail_log().count() == 0
+def test_a_change_writes_only_the_buckets_of_its_films(spark, tables, tmp_path):
+    def files():
+        return {str(path.relative_to(tmp_path)) for path in (tmp_path / "reports").rglob("*.parquet")}
+
+    before = files()
+    tables.apply_changes(_changes(spark, [("DELETE", GAMMA_8[0], None)]))
+    bucket = bucket_ids(spark.createDataFrame([(3,)], "film_id bigint"))[0]
+    written = {name for name in files() ^ before if "quarantine" not in name}
+    assert written and all(f"film_bucket={bucket}/" in name for name in written)
 
 
 def test_film_scoped_reads_prune_bucket_partitions(spark, tables):
@@ -202,7 +204,7 @@ def test_arrivals_bring_the_reports_to_a_full_reload(spark, edge_root, tmp_path)
     src = replace(src, rental=src.rental.withColumn("last_update", F.when(F.col("rental_id") == 2, later).otherwise(F.col("last_update"))),
                   payment=src.payment.withColumn("payment_date", F.when(F.col("payment_id") == 5, later).otherwise(F.col("payment_date"))))
     tables = ReportTables(spark, str(tmp_path / "reports"))
-    before = tables.load_as_of(src, since)
+    before = tables.load_as_of(src, since).checkpoint()
     assert {(r.film_id, r.genre_name): r.times_rented for r in before.collect()} == {
         (1, "Comedy"): 1, (2, "Drama"): 2, (3, "Comedy"): 1, (3, "Drama"): 1}
     for _ in range(2):  # repeating the load changes nothing
