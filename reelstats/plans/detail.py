@@ -18,8 +18,8 @@ Plan shape, chosen for scale:
   :func:`skew_aware_join` (broadcast when provably small, salted otherwise).
 
 Rows breaking the declared limits of the report (over-long title or genre name,
-unknown rating) are not part of the report; :func:`detail_with_violations`
-exposes them with their reasons for quarantine.
+unknown rating) are not part of the report; :func:`conform_violations` finds them
+with their reasons for quarantine.
 """
 
 from __future__ import annotations
@@ -107,6 +107,11 @@ def joined_detail(src: Sources, start: dt.date | None = schemas.DEFAULT_START,
     paid = rentals.join(payments, "rental_id")
     rows = skew_aware_join(paid, catalogue(src), "inventory_id", spread_by=("rental_id",),
                            small_rows_bound=catalogue_rows_bound(src), key_source=rentals)
+    return _report_columns(rows, rental_extra)
+
+
+def _report_columns(rows: DataFrame, rental_extra: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of the report, as declared, from joined rows."""
     days = days_between(F.col("rental_date"), F.col("return_date")).alias("days_rented")
     return rows.select(
         F.col("rental_id").cast("bigint"),
@@ -173,5 +178,13 @@ def detailed_report(src: Sources, start: dt.date = schemas.DEFAULT_START,
 
 def conform_violations(src: Sources, start: dt.date = schemas.DEFAULT_START,
                        end: dt.date = schemas.DEFAULT_END) -> DataFrame:
-    """Joined rows of the window that break a declared limit, once per reason."""
-    return violations(detail_with_violations(src, start, end))
+    """Joined rows of the window that break a declared limit, once per reason.
+
+    The limits concern films and genres alone, so the few copies of those that break one
+    are found first, and only their rentals are joined with payments.
+    """
+    refused = catalogue(src).where(~within_limits())
+    rentals = skew_aware_join(windowed_rentals(src, start, end), refused, "inventory_id", spread_by=("rental_id",))
+    payments = src.payment.select("rental_id", F.col("amount").alias("amount_paid"))
+    rows = _report_columns(rentals.join(payments, "rental_id"))
+    return violations(rows.withColumn("_reasons", violation_reasons()))

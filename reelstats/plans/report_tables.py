@@ -31,7 +31,7 @@ from ..operators.refresh import refresh_for_keys, rows_without_keys
 from ..operators.summarize import summarize
 from ..sources.catalog import Sources
 from ..sources.store import ReportStore
-from .detail import conforming, detail_with_violations, moment, violations
+from .detail import conform_violations, detailed_report, moment
 
 DETAIL_TABLE = "quarterly_detailed_report"
 SUMMARY_TABLE = "quarterly_summary_report"
@@ -139,17 +139,13 @@ class ReportTables:
                              end: dt.date = schemas.DEFAULT_END) -> DataFrame:
         """Replace the detail with the window's rows, then rebuild the summary.
 
-        The joined rows are computed once and kept on the executors while the
-        detail and the quarantine are written from them.  Each write creates its
-        table when missing.  Running the reload again with the same inputs
+        The limits of the report are decided per film and genre before the joins, so
+        detail and quarantine are written without keeping the joined rows.  Each write
+        creates its table when missing.  Running the reload again with the same inputs
         writes identical tables.
         """
-        joined = detail_with_violations(src, start, end).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            stored = self.load_detail(conforming(joined))
-            self.store.write(QUARANTINE_TABLE, violations(joined))
-        finally:
-            joined.unpersist()
+        stored = self.load_detail(detailed_report(src, start, end))
+        self.store.write(QUARANTINE_TABLE, conform_violations(src, start, end))
         return self._write_summary(summarize(stored))
 
     def rolling_extraction(self, src: Sources, as_of: dt.date | None = None,
@@ -181,19 +177,17 @@ class ReportTables:
             return rows.join(touched, "rental_id", how).select(*rows.columns)
 
         arrived = replace(src, rental=of_touched(src.rental), payment=of_touched(src.payment))
-        joined = detail_with_violations(arrived, start, end).persist(StorageLevel.MEMORY_AND_DISK)
         stored = ch.counted(of_touched(self.detail()), "weight").withColumn("weight", -F.col("weight"))
-        net = (ch.counted(conforming(joined), "weight").unionByName(stored)
+        net = (ch.counted(detailed_report(arrived, start, end), "weight").unionByName(stored)
                .groupBy(*schemas.DETAIL_COLUMNS).agg(F.sum("weight").alias("weight"))
                .where("weight <> 0").checkpoint())
         try:
-            quarantine = of_touched(self.quarantine(), "left_anti").unionByName(violations(joined))
+            quarantine = of_touched(self.quarantine(), "left_anti").unionByName(conform_violations(arrived, start, end))
             self.store.write(QUARANTINE_TABLE, quarantine.checkpoint())
             self._change_images(ch.replicate(net), ch.replicate(net.withColumn("weight", -F.col("weight"))))
             return self.refresh_films(net.select("film_id"))
         finally:
-            for rows in (joined, touched):
-                rows.unpersist()
+            touched.unpersist()
 
     def repair_summary(self) -> DataFrame:
         """Rebuild the whole summary from the stored detail; the detail is untouched."""

@@ -62,8 +62,11 @@ class ReportStore:
         self.spark.catalog.refreshTable(self._name(table))  # a stream writes through a session of its own
         return self.spark.table(self._name(table))
 
+    def _columns(self, table: str) -> list[str]:
+        return self.spark.table(self._name(table)).columns  # without a refresh, which would empty caches of its rows
+
     def append(self, table: str, df: DataFrame) -> None:
-        df.select(self.read(table).columns).write.insertInto(self._name(table))
+        df.select(self._columns(table)).write.insertInto(self._name(table))
 
     def truncate(self, table: str) -> DataFrame:
         """Empty the table, keeping its schema and column order."""
@@ -86,7 +89,7 @@ class ReportStore:
 
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace the partitions that ``df`` has rows for; it may read the table itself."""
-        df = df.select(self.read(table).columns).hint("rebalance", *self.partition_columns(table))
+        df = df.select(self._columns(table)).hint("rebalance", *self.partition_columns(table))
         df.write.mode("overwrite").insertInto(self._name(table))
 
     def replace_partitions(self, table: str, df: DataFrame, column: str, values: Sequence) -> list:
