@@ -5,6 +5,7 @@ lowest within a window, so that equal passages choose equal starts.  Spark sorts
 suffixes of all documents by a hash of their first words.  Each suffix carries a hash of
 every stretch of the wanted length that chose it, and those with equal first words
 compare all their stretches, so a partner that shares only a part hides no other.
+Of suffixes that carry the very same stretches only two are compared.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,6 +81,27 @@ def _stretches(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return np.frombuffer(b"".join(parts), np.int64), rows.column(1).to_numpy()[row], rows.column(2).to_numpy()[row] + within, row
 
 
+def _two_of_each_class(rows: pa.RecordBatch, least: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The first two suffixes of each class, those that carry the same stretches, and the passages of all others.
+
+    All stretches of a third suffix stand elsewhere before, so it has one passage and
+    nothing is left to compare.  However many copies a text has, two of them go on.
+    """
+    kind = rows.column(3).dictionary_encode().indices.to_numpy()
+    order = np.argsort(kind, kind="stable")  # a class stays sorted by document and word
+    place = [kind[order], *(rows.column(i).to_numpy()[order] for i in (1, 2))]
+    new = [np.concatenate([[True], x[1:] != x[:-1]]) for x in place]
+    once = new[0] | new[1] | new[2]  # a row that repeats is no second place
+    order, new = order[once], np.flatnonzero(new[0][once])
+    rank = np.arange(len(order)) - np.repeat(new, np.diff(np.append(new, len(order))))
+    more = rows.take(pa.array(np.sort(order[rank >= 2])))
+    doc, word = (more.column(i).to_numpy() for i in (1, 2))
+    sizes = pc.binary_length(more.column(3)).to_numpy() // 8
+    return rows.take(pa.array(np.sort(order[rank < 2]))), pa.RecordBatch.from_arrays(
+        [pa.array(doc), pa.array(word), pa.array(word + sizes - 1 + least), pa.array(np.zeros(len(doc), bool)), pa.nulls(len(doc), pa.int64())],
+        names=["doc_id", "from_word", "to_word", "first", "stretch"])
+
+
 def _left_open(rows: pa.RecordBatch, least: int) -> pa.RecordBatch:
     """Every stretch, to be compared with those of other tasks."""
     key, doc, word, _ = _stretches(rows)
@@ -118,7 +141,8 @@ def _compare(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = batch if hold is None else pa.concat_batches([hold, batch])
+        rows, later = _two_of_each_class(batch if hold is None else pa.concat_batches([hold, batch]), least)
+        yield later
         head = rows.column(0).to_numpy()
         opened = head[0] if opened is None else opened
         begin = int(np.searchsorted(head, opened, "right"))
@@ -201,7 +225,11 @@ def repeated_passages(docs: DataFrame, least: int = 50, doc_id: str = "doc_id",
 
 
 def cut_repeats(docs: DataFrame, least: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with each repeated passage left only where it stands first; all rows and columns stay."""
+    """``docs`` with each repeated passage left only where it stands first; all rows and columns stay.
+
+    Ids are meant to be unique: where texts share one, each loses the passages found in any
+    of them, as far as it has so many words.
+    """
     later = (repeated_passages(docs, least, doc_id, text).where("not first").groupBy(F.col("doc_id").alias("_cut_id"))
              .agg(F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias("_cuts")))
     joined = docs.join(later, F.col(f"`{doc_id}`") == F.col("_cut_id"), "left").drop("_cut_id")
@@ -215,7 +243,7 @@ def cut_repeats(docs: DataFrame, least: int = 50, doc_id: str = "doc_id", text:
                 if spans:
                     words = next(slices(batch.column(at).slice(row, 1), SPACED))
                     begin, kept, done = [*words.starts.tolist(), len(words.data)], [], 0
-                    for span in spans:
+                    for span in (s for s in spans if s["to_word"] < len(begin)):
                         kept.append(words.data[done:begin[span["from_word"]]].tobytes())
                         done = max(done, begin[span["to_word"]])
                     texts[row] = b"".join([*kept, words.data[done:].tobytes()]).decode("utf-8", "replace")

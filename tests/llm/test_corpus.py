@@ -20,7 +20,7 @@ from reelstats.llm.components import connected_components
 from reelstats.llm.decontamination import benchmark_leaks, drop_leaks
 from reelstats.llm.main_text import Page, main_text
 from reelstats.llm.packing import PIECES, Encoder, hilbert_key, pack_documents
-from reelstats.llm.repeats import cut_repeats, repeated_passages
+from reelstats.llm.repeats import _two_of_each_class, cut_repeats, repeated_passages
 from reelstats.llm.resampling import kth_largest, resample
 from reelstats.llm.sharding import assign_shards, jump_hash
 from reelstats.llm.simhash import keep_one, near_duplicates, tree_links
@@ -163,6 +163,36 @@ def test_places_that_hold_a_part_of_a_passage_hide_no_other(spark):
         assert {(r.doc_id, w, r.first) for r in found for w in range(r.from_word, r.to_word)} == wanted
 
 
+def test_copies_leave_little_to_compare(spark):
+    """200 copies of one text, some rows twice, in few and in many partitions."""
+    text = made_up(150, 77)
+    rows = [(i, text + (" end" if i % 50 == 0 else "")) for i in range(200)] + [(7, text), (8, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 40):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            found = repeated_passages(docs.repartition(5)).collect()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", 8)
+        words = {(r.doc_id, w, r.first) for r in found for w in range(r.from_word, r.to_word)}
+        assert words == {(i, w, i == 0) for i in range(200) for w in range(150 + (i % 50 == 0))}
+
+
+def test_texts_that_share_an_id_are_cut_without_failing(spark):
+    rows = [(1, made_up(300, 78)), (2, made_up(300, 78)), (2, "short"), (2, None)]
+    cut = cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in cut if r.text is not None) == [(1, rows[0][1]), (2, ""), (2, "short")] and len(cut) == 4
+
+
+def test_only_two_suffixes_of_a_class_are_compared():
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array([5] * 6), pa.array([1, 1, 2, 3, 3, 4]), pa.array([0] * 6), pa.array([b"a" * 16, b"a" * 16, b"a" * 16, b"a" * 16, b"b" * 8, b"a" * 16])],
+        names=["head", "doc_id", "word", "stretches"])
+    kept, later = _two_of_each_class(rows, 50)
+    assert kept.column(1).to_pylist() == [1, 2, 3] and later.to_pydict()["doc_id"] == [3, 4]
+    assert later.to_pydict()["to_word"] == [51, 51]
+
+
 def test_leaks_verbatim_and_edited(spark, odd):
     pick = random.Random(5)
     items = [(i, made_up(40, 50 + i)) for i in range(8)]
