@@ -240,7 +240,7 @@ def cut_repeats(docs: DataFrame, least: int = 50, doc_id: str = "doc_id", text:
         for batch in batches:
             texts = batch.column(at).to_pylist()
             for row, spans in enumerate(batch.column(len(names)).to_pylist()):
-                if spans:
+                if spans and texts[row] is not None:
                     words = next(slices(batch.column(at).slice(row, 1), SPACED))
                     begin, kept, done = [*words.starts.tolist(), len(words.data)], [], 0
                     for span in (s for s in spans if s["to_word"] < len(begin)):
