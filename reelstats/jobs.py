@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from . import schemas
 from .functions.days import days_between, register_sql_function
 from .operators import changes as ch
-from .plans import analysis, audits, history, reports
+from .plans import analysis, audits, history, reports, stock
 from .plans.detail import conform_violations, conforming, detail_with_violations
 from .plans.detail import detailed_report as build_detail
 from .plans.detail import film_genres as build_film_genres
@@ -205,6 +205,16 @@ def outstanding_rentals(spark: SparkSession, root: str) -> DataFrame:
     return audits.outstanding_rentals(read_sources(spark, root), OUTSTANDING_AS_OF)
 
 
+def copy_shortages(spark: SparkSession, root: str) -> DataFrame:
+    """Which sought-after films ran out, per store, and for how long."""
+    return stock.copy_shortages(read_sources(spark, root))
+
+
+def return_time_curve(spark: SparkSession, root: str) -> DataFrame:
+    """The share of rentals still out after each number of days, by allowed duration."""
+    return stock.return_time_curve(read_sources(spark, root), OUTSTANDING_AS_OF)
+
+
 def validate_sources(spark: SparkSession, root: str) -> DataFrame:
     store = ReportStore(spark, job_folder(spark, "validate_sources"))
     return audits.validate_sources(spark, store, read_sources(spark, root), read_changes(spark, root))

@@ -57,12 +57,6 @@ def summary_partials(detail: DataFrame, keys: Sequence[str] = schemas.SUMMARY_KE
     return detail.groupBy(*keys).agg(*partial_exprs(weight))
 
 
-def merge_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up partial rows of the same group (e.g. several days or batches)."""
-    sums = [F.sum(c).cast("bigint").alias(c) for c in (*PARTIAL_COLUMNS, "detail_rows")]
-    return partials.groupBy(*keys).agg(*sums)
-
-
 def finalize_summary(partials: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Round the partials into the nine summary columns (after ``extra_keys``).
 
