@@ -89,11 +89,11 @@ def test_maintained_summary_equals_full_rebuild(spark, tmp_path_factory, base, f
     tables.load_detail(spark.createDataFrame(base, schemas.DETAIL))
     tables.repair_summary()
     tables.apply_feed(_feed_df(spark, feed, 1))
-    maintained = tables.apply_feed(_feed_df(spark, later, 1000))
+    maintained = rows_of(tables.apply_feed(_feed_df(spark, later, 1000)))
     multiset = _apply_in_python(_apply_in_python(Counter(base), feed), later)
-    assert rows_of(maintained) == expected_summary(multiset)
+    assert maintained == expected_summary(multiset)
     assert Counter(tuple(r) for r in tables.detail().collect()) == multiset
-    assert rows_of(tables.compact_detail()) == rows_of(tables.detail())
+    assert rows_of(tables.repair_summary()) == maintained
 
 
 @pytest.mark.parametrize("num,den,expected", [(5, 2, 3), (-5, 2, -3), (9, 2, 5), (-1, 3, 0)])
