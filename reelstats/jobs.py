@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from . import schemas
 from .functions.days import days_between, register_sql_function
 from .operators import changes as ch
-from .plans import analysis, audits, history, reports, stock
+from .plans import analysis, audits, customers, history, reports, stock
 from .plans.detail import conform_violations, conforming, detail_with_violations
 from .plans.detail import detailed_report as build_detail
 from .plans.detail import film_genres as build_film_genres
@@ -215,6 +215,16 @@ def return_time_curve(spark: SparkSession, root: str) -> DataFrame:
     return stock.return_time_curve(read_sources(spark, root), OUTSTANDING_AS_OF)
 
 
+def overdue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each rental now out is to come back overdue."""
+    return stock.overdue_forecast(read_sources(spark, root), OUTSTANDING_AS_OF)
+
+
+def films_rented_together(spark: SparkSession, root: str) -> DataFrame:
+    """For each film, the ten others that share its customers most."""
+    return customers.films_rented_together(read_sources(spark, root))
+
+
 def validate_sources(spark: SparkSession, root: str) -> DataFrame:
     store = ReportStore(spark, job_folder(spark, "validate_sources"))
     return audits.validate_sources(spark, store, read_sources(spark, root), read_changes(spark, root))
@@ -376,6 +386,11 @@ def summary_drift_check(spark: SparkSession, root: str) -> DataFrame:
     return reports.summary_drift(before, after)
 
 
+def summary_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """The summary rows that each day of detail changes added, changed or removed."""
+    return history.summary_change_history(_detail(spark, root), _clean_feed(spark, root))
+
+
 # -- streaming -------------------------------------------------------------------
 def _stream_changes(spark: SparkSession, root: str, job: str, outputs) -> ChangeFeedMaintainer:
     folder = job_folder(spark, job)

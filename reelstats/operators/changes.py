@@ -13,7 +13,7 @@ each change_id once and sets malformed ones aside for quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -102,6 +102,25 @@ def apply_changes(detail: DataFrame, clean: DataFrame) -> DataFrame:
     return apply_images(detail, after_images(clean), before_images(clean))
 
 
+def daily_weights(detail: DataFrame, clean: DataFrame) -> DataFrame:
+    """How many copies of each detail row every day of changes adds (``weight`` above 0) or removes.
+
+    A day's result is that of all changes up to its end, as in :func:`apply_changes`.  Since
+    no row can be removed more often than it is there, each changed row keeps a running
+    count that starts with its copies in ``detail`` and stops at none.
+    """
+    cols = list(schemas.DETAIL_COLUMNS)
+    day = F.to_date("change_ts").alias("change_date")
+    moves = [clean.where(F.col(side).isNotNull()).select(day, f"{side}.*", F.lit(sign).alias("_net")) for side, sign in (("after", 1), ("before", -1))]
+    net = moves[0].unionByName(moves[1]).groupBy("change_date", *cols).agg(F.sum("_net").alias("_net"))
+    held = counted(_join_rows(detail.select(*cols), net, "left_semi"), "_held")
+    known = _join_rows(net, held, "left").select("change_date", *[net[c] for c in cols], "_net", F.coalesce("_held", F.lit(0)).alias("_held"))
+    row = Window.partitionBy(*cols).orderBy("change_date")
+    return (known.withColumn("_now", F.greatest(F.col("_held") + F.sum("_net").over(row), F.lit(0)))
+            .withColumn("weight", F.col("_now") - F.coalesce(F.lag("_now").over(row), F.col("_held")))
+            .where("weight <> 0").select("change_date", *cols, "weight"))
+
+
 def counted(rows: DataFrame, name: str) -> DataFrame:
     """Distinct detail rows with their multiplicity in column ``name``."""
     return rows.groupBy(*schemas.DETAIL_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias(name))

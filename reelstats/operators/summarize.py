@@ -57,13 +57,10 @@ def summary_partials(detail: DataFrame, keys: Sequence[str] = schemas.SUMMARY_KE
     return detail.groupBy(*keys).agg(*partial_exprs(weight))
 
 
-def finalize_summary(partials: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Round the partials into the nine summary columns (after ``extra_keys``).
-
-    Groups whose rows were all removed (``detail_rows`` 0) are dropped.
-    """
+def summary_figures() -> list[Column]:
+    """The nine summary columns, rounded from the partials."""
     rented = F.col("rented")
-    figures = [
+    return [
         F.col("film_id").cast("bigint").alias("film_id"),
         F.col("genre_name").alias("genre_name"),
         F.col("title").alias("title"),
@@ -75,8 +72,15 @@ def finalize_summary(partials: DataFrame, extra_keys: Sequence[str] = ()) -> Dat
                    F.lit(0).cast("decimal(10,0)")).alias("average_days_returned_late"),
         percentage(F.col("late"), rented).alias("percentage_returned_late"),
     ]
+
+
+def finalize_summary(partials: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Round the partials into the nine summary columns (after ``extra_keys``).
+
+    Groups whose rows were all removed (``detail_rows`` 0) are dropped.
+    """
     return (partials.where(F.col("detail_rows") > 0)
-                    .select(*[F.col(k) for k in extra_keys], *figures))
+                    .select(*[F.col(k) for k in extra_keys], *summary_figures()))
 
 
 def summarize(detail: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..operators.changes import daily_weights
 from ..operators.ranking import top_k_per_group
-from ..operators.summarize import PARTIAL_COLUMNS, finalize_summary, summary_partials
+from ..operators.summarize import PARTIAL_COLUMNS, finalize_summary, summary_figures, summary_partials
 from ..sources.catalog import Sources
 from ..sources.store import ReportStore
 from .reports import one_genre_per_payment
@@ -164,3 +165,25 @@ def top_films_history(store: ReportStore, daily: DataFrame, d1: dt.date, d2: dt.
     stored = store.read(DAILY_TOP_TABLE)
     return (stored.where(F.col("as_of").between(F.lit(d1), F.lit(d2)))
                   .select("as_of", "ranking", *schemas.SUMMARY_COLUMNS))
+
+
+def summary_change_history(detail: DataFrame, clean: DataFrame) -> DataFrame:
+    """The summary rows that each day of detail changes added, changed or removed.
+
+    Only rows that change on a day are counted for it.  A running sum over the days, which
+    starts with the summary of ``detail``, gives the figures after each.
+    """
+    keys, partials = schemas.SUMMARY_KEYS, (*PARTIAL_COLUMNS, "detail_rows")
+    moved = summary_partials(daily_weights(detail, clean), ("change_date", *keys), F.col("weight"))
+    start = summary_partials(detail, keys).withColumn("change_date", F.lit(None).cast("date"))
+    in_order = Window.partitionBy(*keys).orderBy(F.col("change_date").asc_nulls_first())
+    sums = (moved.unionByName(start)
+            .select("change_date", *keys, *[F.sum(F.coalesce(c, F.lit(0))).over(in_order).cast("bigint").alias(c) for c in partials]))
+    figures = [c for c in schemas.SUMMARY_COLUMNS if c not in keys]
+    states = (sums.select("change_date", "detail_rows", *summary_figures())
+              .withColumn("_now", F.when(F.col("detail_rows") > 0, F.struct(*figures)))
+              .withColumn("_before", F.lag("_now").over(in_order)))
+    status = F.when(F.col("_before").isNull(), "added").when(F.col("_now").isNull(), "removed").otherwise("changed")
+    return (states.where(F.col("change_date").isNotNull() & ~F.col("_now").eqNullSafe(F.col("_before")))
+            .select("change_date", "film_id", "genre_name", "title", "rental_duration", status.alias("status"),
+                    *[F.col(f"_now.{c}").alias(c) for c in figures]))
