@@ -23,7 +23,7 @@ from reelstats.llm.url_rules import url_host
 #: Elements that never hold main text, with all they contain.
 DROPPED = frozenset("nav header footer aside form button select textarea dialog menu".split())
 #: The same, for elements whose content is not markup, or not shown.
-RAW = "script|style|noscript|template|iframe|svg|math|object|title|textarea|select|head"
+RAW = "script|style|noscript|template|iframe|svg|annotation-xml|annotation|object|title|textarea|select"
 #: Words that mark page furniture, if a class, id or role holds no others than these and ``PLAIN`` ones.
 FURNITURE = frozenset("""
     ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
@@ -82,17 +82,29 @@ def furniture(tag: str, attributes: str) -> int | None:
     return least
 
 
+def letters(text: str) -> str:
+    return re.sub(r"[^a-z]+", "", text.lower())
+
+
 class Page:
-    """The text blocks of a page, and which of them each container path covers."""
+    """The text blocks of a page, and which of them each container path covers.
+
+    Forms are left out, except those numbered in ``wrappers``, in order of appearance.
+    """
 
-    def __init__(self, source: str) -> None:
+    def __init__(self, source: str, wrappers: frozenset[int] = frozenset()) -> None:
+        self.wrappers, self.forms = wrappers, 0
+        # characters of running text outside of forms (0) and in each, and the forms that hold an article
+        self.running: dict[int, int] = defaultdict(int)
+        self.holding: set[int] = set()
         self.blocks: list[str] = []
         self.spans: dict[str, list[tuple[int, int]]] = defaultdict(list)
         self.scores: dict[str, float] = defaultdict(float)
         self.worth: dict[str, float] = defaultdict(float)
         self.around: dict[str, tuple[str, str]] = {}  # tag and surrounding path of each path
-        # tag, path, first block, dropped, worth of all text inside, running text needed to stay
-        self._open: list[list] = [["", "", 0, False, 0.0, None]]
+        # tag, path, first block, dropped (-1, or the number of the form it lies in), worth of all text inside,
+        # running text needed to stay, and the heading that makes it a section of an article
+        self._open: list[list] = [["", "", 0, 0, 0.0, None, ""]]
         self._doubtful = 0
         self._text: list[str] = []
         self._link, self._linked, at = False, 0, 0
@@ -107,6 +119,8 @@ class Page:
             self._close()
 
     def _add(self, text: str) -> None:
+        if len(text) >= RUNNING and self._open[-1][3] >= 0:
+            self.running[self._open[-1][3]] += len(text.strip())
         if text and not self._open[-1][3]:
             self._text.append(text)
             self._linked += len(text) * self._link
@@ -117,7 +131,7 @@ class Page:
             if text:
                 self.blocks.append(text)
                 worth, share = len(text) - 2.0 * self._linked, 1.0
-                near = [] if self._doubtful else [x for x in reversed(self._open) if x[0] in CONTAINERS or not x[0]][:2]
+                near = [] if self._doubtful else [x for x in reversed(self._open) if x[0] in CONTAINERS or x[0] in ("", "form")][:2]
                 for tag, path, *_ in near:
                     self.scores[path] += worth * share * (4 if tag in ("article", "main") else 1)
                     share /= 2
@@ -125,10 +139,11 @@ class Page:
             self._text, self._linked = [], 0
 
     def _close(self) -> None:
-        _, path, first, dropped, worth, least = self._open.pop()
+        _, path, first, dropped, worth, least, heading = self._open.pop()
         if least is not None:
             self._doubtful -= 1
-            if worth < least:
+            head = self.blocks[first] if heading and len(self.blocks) > first else ""
+            if worth < least and not (head and letters(head) == heading and worth > len(head)):
                 self.blocks[first:] = [""] * (len(self.blocks) - first)
                 return
         if self._doubtful or least is not None:  # its text stays with what surrounds it, but makes nothing the article
@@ -163,7 +178,18 @@ class Page:
             label = ".".join([tag, *sorted(re.sub(r"\d+", "0", named[1].strip("\"'")).split())]) if named else tag
             path = f"{self._open[-1][1]}>{label}"
             self.around[path] = tag, self._open[-1][1]
-            self._open.append([tag, path, len(self.blocks), self._open[-1][3] or tag in DROPPED or least == 0, 0.0, least or None])
+            self.forms += tag == "form"
+            dropped = self._open[-1][3]
+            if dropped > 0 and tag in ("article", "main"):
+                self.holding.add(dropped)
+            if tag == "form":
+                dropped = dropped or self.forms * (self.forms not in self.wrappers)
+            elif tag in DROPPED or least == 0:
+                dropped = -1
+            heading = ""
+            if least and any(x[0] in ("article", "main") for x in self._open):
+                heading = next((letters(v) for kind, v in NAMES.findall(attributes) if kind.lower() == "id" and letters(v) in TOPICS), "")
+            self._open.append([tag, path, len(self.blocks), dropped, 0.0, least or None, heading])
             self._doubtful += bool(least)
 
     def best_path(self) -> str:
@@ -187,9 +213,17 @@ class Page:
         return "\n".join(self.blocks[i] for i in covered if self.blocks[i])
 
 
+def read_page(source: str | None) -> Page:
+    """The page, with forms kept that wrap an article or most of the running text, as some site builders write them."""
+    page = Page(source or "")
+    outside = page.running.pop(0, 0)
+    wrappers = page.holding | {form for form, size in page.running.items() if size > outside}
+    return Page(source, frozenset(wrappers)) if wrappers else page
+
+
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = [Page(source or "").best_path() for source in batch.column(1).to_pylist()]
+        paths = [read_page(source).best_path() for source in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string())], names=["host", "path"])
 
 
@@ -199,7 +233,7 @@ def main_text(pages: DataFrame, url: str = "url", source: str = "html", share: f
     A path wins on a host if at least ``share`` of the host's pages vote for it; a page
     that has no winning path is read along its own best one.  Blocks are joined by a
     line break, white space within them becomes one space, and character references are
-    decoded.  Null and empty pages have an empty text, pages with a null URL count as one
+    decoded.  An empty table stays empty.  Null and empty pages have an empty text, pages with a null URL count as one
     host, rows that repeat stay, and a ``text`` column in ``pages`` is replaced.
     """
     pages = pages.drop("text", "_host")
@@ -220,7 +254,7 @@ def main_text(pages: DataFrame, url: str = "url", source: str = "html", share: f
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sources, paths = (c.to_pylist() for c in batch.columns[-2:])
-            texts = [Page(s or "").text(p or []) for s, p in zip(sources, paths)]
+            texts = [read_page(s).text(p or []) for s, p in zip(sources, paths)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.string())], names=[*kept, "text"])
 
     schema = joined.select(*[F.col(f"`{c}`") for c in kept]).schema
