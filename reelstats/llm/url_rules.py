@@ -1,6 +1,7 @@
 """Judge URLs by block and allow rules, with joins on short hash prefixes.
 
-Each URL is expanded into its host suffixes combined with prefixes of its path.
+Each URL is expanded into its host suffixes combined with prefixes of its path, as far as
+some rule has that many labels and that long a path.
 An expression meets a rule through an equality join on the first 32 bits of its
 SHA-256; the full digest then confirms the match, and the most specific rule wins.
 Everything is built-in Spark functions, and each different URL is judged once.
@@ -40,7 +41,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     rule's path.  The longest host wins, then the longest path; of rules that repeat
     with different verdicts, ``block`` wins.  Where no rule fits, the rule columns
     are null and the verdict is ``default``.  A URL that is null or has no ``://``
-    has an empty host and path, so no rule fits.  Columns of the five names in
+    has an empty host and path, so no rule fits; without rules, none fits any URL.
+    Rows that repeat stay, and an empty table stays empty.  Columns of the five names in
     ``urls`` are replaced.
     """
     urls = urls.drop("host", "path", "rule_host", "rule_path", "verdict")
@@ -49,12 +51,13 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
              .agg(F.max("verdict").alias("rule_verdict"))
              .withColumn("digest", _expression(F.col("rule_host"), F.col("rule_path")))
              .withColumn("short", _short(F.col("digest"))))
-    lengths = rules.agg(F.sort_array(F.collect_set(F.length("rule_path"))).alias("lengths"))
-    sizes = lengths.first()["lengths"] or []
-
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    found = rules.select(F.length("rule_path").alias("size"), F.size(F.split("rule_host", r"\.")).alias("count")).agg(
+        F.sort_array(F.collect_set("size")).alias("sizes"), F.sort_array(F.collect_set("count")).alias("counts")).first()
+    sizes, counts = found["sizes"], found["counts"]
+
+    suffixes = F.transform(F.filter(F.array(*map(F.lit, counts)).cast("array<int>"), lambda n: n <= F.size(labels)),
+                           lambda n: F.array_join(F.slice(labels, -n, n), "."))
     prefixes = F.filter(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in sizes])
                         if sizes else F.array().cast("array<string>"), lambda p: p.isNotNull())
     judged = (urls.select(F.col(f"`{url}`").alias("_url")).where("_url is not null").distinct()
