@@ -28,8 +28,8 @@ SKIPPABLE, DICTIONARY = 0x184D2A5D, b"\x37\xa4\x30\xec"
 #: Bytes of records from which an archive's dictionary is trained, its size, and the
 #: archive size after which a task begins another.
 SAMPLE, DICTIONARY_BYTES, ARCHIVE_BYTES = 2 << 20, 64 << 10, 256 << 20
-#: Longest record block that the reader accepts.
-LONGEST = 1 << 30
+#: Longest record that the reader accepts: the longest value that Spark holds, and its headers.
+LONGEST = (2 << 30) + (1 << 20)
 ID = "urn:x-record:"
 
 
@@ -117,15 +117,16 @@ def write_pages(pages: DataFrame, folder: str, least: int = 100, page_id: str =
     Of pages with equal payloads of at least ``least`` bytes, that with the smallest id is
     a response and the others are revisits that name it; all others are responses.  A
     null payload is empty, a null URL is left out, a page with a null id gets a random
-    record id, and other columns are ignored.  ``folder`` is a URI that all executors
+    record id, rows that repeat get a record each, an empty table gives no archive, and other columns are ignored.  ``folder`` is a URI that all executors
     reach.  A task that runs again writes new files, and only those it reports count.
     """
     body = F.coalesce(F.col(f"`{payload}`"), F.lit("")).cast("binary")
     rows = pages.select(F.col(f"`{page_id}`").cast("long").alias("page_id"), F.col(f"`{url}`").alias("url"), body.alias("body"),
                         F.when(F.octet_length(body) >= least, F.sha2(body, 256)).alias("digest"))
+    alone = F.xxhash64("page_id", "url").cast("string")  # meets no digest, and spreads short payloads over all tasks
     copies = (rows.where("digest is not null").groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
               .where("n > 1 and first is not null").select(F.col("digest").alias("_digest"), "first"))
-    marked = (rows.join(copies, F.col("digest") == F.col("_digest"), "left")
+    marked = (rows.join(copies, F.coalesce("digest", alone) == F.col("_digest"), "left")
               .select("page_id", "url", "body", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")))
     now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
