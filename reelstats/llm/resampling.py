@@ -4,7 +4,9 @@ Two generative models count hashed words and pairs of neighbouring words: one ov
 labelled target documents, one over the whole corpus.  The log of their ratio says how much likelier a passage is as
 target text than as raw text.  A passage is judged by its words and by its pairs, and the
 worse of the two counts.  A document weighs as much as its least likely passage,
-so that one foul sentence counts in a long text as in a short one.  Gumbel noise turns
+so that one foul sentence counts in a long text as in a short one.  The more passages a
+text has, the less likely the worst of them is even in target text, so long documents are
+given back what target text of their length would lose.  Gumbel noise turns
 the largest weights into a sample without replacement.
 """
 
@@ -29,6 +31,8 @@ WORD_PRIOR, PAIR_PRIOR = 5.0, 20.0
 PAIR_WEIGHT = 0.5
 #: Words in a passage.
 PASSAGE = 8
+#: Share of target documents, those of least weight, that tell how fast weights fall with length.
+TAIL = 0.02
 
 
 @dataclass
@@ -36,7 +40,10 @@ class ImportanceModel:
     """The log ratio of each hashed word or pair, and the weight that target documents reach."""
 
     ratios: Broadcast
-    cut: float
+    cut: float = float("-inf")
+    #: Bytes of a usual target document, and what a text e times as long is given back.
+    usual: float = 1.0
+    ease: float = 0.0
 
 
 def _buckets(words: Slice) -> np.ndarray:
@@ -65,11 +72,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["bucket", "raw", "target"])
 
 
-def weigh(docs: DataFrame, ratios: Broadcast, text: str = "text") -> DataFrame:
-    """``docs`` with ``log_weight``, the log ratio of the least likely passage; 0 for a text without words."""
+def weigh(docs: DataFrame, model: ImportanceModel, text: str = "text") -> DataFrame:
+    """``docs`` with ``log_weight``, the log ratio of the least likely passage, eased by length; 0 for a text without words."""
     docs = docs.drop("log_weight")
     names = [*docs.columns, "log_weight"]
     at = names.index(text)
+    ratios, usual, ease = model.ratios, model.usual, model.ease
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +88,8 @@ def weigh(docs: DataFrame, ratios: Broadcast, text: str = "text") -> DataFrame:
                 least = np.full(words.hi - words.lo, np.inf)
                 if len(starts):
                     np.minimum.at(least, rows[starts], np.add.reduceat(ratio, starts, axis=1).min(axis=0))
-                found.append(np.where(np.isinf(least), 0.0, least))
+                longer = np.maximum(np.diff(words.offsets) / usual, 1.0)
+                found.append(np.where(np.isinf(least), 0.0, least + ease * np.log(longer)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(found))], names=names)
 
     return docs.mapInArrow(score, T.StructType([*docs.schema, T.StructField("log_weight", T.DoubleType())]))
@@ -111,12 +120,22 @@ def fit(docs: DataFrame, labels: DataFrame, target: str, price: float = 5.0, sam
         prior = np.where(pair, PAIR_PRIOR, WORD_PRIOR)
         ratios[bucket] = np.log((wanted + prior) / (expected + prior)) * np.where(pair, PAIR_WEIGHT, 1.0)
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
-    held_out = weigh(read.where("not _fitted").select("text", "_target"), shared).select("log_weight", "_target").toArrow()
-    weight, good = held_out["log_weight"].to_numpy(), held_out["_target"].to_numpy()  # ``sample`` rows at most
+    model = ImportanceModel(shared)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
+    held_out = (weigh(read.where("not _fitted").select("text", "_target"), model)
+                .select("log_weight", "_target", size).toArrow())  # ``sample`` rows at most
+    weight, good, size = (held_out[c].to_numpy() for c in ("log_weight", "_target", "size"))
+    if good.any():
+        # the least of n weights lies lower by this much for each e-fold of n
+        model.usual = max(float(np.mean(size[good])), 1.0)
+        lowest = np.sort(weight[good])[:max(int(TAIL * good.sum()), 1)]
+        model.ease = float(np.mean(lowest[-1] - lowest))
+        weight = weight + model.ease * np.log(np.maximum(size / model.usual, 1.0))
     wanted, others = np.sort(weight[good]), np.sort(weight[~good])
     cuts = np.concatenate([[-np.inf], np.unique(weight)])
     cost = price * np.searchsorted(wanted, cuts) - np.searchsorted(others, cuts)
-    return ImportanceModel(shared, float(cuts[np.argmin(cost)]))
+    model.cut = float(cuts[np.argmin(cost)])
+    return model
 
 
 def kth_largest(rows: DataFrame, column: str, k: int, few: int = 10_000) -> float:
@@ -157,6 +176,6 @@ def resample(docs: DataFrame, labels: DataFrame, target: str, temperature: float
     model = fit(docs, labels, target, doc_id=doc_id, text=text, **fitting)
     uniform = (F.pmod(F.xxhash64(F.col(f"`{doc_id}`"), F.lit("noise")), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     key = (F.col("log_weight") - temperature * F.log(-F.log(uniform))).alias("sample_key")
-    keys = weigh(docs.select(doc_id, text), model.ratios, text).select("log_weight", key).checkpoint()
+    keys = weigh(docs.select(doc_id, text), model, text).select("log_weight", key).checkpoint()
     least = kth_largest(keys, "sample_key", keys.where(F.col("log_weight") >= model.cut).count())
-    return weigh(docs, model.ratios, text).select("*", key).withColumn("kept", F.col("sample_key") >= F.lit(least))
+    return weigh(docs, model, text).select("*", key).withColumn("kept", F.col("sample_key") >= F.lit(least))

@@ -18,10 +18,10 @@ import corpus_pipeline
 from reelstats.llm import queries
 from reelstats.llm.components import connected_components
 from reelstats.llm.decontamination import benchmark_leaks, drop_leaks
-from reelstats.llm.main_text import Page, main_text
+from reelstats.llm.main_text import Page, main_text, read_page
 from reelstats.llm.packing import PIECES, Encoder, hilbert_key, pack_documents
 from reelstats.llm.repeats import _two_of_each_class, cut_repeats, repeated_passages
-from reelstats.llm.resampling import kth_largest, resample
+from reelstats.llm.resampling import fit, kth_largest, resample, weigh
 from reelstats.llm.sharding import assign_shards, jump_hash
 from reelstats.llm.simhash import keep_one, near_duplicates, tree_links
 from reelstats.llm.top_k import top_matches
@@ -213,6 +213,17 @@ def test_resampling_on_held_out_labels(spark, data_dir):
     assert share[1, 0] > 0.98 and share[0, 0] < 0.15 and share[1, 1] < 0.6  # some toxic labels have no toxic word
 
 
+def test_long_documents_are_judged_like_short_ones(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
+    model = fit(docs.select("doc_id", "text"), labels, "quality = 1 and toxic = 0")
+    joined = (docs.join(labels, "doc_id").where("toxic = 0")
+              .groupBy("quality", F.pmod(F.xxhash64("doc_id"), F.when(F.col("quality") == 1, 60).otherwise(10)))
+              .agg(F.concat_ws("\n", F.collect_list("text")).alias("text")))  # about 50 documents, 20,000 words, in each
+    kept = {r.quality: r.kept for r in weigh(joined, model).groupBy("quality").agg(F.avg((F.col("log_weight") >= model.cut).cast("int")).alias("kept")).collect()}
+    assert kept[1] > 0.9 and kept[0] < 0.05
+
+
 def test_resampling_odd_rows(spark, odd):
     labels = spark.createDataFrame([(1, 1), (6, 1), (None, 1), (6, 1)], "doc_id long, quality int")
     assert resample(odd, labels, "quality = 1").count() == odd.count()
@@ -277,6 +288,30 @@ def test_main_text_keeps_sections_named_like_furniture():
         assert Page(f'<body><div class="{name}"><p>{body}</p></div></body>').text([]) == body
 
 
+def test_main_text_survives_open_heads_and_forms_around_the_page():
+    body, search = ("long text " * 60).strip(), "<form><label>Search this site</label><input name=q></form>"
+    page = f"<div class=post><h1>Title</h1><p>{body}</p></div><div class=side>{search}</div>"
+    assert read_page(f"<html><head><title>no</title><meta charset=utf-8><style>no</style><body>{page}").text([]) == f"Title\n{body}"
+    assert read_page(f"<body><form id=all>{page}</form></body>").text([]) == f"Title\n{body}"
+    assert read_page("<body><form id=all><article><p>Few words.</p></article></form></body>").text([]) == "Few words."
+    contact = f"<form><p>{'Write to us. ' * 9}</p><textarea>no</textarea></form>"
+    assert read_page(f"<body><article><p>{body}</p>{contact}</article></body>").text([]) == body
+
+
+def test_main_text_keeps_formulas_and_short_sections():
+    math = "<p>where <math><semantics><mi>x</mi><annotation encoding='application/x-tex'>no</annotation></semantics></math> is small</p>"
+    notices = '<section id="notices"><h2>Notices</h2><p>Few words.</p></section>'
+    found = read_page(f"<article><p>{'long text ' * 60}</p>{math}{notices}</article>").text([])
+    assert found.split("\n")[1:] == ["where x is small", "Notices", "Few words."]
+
+
+def test_main_text_takes_clashing_columns_long_pages_and_empty_tables(spark):
+    rows = spark.createDataFrame([(1, "http://a.b/1", f"<article><p>{LONG}</p></article>", 1, 1)], "page_id int, url string, html string, text int, host int")
+    found = main_text(rows)
+    assert found.columns == ["page_id", "url", "host", "text"] and found.first()["text"] == LONG
+    assert main_text(rows.limit(0)).count() == 0
+
+
 def test_warc_round_trip(spark, scratch):
     rows = [(3, "http://a/\r\nx", "same " * 40), (2, "http://b", "same " * 40), (5, None, "same " * 40), (6, "http://c", "é"), (7, "http://d", "é"),
             (8, "http://e", None), (9, "http://f", ""), (None, "http://g", "same " * 40), (10, "http://h", LONG)]
@@ -309,6 +344,32 @@ def test_url_rules(spark):
     assert judge_urls(urls, rules).count() == 2 * len(cases) and judge_urls(urls, rules.limit(0)).where("verdict = 'allow'").count() == 2 * len(cases)
 
 
+def test_url_rules_take_hosts_of_many_labels_and_odd_tables(spark):
+    rules = spark.createDataFrame(queries.SITE_RULES, "host string, path string, verdict string")
+    urls = spark.createDataFrame([("http://" + "a." * 100_000 + "example.com/de/" + "x" * 100_000, 1)], "url string, host int")
+    assert judge_urls(urls, rules).select("rule_host", "verdict").collect() == [("example.com", "block")]
+    assert judge_urls(urls.limit(0), rules).count() == 0
+
+
+def test_url_rules_equal_brute_force(spark):
+    pick = random.Random(5)  # hosts and rules made up for this test
+
+    def name(most: int) -> str:
+        return ".".join(pick.choices(["a", "b", "co"], k=pick.randint(1, most)))
+
+    rules = {(name(3), "/" + pick.choice(["", "x", "x/", "xy"])): pick.choice(["allow", "block"]) for _ in range(25)}
+    urls = {f"http://{name(5)}/{pick.choice(['', 'x', 'x/y', 'xyz', 'z'])}" for _ in range(300)}
+
+    def best(url: str) -> tuple:
+        host, _, path = url[7:].partition("/")
+        fit = [(len(h), len(p), h, p) for h, p in rules if ("." + host).endswith("." + h) and f"/{path}".startswith(p)]
+        return (*max(fit)[2:], rules[max(fit)[2:]]) if fit else (None, None, "allow")
+
+    found = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"),
+                       spark.createDataFrame([(*k, v) for k, v in rules.items()], "host string, path string, verdict string"))
+    assert {r.url: (r.rule_host, r.rule_path, r.verdict) for r in found.collect()} == {u: best(u) for u in urls}
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, odd, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     for docs in (odd, odd.limit(0)):
