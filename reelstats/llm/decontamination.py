@@ -1,7 +1,8 @@
 """Find training documents that hold passages of a benchmark, even edited ones.
 
-The word triples of each test item whose words the corpus uses least are its seeds (the
-words are counted, not the triples, since an edited copy lacks some triples).  A document that has a seed is
+The word triples of each test item that fewest other items have, and whose words the corpus
+uses least, are its seeds (the words are counted, not the triples, since an edited copy lacks
+some triples).  Items that begin alike are thus found by what sets them apart.  A document that has a seed is
 aligned with the item around that place by the Smith-Waterman method, which scores
 words that were changed, added or left out.
 """
@@ -38,6 +39,7 @@ class Items:
         self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         self.at = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.zeros(0, np.int64)
         self.gram = np.concatenate([*grams, np.zeros(0, np.uint64)])
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
         self.vocabulary = np.unique(np.concatenate([*self.words, np.zeros(0, np.uint64)]))
         self.index()
 
@@ -48,13 +50,20 @@ class Items:
         self.mask[self.gram >> np.uint64(42)] = True
 
     def keep_rarest(self, counts: np.ndarray) -> None:
-        """Keep the half of each item's triples that have the rarest words; ``counts`` goes with ``vocabulary``."""
+        """Keep the half of each item's triples that fewest items share and that have the rarest words.
+
+        ``counts`` goes with ``vocabulary``.  Numbers of items count as equal up to the next power of two.
+        """
         rare = np.log(counts + 1.0)
         often = np.concatenate([*[np.convolve(rare[np.searchsorted(self.vocabulary, w)], np.ones(SEED), "valid")
                                   if len(w) >= SEED else np.zeros(0) for w in self.words], np.zeros(0)])
         sizes = np.bincount(self.item, minlength=len(self.words))
         often = often[(np.cumsum(sizes) - sizes)[self.item] + self.at]
-        order = np.lexsort((self.gram, often, self.item))
+        new = np.concatenate([[True], self.gram[1:] != self.gram[:-1]])[:len(self.gram)]
+        once = new | np.concatenate([[True], self.item[1:] != self.item[:-1]])[:len(self.gram)]  # items ascend within a triple
+        kind = np.cumsum(new) - 1
+        shared = np.floor(np.log2(np.bincount(kind, weights=once)[kind])) if len(kind) else often
+        order = np.lexsort((self.gram, often, shared, self.item))
         rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         kept = order[rank < np.repeat((sizes + 1) // 2, sizes)]
         self.gram, self.item, self.at = self.gram[kept], self.item[kept], self.at[kept]
@@ -111,7 +120,7 @@ def _search(batches: Iterator[pa.RecordBatch], items: Broadcast, least: float) -
             count = np.searchsorted(known.gram, known.gram[first], "right") - first if len(at) else first
             entry = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
             at, item = np.repeat(at, count), known.item[entry]
-            size = np.array([len(w) for w in known.words])[item] if len(item) else item
+            size = known.sizes[item]
             row = np.searchsorted(words.first, at, "right") - 1
             slack = np.maximum(size // 4, 4)
             # windows start on a grid, so that the seeds of one copy ask for one or two of them
@@ -145,17 +154,19 @@ def benchmark_leaks(docs: DataFrame, tests: DataFrame, least: float = 0.5, doc_i
     that passage.  Words are letters, digits and non-ASCII characters, with A-Z
     lower-cased.  Items under three words and null or empty texts match nothing; rows
     that repeat give one row, and other columns are ignored.  Test items are sent to the
-    tasks in blocks of at most ``BLOCK`` bytes, each with a pass of its own over ``docs``.
+    tasks in blocks of about ``BLOCK`` bytes, each with a pass of its own over ``docs``; items
+    with the same text are searched once.  An empty table on either side gives no row.
     """
     spark = docs.sparkSession
     item = F.col(f"`{text}`")
     asked = tests.select(F.col(f"`{item_id}`").alias("item_id"), item.alias("text")).where("text is not null")
-    blocks = (asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK + 1
+    texts = asked.select("text").distinct()
+    blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK + 1
     read = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), item.alias("text"))
     kinds = docs.schema[doc_id].dataType, tests.schema[item_id].dataType
     found = []
     for block in range(blocks):
-        part = asked.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()  # BLOCK bytes on average
+        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()  # BLOCK bytes on average
         items = Items([row["text"] for row in part])
         if not len(items.vocabulary):
             continue
@@ -166,18 +177,17 @@ def benchmark_leaks(docs: DataFrame, tests: DataFrame, least: float = 0.5, doc_i
         often[counts["word"].to_numpy()] = counts["n"].to_numpy()
         items.keep_rarest(often)
         seeds = spark.sparkContext.broadcast(items)
-        names = spark.createDataFrame([(i, row["item_id"]) for i, row in enumerate(part)], T.StructType(
-            [T.StructField("item", T.LongType()), T.StructField("item_id", kinds[1])]))
+        names = spark.createDataFrame([(i, row["text"]) for i, row in enumerate(part)], "item long, text string").join(asked, "text").drop("text")
         schema = T.StructType([T.StructField("doc_id", kinds[0]),
                                *T.StructType.fromDDL("item long, score double, end_word long").fields])
         found.append(read.mapInArrow(lambda b, s=seeds: _search(b, s, least), schema)
-                     .join(F.broadcast(names), "item"))
+                     .groupBy("doc_id", "item").agg(F.max(F.struct("score", "end_word")).alias("best")).join(names, "item").drop("item"))
     if not found:
         return spark.createDataFrame([], T.StructType([
             T.StructField("doc_id", kinds[0]), T.StructField("item_id", kinds[1]),
             *T.StructType.fromDDL("score double, end_word long").fields]))
     return (reduce(DataFrame.union, found).groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("score", "end_word")).alias("best")).select("doc_id", "item_id", "best.*"))
+            .agg(F.max("best").alias("best")).select("doc_id", "item_id", "best.*"))
 
 
 def drop_leaks(docs: DataFrame, tests: DataFrame, least: float = 0.5) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from reelstats.llm import queries
 from reelstats.llm.components import connected_components
-from reelstats.llm.decontamination import benchmark_leaks, drop_leaks
+from reelstats.llm.decontamination import Items, benchmark_leaks, drop_leaks
 from reelstats.llm.main_text import Page, main_text, read_page
 from reelstats.llm.packing import PIECES, Encoder, hilbert_key, pack_documents
 from reelstats.llm.repeats import _two_of_each_class, cut_repeats, repeated_passages
@@ -205,6 +205,19 @@ def test_leaks_verbatim_and_edited(spark, odd):
     assert benchmark_leaks(docs, tests.limit(0)).count() == 0
 
 
+def test_edited_copies_of_items_that_begin_alike_are_found(spark):
+    opening, pick = made_up(12, 77), random.Random(6)  # questions and their edited copies, made up for this test
+    items = [(i, f"{opening} {made_up(28, 1000 + i)}") for i in range(400)]
+    edited = [(i, made_up(60, 5000 + i) + " " + " ".join("new" if pick.random() < 0.15 else w for w in t.split()) + " tail") for i, t in items]
+    plain = [(1000 + i, f"{made_up(60, 9000 + i)} {opening} {made_up(60, 8000 + i)}") for i in range(400)]
+    docs = spark.createDataFrame(edited + plain, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert len(found & {(i, i) for i, _ in items}) >= 396 and len(found) <= 400
+    known = Items([t for _, t in items])
+    known.keep_rarest(np.ones(len(known.vocabulary)))
+    assert np.unique(known.gram, return_counts=True)[1].max() < 10  # no seed leads to all items
+
+
 def test_resampling_on_held_out_labels(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
