@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import skew_aware_join
+from ..operators.overlap import most_similar_sets
 from ..sources.catalog import Sources
 
-#: Customers set apart because they rented the most films; see :func:`films_rented_together`.
-HUBS = 4
+#: Customers counted apart because they rented the most films; see :func:`films_rented_together`.
+HUBS = 128
 
 
 def customer_films(src: Sources) -> DataFrame:
@@ -23,30 +24,11 @@ def customer_films(src: Sources) -> DataFrame:
 def films_rented_together(src: Sources, k: int = 10) -> DataFrame:
     """For each film, the ``k`` others with the largest share of customers in common.
 
-    Films meet through the customers who rented both.  The few customers with the most
-    films would make nearly all of these pairs, up to the square of the catalogue, so they
-    are kept as bits of each film instead.  Of two films with equal bits, the one with fewer
-    customers is the better match for any film that only these customers join it to.  The
-    first ``k + 1`` of each set of bits therefore stand for all others, and no match is lost.
+    The few customers with the most films join nearly all pairs of films, up to the square
+    of the catalogue; :func:`most_similar_sets` counts those pairs without storing them.
     """
-    seen = customer_films(src).checkpoint()
+    seen = customer_films(src).where("film_id is not null").checkpoint()
     hubs = [r["customer_id"] for r in seen.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.desc("n"), "customer_id").limit(HUBS).collect()]
-    bits = sum((F.max((F.col("customer_id") == hub).cast("int")) * (1 << i) for i, hub in enumerate(hubs)), F.lit(0))
-    films = seen.groupBy("film_id").agg(F.count(F.lit(1)).alias("customers"), bits.alias("bits"))
-    alike = Window.partitionBy("bits").orderBy("customers", "film_id")
-    first = films.where("bits <> 0").withColumn("_place", F.row_number().over(alike)).where(F.col("_place") <= k + 1)
-
-    by_hub = F.col("customer_id").isin(hubs)
-    others = (seen.where(~by_hub)
-              .unionByName(seen.where(by_hub).join(F.broadcast(first.select("film_id")), "film_id", "left_semi"))
-              .withColumnRenamed("film_id", "other_film_id"))
-    met = (seen.join(others, "customer_id").where("film_id <> other_film_id")
-           .groupBy("film_id", "other_film_id").agg(F.sum((~by_hub).cast("int")).alias("met")))
-    other = films.select(F.col("film_id").alias("other_film_id"), F.col("customers").alias("_customers"), F.col("bits").alias("_bits"))
-    shared = (F.col("met") + F.bit_count(F.col("bits").bitwiseAND(F.col("_bits")))).cast("bigint")
-    pairs = (met.join(films, "film_id").join(other, "other_film_id").withColumn("shared_customers", shared)
-             .withColumn("similarity", F.col("shared_customers") / (F.col("customers") + F.col("_customers") - F.col("shared_customers"))))
-    best = Window.partitionBy("film_id").orderBy(F.desc("similarity"), "other_film_id")
-    return (pairs.withColumn("ranking", F.row_number().over(best)).where(F.col("ranking") <= k)
-            .select("film_id", "ranking", "other_film_id", "shared_customers", "similarity"))
+    return most_similar_sets(seen, "film_id", "customer_id", k, hubs).select(
+        F.col("set").alias("film_id"), "ranking", F.col("other").alias("other_film_id"), F.col("shared").alias("shared_customers"), "similarity")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelstats import jobs
 from reelstats.operators import changes as ch
+from reelstats.operators import overlap
 from reelstats.plans import customers, reports, stock
 from reelstats.plans import sql as reference
 from reelstats.sources.catalog import Sources, read_changes, read_sources
@@ -71,3 +73,41 @@ def test_films_rented_together_whatever_customers_are_set_apart(spark, data_dir,
     monkeypatch.setattr(customers, "HUBS", hubs)
     root = os.path.join(data_dir, "sf0.001")
     assert rows_of(jobs.films_rented_together(spark, root)) == duck_rows(duck(root), reference.load("films_rented_together"))
+
+
+def _rows_shuffled(plan) -> int:
+    """Rows that the exchanges of an executed plan wrote."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(map(_rows_shuffled, children))
+
+
+def test_pairs_of_films_are_never_stored(spark, monkeypatch):
+    """Rentals made up for the test: 30 customers who all rented each of 600 films, and one more per film."""
+    monkeypatch.setattr(customers, "HUBS", 4)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        films = spark.range(600)
+        rental = (films.crossJoin(spark.range(30).toDF("customer_id")).unionByName(films.withColumn("customer_id", F.col("id") + 1000))
+                  .withColumnRenamed("id", "inventory_id"))
+        src = Sources(**dict.fromkeys(("category", "film_category", "film", "payment")), rental=rental,
+                      inventory=films.select(F.col("id").alias("inventory_id"), F.col("id").alias("film_id")))
+        got = customers.films_rented_together(src)
+        rows = got.collect()
+        assert _rows_shuffled(got._jdf.queryExecution().executedPlan()) < 600 * 599 / 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert {(r.film_id, r.ranking, r.other_film_id, r.shared_customers, round(r.similarity, 9)) for r in rows} == {
+        (f, i + 1, o, 30, 0.9375) for f in range(600) for i, o in enumerate([x for x in range(12) if x != f][:10])}
+
+
+@pytest.mark.parametrize("cells", [1, 1 << 21])
+def test_most_similar_sets_in_pieces_of_any_size(spark, data_dir, monkeypatch, cells):
+    monkeypatch.setattr(overlap, "CELLS", cells)
+    root = os.path.join(data_dir, "sf0.001")
+    seen = customers.customer_films(read_sources(spark, root))
+    left, right = (seen.toPandas().groupby("film_id")["customer_id"].agg(set) for _ in range(2))
+    blocks = [overlap._Block(np.repeat(s.index, s.map(len)), np.array([c for x in s for c in sorted(x)]), np.array([1, 2])) for s in (left, right)]
+    got = {tuple(x) for piece in overlap._best(*blocks, True, 3) for x in zip(*(c.tolist() for c in piece), strict=True)}
+    shares = {f: sorted((-len(a & b) / len(a | b), o, len(a & b)) for o, b in right.items() if o != f and a & b)[:3] for f, a in left.items()}
+    assert got == {(f, o, n, -s) for f, best in shares.items() for s, o, n in best}
