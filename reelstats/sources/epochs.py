@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.buckets import BUCKET_COLUMN, with_bucket
+from ..operators.buckets import BUCKET_COLUMN, FILM_BUCKETS, with_bucket
 from .store import ReportStore
 
 PARTITION = (BUCKET_COLUMN, "first", "last")
@@ -25,6 +25,10 @@ PARTITION = (BUCKET_COLUMN, "first", "last")
 MERGE = 8
 #: The batch number of what was stored before the first batch; it is never merged.
 LOADED = -1
+#: Stored rows that one task adds up.  It holds them in memory, a few hundred bytes each.
+TASK_ROWS = 250_000
+#: Tasks that write the loaded rows of one film bucket; each sorts its rows in memory.
+PIECES = 4
 
 
 def _magnitude(batches: int) -> int:
@@ -49,9 +53,15 @@ class EpochTable:
         """Store the rows of one batch, in place of what an earlier try of it stored."""
         self._write(with_bucket(rows.select(self.columns)), epoch, epoch)
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+    def load(self, rows: DataFrame) -> None:
+        """Store what was there before the first batch; rows with equal keys may come apart."""
+        piece = F.col(BUCKET_COLUMN) * PIECES + F.pmod(F.xxhash64(*self.keys), F.lit(PIECES))
+        dealt = with_bucket(rows.select(self.columns)).repartitionById(FILM_BUCKETS * PIECES, piece.cast("int"))
+        self._write(dealt, LOADED, LOADED, gather=False)
+
+    def _write(self, rows: DataFrame, first: int, last: int, gather: bool = True) -> None:
         self.store.overwrite_partitions(self.name, rows.withColumns(
-            {"first": F.lit(first).cast("long"), "last": F.lit(last).cast("long")}))
+            {"first": F.lit(first).cast("long"), "last": F.lit(last).cast("long")}), gather)
 
     def _parts(self) -> dict[int, list[tuple[int, int]]]:
         """First and last batch of the partitions in use, for each bucket and in order."""
@@ -68,6 +78,15 @@ class EpochTable:
         stored = self.store.read(self.name).where(F.concat_ws("/", *PARTITION).isin(used))
         return stored.select(*self.columns, "last")
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Stored rows dealt to as many tasks as their number asks for, equal keys together.
+
+        Nearly all keys differ, so adding up before the shuffle would save nothing, and would hold
+        in memory whatever a task happens to read: a file of well packed rows can be millions.
+        """
+        tasks = max(self.store.spark.sparkContext.defaultParallelism, -(-self.store.read(self.name).count() // TASK_ROWS))
+        return rows.repartition(tasks, *self.keys)
+
     def totals(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[F.sum(c).cast("long").alias(c) for c in self.sums])
 
@@ -84,7 +103,7 @@ class EpochTable:
                     due[of_size[0][0], of_size[-1][1]].append(bucket)
         for (first, last), buckets in due.items():
             within = self.read(buckets).where(F.col("last").between(first, last))
-            self._write(with_bucket(self.totals(within)), first, last)
+            self._write(with_bucket(self.totals(self.spread(within))), first, last)
         covered = [{BUCKET_COLUMN: part[BUCKET_COLUMN], "first": part["first"], "last": part["last"]}
                    for part in self.store.partitions(self.name)] if due else []
         used = {(bucket, *part) for bucket, parts in self._parts().items() for part in parts} if due else set()

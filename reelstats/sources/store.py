@@ -87,9 +87,14 @@ class ReportStore:
         rows = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
         return [dict(part.split("=", 1) for part in row["partition"].split("/")) for row in rows]
 
-    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace the partitions that ``df`` has rows for; it may read the table itself."""
-        df = df.select(self._columns(table)).hint("rebalance", *self.partition_columns(table))
+    def overwrite_partitions(self, table: str, df: DataFrame, gather: bool = True) -> None:
+        """Replace the partitions that ``df`` has rows for; it may read the table itself.
+
+        Rows are gathered by partition first, unless they are already.
+        """
+        df = df.select(self._columns(table))
+        if gather:
+            df = df.hint("rebalance", *self.partition_columns(table))
         df.write.mode("overwrite").insertInto(self._name(table))
 
     def replace_partitions(self, table: str, df: DataFrame, column: str, values: Sequence) -> list:

@@ -115,7 +115,7 @@ class ChangeFeedMaintainer:
     # -- setup -----------------------------------------------------------
     def load_base(self, detail: DataFrame) -> None:
         """Store the loaded detail and the reports computed from it."""
-        self.counts.write(ch.counted(detail, "weight"), LOADED)
+        self.counts.load(detail.withColumn("weight", F.lit(1).cast("bigint")))
         if self._uses_partials():
             partials = summary_partials(self.current_detail())
             self.store.write(PARTIALS_TABLE, bk.with_bucket(partials), [bk.BUCKET_COLUMN])

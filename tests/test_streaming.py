@@ -7,13 +7,16 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelstats.operators import changes as ch
 from reelstats.operators.ranking import top_k
-from reelstats.operators.summarize import summarize
+from reelstats.operators.summarize import summarize, summary_partials
 from reelstats.plans import reports
 from reelstats.plans.detail import detailed_report
+from reelstats.sources import epochs
 from reelstats.sources.catalog import read_sources
+from reelstats.streaming import change_feed
 from reelstats.streaming.change_feed import ChangeFeedMaintainer
 from reelstats.streaming.rental_feed import RentalStreamSummary
 
@@ -103,3 +106,14 @@ def test_replayed_batch_is_applied_once(spark, sf001, tmp_path, expected):
     assert rows_of(maintainer.summary()) == expected["summary"]
     assert rows_of(maintainer.revenue()) == expected["revenue"]
     assert rows_of(maintainer.genres()) == expected["genres"]
+
+
+def most_in_a_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0]
+
+
+def test_loaded_rows_of_a_film_are_written_by_several_tasks(spark, data_dir, tmp_path):
+    maintainer = ChangeFeedMaintainer(spark, str(tmp_path / "tables"), outputs=())
+    maintainer.load_base(detailed_report(read_sources(spark, f"{data_dir}/sf0.001")))
+    first = maintainer.store.read(maintainer.counts.name).where("film_id = 1")
+    assert first.select(F.input_file_name()).distinct().count() == epochs.PIECES
