@@ -144,7 +144,7 @@ class ChangeFeedMaintainer:
     # -- reads -----------------------------------------------------------
     def current_detail(self) -> DataFrame:
         """The stored detail: the loaded rows with every change applied."""
-        return ch.replicate(self.counts.totals(self.counts.read()))
+        return ch.replicate(self.counts.totals(self.counts.spread(self.counts.read())))
 
     def summary(self) -> DataFrame:
         return self.store.read(SUMMARY_TABLE).select(*schemas.SUMMARY_COLUMNS)

@@ -117,3 +117,10 @@ def test_loaded_rows_of_a_film_are_written_by_several_tasks(spark, data_dir, tmp
     maintainer.load_base(detailed_report(read_sources(spark, f"{data_dir}/sf0.001")))
     first = maintainer.store.read(maintainer.counts.name).where("film_id = 1")
     assert first.select(F.input_file_name()).distinct().count() == epochs.PIECES
+
+
+def test_no_task_adds_up_many_rows_of_the_detail(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(epochs, "TASK_ROWS", 100, raising=False)
+    maintainer = ChangeFeedMaintainer(spark, str(tmp_path / "tables"), outputs=())
+    maintainer.load_base(detailed_report(read_sources(spark, f"{data_dir}/sf0.001")))
+    assert most_in_a_task(maintainer.current_detail()) < 250
