@@ -196,7 +196,8 @@ class ChangeFeedMaintainer:
         films = images.select("film_id").distinct().persist()
         try:
             n, buckets = bk.count_and_buckets(films)
-            current = self.counts.totals(rows_for_keys(self.counts.read(buckets), films, ["film_id"], n)).where("weight > 0")
+            touched = rows_for_keys(self.counts.read(buckets), films, ["film_id"], n)
+            current = self.counts.totals(self.counts.spread(touched)).where("weight > 0")
             kept = rows_without_keys(bk.in_buckets(self.store.read(PARTIALS_TABLE), buckets).drop(bk.BUCKET_COLUMN),
                                      films, ["film_id"], n)
             partials = kept.unionByName(summary_partials(current, weight=F.col("weight")))
@@ -216,7 +217,7 @@ class ChangeFeedMaintainer:
         """
         rentals = images.select("rental_id").distinct().persist()
         earlier = F.when(F.col("last") < F.lit(epoch), F.col("weight")).otherwise(0)
-        rows = (rows_for_keys(self.counts.read(), rentals, ["rental_id"]).groupBy(*schemas.DETAIL_COLUMNS)
+        rows = (self.counts.spread(rows_for_keys(self.counts.read(), rentals, ["rental_id"])).groupBy(*schemas.DETAIL_COLUMNS)
                 .agg(F.sum(earlier).alias("before"), F.sum("weight").alias("after")).persist())
         try:
             before, after = (store_totals(ch.replicate(rows, when)) for when in ("before", "after"))

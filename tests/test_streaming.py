@@ -119,6 +119,17 @@ def test_loaded_rows_of_a_film_are_written_by_several_tasks(spark, data_dir, tmp
     assert first.select(F.input_file_name()).distinct().count() == epochs.PIECES
 
 
+@pytest.mark.parametrize("output", ["summary", "genres"])
+def test_no_task_adds_up_many_rows_of_the_touched_films(spark, data_dir, tmp_path, monkeypatch, output):
+    monkeypatch.setattr(epochs, "TASK_ROWS", 100, raising=False)
+    maintainer = ChangeFeedMaintainer(spark, str(tmp_path / "tables"), outputs=(output,))
+    maintainer.load_base(detailed_report(read_sources(spark, f"{data_dir}/sf0.001")))
+    seen = []
+    monkeypatch.setattr(change_feed, "summary_partials", lambda rows, **how: seen.append(most_in_a_task(rows)) or summary_partials(rows, **how))
+    maintainer.process_batch(spark.read.parquet(f"{data_dir}/sf0.001/detail_changes.parquet").dropDuplicates(["change_id"]), 0)
+    assert len(seen) == 1 and seen[0] < 250
+
+
 def test_no_task_adds_up_many_rows_of_the_detail(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(epochs, "TASK_ROWS", 100, raising=False)
     maintainer = ChangeFeedMaintainer(spark, str(tmp_path / "tables"), outputs=())
