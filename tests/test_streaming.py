@@ -119,7 +119,7 @@ def test_loaded_rows_of_a_film_are_written_by_several_tasks(spark, data_dir, tmp
     assert first.select(F.input_file_name()).distinct().count() == epochs.PIECES
 
 
-@pytest.mark.parametrize("output", ["summary", "genres"])
+@pytest.mark.parametrize("output", ["summary", "top", "genres"])
 def test_no_task_adds_up_many_rows_of_the_touched_films(spark, data_dir, tmp_path, monkeypatch, output):
     monkeypatch.setattr(epochs, "TASK_ROWS", 100, raising=False)
     maintainer = ChangeFeedMaintainer(spark, str(tmp_path / "tables"), outputs=(output,))
