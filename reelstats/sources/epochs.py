@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +26,9 @@ PARTITION = (BUCKET_COLUMN, "first", "last")
 MERGE = 8
 #: The batch number of what was stored before the first batch; it is never merged.
 LOADED = -1
-#: Stored rows that one task adds up.  It holds them in memory, a few hundred bytes each.
+#: Stored rows that one task adds up or sorts.  It holds them in memory, a few hundred bytes each.
 TASK_ROWS = 250_000
-#: Tasks that write the loaded rows of one film bucket; each sorts its rows in memory.
+#: Tasks, at least, that write the loaded rows of one film bucket.
 PIECES = 4
 
 
@@ -54,10 +55,21 @@ class EpochTable:
         self._write(with_bucket(rows.select(self.columns)), epoch, epoch)
 
     def load(self, rows: DataFrame) -> None:
-        """Store what was there before the first batch; rows with equal keys may come apart."""
-        piece = F.col(BUCKET_COLUMN) * PIECES + F.pmod(F.xxhash64(*self.keys), F.lit(PIECES))
-        dealt = with_bucket(rows.select(self.columns)).repartitionById(FILM_BUCKETS * PIECES, piece.cast("int"))
-        self._write(dealt, LOADED, LOADED, gather=False)
+        """Store what was there before the first batch; rows with equal keys may come apart.
+
+        Each film bucket is written by as many tasks as its number of rows asks for, since a
+        film rented far more often than others makes its bucket much larger.
+        """
+        rows = with_bucket(rows.select(self.columns)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            held = dict(rows.groupBy(BUCKET_COLUMN).count().collect())
+            pieces = [max(PIECES, -(-held.get(bucket, 0) // TASK_ROWS)) for bucket in range(FILM_BUCKETS)]
+            before = [sum(pieces[:bucket]) for bucket in range(FILM_BUCKETS)]
+            first, number = (F.array(*map(F.lit, of_buckets))[F.col(BUCKET_COLUMN)] for of_buckets in (before, pieces))
+            piece = first + F.pmod(F.xxhash64(*self.keys), number)
+            self._write(rows.repartitionById(sum(pieces), piece.cast("int")), LOADED, LOADED, gather=False)
+        finally:
+            rows.unpersist()
 
     def _write(self, rows: DataFrame, first: int, last: int, gather: bool = True) -> None:
         self.store.overwrite_partitions(self.name, rows.withColumns(

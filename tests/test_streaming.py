@@ -119,6 +119,17 @@ def test_loaded_rows_of_a_film_are_written_by_several_tasks(spark, data_dir, tmp
     assert first.select(F.input_file_name()).distinct().count() == epochs.PIECES
 
 
+def test_no_task_writes_many_loaded_rows_of_an_often_rented_film(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(epochs, "TASK_ROWS", 100)
+    maintainer = ChangeFeedMaintainer(spark, str(tmp_path / "tables"), outputs=("top",))
+    once = detailed_report(read_sources(spark, f"{data_dir}/sf0.001")).limit(1)
+    often = once.drop("rental_id").crossJoin(spark.range(2000).withColumnRenamed("id", "rental_id"))
+    maintainer.load_base(often)
+    files = maintainer.store.read(maintainer.counts.name).groupBy(F.input_file_name()).count()
+    assert files.agg(F.sum("count"), F.max("count") < 200).first() == (2000, True)
+    assert [row["times_rented"] for row in maintainer.top().collect()] == [2000]
+
+
 @pytest.mark.parametrize("output", ["summary", "top", "genres"])
 def test_no_task_adds_up_many_rows_of_the_touched_films(spark, data_dir, tmp_path, monkeypatch, output):
     monkeypatch.setattr(epochs, "TASK_ROWS", 100, raising=False)
